@@ -15,7 +15,7 @@ def name_key(c: str | Column) -> Column:
 
     Spark's ``trim`` leaves tabs, so both are stripped with one anchored pattern.
     """
-    return F.lower(F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+$", ""))
+    return F.lower(F.regexp_replace(_col(c), r"^[ \t]+|[ \t]+\z", ""))
 
 
 def resolve_source(primary: str | Column, fallback: str | Column) -> Column:

@@ -68,18 +68,27 @@ def rounded_sums(df: DataFrame, by: list[str], measures: dict[str, Column]) -> D
     return df.groupBy(*_names(by)).agg(*[round_whole(F.sum(c)).alias(n) for n, c in measures.items()])
 
 
-def ratio(num: Column, den: Column, scale: float = 1.0, places: int | None = None) -> Column:
-    """``num / den * scale`` as a double, rounded to ``places``; NULL when ``den`` is 0 or NULL."""
-    r = F.try_divide(num.cast("double"), den.cast("double")) * F.lit(scale)
-    r = F.when(den != 0, r)
-    return F.round(r, places) if places is not None else r
+def ratio(num: Column, den: Column, scale: int = 1, places: int | None = None, decimal_inputs: bool = False) -> Column:
+    """``num / den * scale`` rounded to ``places`` (halves away from zero), as a double.
+
+    The quotient is computed in decimal arithmetic, so a result that is
+    exactly a half at the last place rounds the same way on every engine.
+    NULL when ``den`` is 0 or NULL.
+    """
+    n = num if decimal_inputs else num.cast("decimal(20,0)")
+    d = den if decimal_inputs else den.cast("decimal(20,0)")
+    q = F.try_divide(n * F.lit(scale).cast("decimal(10,0)"), d)
+    q = F.when(den != 0, q)
+    if places is not None:
+        q = F.round(q, places)
+    return q.cast("double")
 
 
 def click_metrics(clicks: Column, impressions: Column, cost_micros: Column) -> dict[str, Column]:
     """Spend in whole currency units, cost per click and click-through rate in percent."""
-    cost = cost_micros.cast("double") / F.lit(1_000_000.0)
+    micros = cost_micros.cast("decimal(20,0)")
     return {
-        "spend_inr": round_whole(cost_micros.cast("decimal(38,0)") / F.lit(1_000_000)),
-        "avg_cpc_inr": F.round(F.when(clicks != 0, cost / clicks), 0),
-        "ctr_pct": ratio(clicks, impressions, 100.0, 2),
+        "spend_inr": round_whole(micros / F.lit(1_000_000).cast("decimal(10,0)")),
+        "avg_cpc_inr": ratio(cost_micros, clicks * F.lit(1_000_000), 1, 0),
+        "ctr_pct": ratio(clicks, impressions, 100, 2),
     }

@@ -16,6 +16,7 @@ from leadscope.functions import dates
 from leadscope.functions.text import name_key, resolve_source
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import click_metrics
+from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, Rules
 from leadscope.sources.tables import TableSet
 
@@ -169,3 +170,84 @@ def monthly_ad_performance(
     t = TableSet(spark, root)
     out = ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.themes(), country, product, None, rules)
     return out.select("ym", "clicks", "impressions", "spend_inr", "avg_cpc_inr", "ctr_pct")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+AD_STATS_MONTHLY_SQL = f"""
+WITH {q.DISTINCT_STATS}
+SELECT strftime(segments_date, '%Y-%m') AS ym, campaign_id, ad_group_id,
+       CAST(sum(metrics_clicks) AS BIGINT) AS clicks, CAST(sum(metrics_impressions) AS BIGINT) AS impressions,
+       CAST(sum(metrics_cost_micros) AS BIGINT) AS cost_micros
+FROM dst WHERE {q.SEARCH_STATS} GROUP BY 1, 2, 3
+"""
+
+CLICK_METRICS_BY_CAMPAIGN_SQL = f"""
+WITH {q.DISTINCT_STATS}
+SELECT strftime(segments_date, '%Y-%m') AS ym, campaign_id,
+       CAST(sum(metrics_clicks) AS BIGINT) AS clicks, CAST(sum(metrics_impressions) AS BIGINT) AS impressions,
+       {q.click_metric_cols()}
+FROM dst WHERE {q.SEARCH_STATS} GROUP BY 1, 2
+"""
+
+NETWORK_DAILY_STATS_SQL = f"""
+WITH {q.DISTINCT_STATS}
+SELECT segments_date AS date, segments_ad_network_type AS network,
+       CAST(sum(metrics_clicks) AS BIGINT) AS clicks, CAST(sum(metrics_impressions) AS BIGINT) AS impressions,
+       CAST(sum(metrics_cost_micros) AS BIGINT) AS cost_micros, CAST(COUNT(DISTINCT campaign_id) AS BIGINT) AS campaigns
+FROM dst GROUP BY 1, 2
+"""
+
+AD_NAME_DIMENSIONS_SQL = f"""
+WITH n AS (
+  SELECT 'campaign' AS kind, campaign_id AS id, {q.name_key('campaign_name')} AS name_key, snapshot_date
+  FROM campaigns WHERE campaign_name IS NOT NULL
+  UNION ALL
+  SELECT 'ad_group', ad_group_id, {q.name_key('ad_group_name')}, snapshot_date
+  FROM ad_groups WHERE ad_group_name IS NOT NULL
+)
+SELECT kind, id, name_key, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen FROM n GROUP BY 1, 2, 3
+"""
+
+ORPHAN_AD_STATS_AUDIT_SQL = f"""
+WITH {q.DISTINCT_STATS},
+f AS (
+  SELECT strftime(segments_date, '%Y-%m') AS ym, ad_group_id, metrics_cost_micros,
+         ad_group_id NOT IN (SELECT ad_group_id FROM ad_groups) AS og,
+         campaign_id NOT IN (SELECT campaign_id FROM campaigns) AS oc
+  FROM dst
+)
+SELECT ym, CAST(count(*) FILTER (WHERE og) AS BIGINT) AS orphan_group_rows,
+       CAST(count(*) FILTER (WHERE oc) AS BIGINT) AS orphan_campaign_rows,
+       CAST(COALESCE(sum(metrics_cost_micros) FILTER (WHERE og OR oc), 0) AS BIGINT) AS orphan_cost_micros,
+       CAST(COUNT(DISTINCT ad_group_id) FILTER (WHERE og) AS BIGINT) AS orphan_groups
+FROM f GROUP BY ym HAVING count(*) FILTER (WHERE og OR oc) > 0
+"""
+
+MONTHLY_AD_PERFORMANCE_SQL = f"""
+WITH {q.DISTINCT_STATS},
+p AS (
+  SELECT DISTINCT {q.name_key('CampaignName')} AS ck, {q.name_key('AdGroupName')} AS gk FROM themes
+  WHERE CampaignCountry = 'Italy' AND Product = 'ADAP' AND {q.CHANNEL} = 'google / cpc'
+),
+ck AS (SELECT DISTINCT campaign_id, {q.name_key('campaign_name')} AS ck FROM campaigns WHERE campaign_name IS NOT NULL),
+gk AS (SELECT DISTINCT ad_group_id, {q.name_key('ad_group_name')} AS gk FROM ad_groups WHERE ad_group_name IS NOT NULL),
+ok AS (SELECT DISTINCT ck.campaign_id, gk.ad_group_id FROM ck JOIN p ON ck.ck = p.ck JOIN gk ON gk.gk = p.gk),
+k AS (
+  SELECT s.* FROM dst s
+  WHERE {q.SEARCH_STATS}
+    AND EXISTS (SELECT 1 FROM ok WHERE ok.campaign_id = s.campaign_id AND ok.ad_group_id = s.ad_group_id)
+)
+SELECT strftime(segments_date, '%Y-%m') AS ym, CAST(sum(metrics_clicks) AS BIGINT) AS clicks,
+       CAST(sum(metrics_impressions) AS BIGINT) AS impressions, {q.click_metric_cols()}
+FROM k GROUP BY 1
+"""
+
+REFERENCE_SQL = {
+    "ad_stats_monthly": AD_STATS_MONTHLY_SQL,
+    "click_metrics_by_campaign": CLICK_METRICS_BY_CAMPAIGN_SQL,
+    "network_daily_stats": NETWORK_DAILY_STATS_SQL,
+    "ad_name_dimensions": AD_NAME_DIMENSIONS_SQL,
+    "orphan_ad_stats_audit": ORPHAN_AD_STATS_AUDIT_SQL,
+    "monthly_ad_performance": MONTHLY_AD_PERFORMANCE_SQL,
+}

@@ -10,8 +10,9 @@ from leadscope.functions.classify import is_non_brand
 from leadscope.functions.text import resolve_source
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities, ratio, round_whole
+from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
-from leadscope.rules import DEFAULT_RULES, Rules, months_between
+from leadscope.rules import DEFAULT_RULES, Rules
 from leadscope.sources.tables import TableSet, current_leads
 
 
@@ -79,7 +80,7 @@ def attributed_rate(leads: DataFrame, themes: DataFrame, rules: Rules = DEFAULT_
         F.coalesce(F.col("c.yr"), F.col("a.yr")).alias("yr"),
         c.alias("convs"),
         a.alias("attributed"),
-        ratio(c, a, 100.0, 1).alias("rate_pct"),
+        ratio(c, a, 100, 1).alias("rate_pct"),
     )
 
 
@@ -206,12 +207,106 @@ def late_conversion_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT
     return late_conversions(TableSet(spark, root).lead_exports(), rules)
 
 
-__all__ = [
-    "attributed_conversion_rate",
-    "duplicate_spend_audit",
-    "identity_key_comparison",
-    "late_conversion_audit",
-    "lead_quality_profile",
-    "months_between",
-    "source_column_drift",
-]
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+SOURCE_COLUMN_DRIFT_SQL = f"""
+WITH {q.DISTINCT_THEMES}
+SELECT substr(Date, 1, 7) AS ym, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE Source_Medium IS NOT NULL) AS BIGINT) AS "primary",
+  CAST(count(*) FILTER (WHERE Source_Medium IS NULL AND Source___Medium IS NOT NULL) AS BIGINT) AS fallback_only,
+  CAST(count(*) FILTER (WHERE Source_Medium = '') AS BIGINT) AS empty_primary,
+  CAST(count(*) FILTER (WHERE Source_Medium IS NULL AND Source___Medium IS NULL) AS BIGINT) AS neither,
+  CAST(COALESCE(sum(Cost) FILTER (WHERE (Source_Medium IS NULL AND Source___Medium IS NULL) OR Source_Medium = ''), 0)
+       AS DECIMAL(28, 2)) AS cost_unresolved
+FROM dth GROUP BY 1
+"""
+
+DUPLICATE_SPEND_AUDIT_SQL = f"""
+WITH {q.DISTINCT_THEMES}
+SELECT substr(Date, 1, 7) AS ym, Product AS product, CAST(sum(Cost) AS DECIMAL(28, 2)) AS spend_usd,
+       (Product IS NULL OR Product IN ('ELA', 'LOG360', 'LOG360CLOUD')) AS excluded
+FROM dth
+WHERE substr(Date, 1, 7) BETWEEN '2026-01' AND '2026-06' AND {q.NON_BRAND_THEME} AND {q.CHANNEL} IN {q.PAID}
+GROUP BY 1, 2
+"""
+
+ATTRIBUTED_CONVERSION_RATE_SQL = f"""
+WITH {q.CURRENT_LEADS}, {q.DISTINCT_THEMES},
+c AS (
+  SELECT COMMON_COUNTRY_NAME AS country, substr(Created_Time, 8, 4) AS yr,
+         COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN Email END) AS convs
+  FROM cur WHERE {q.PAID_LEAD} AND {q.LEAD_YEARS} GROUP BY 1, 2
+),
+a AS (
+  SELECT CampaignCountry AS country, substr(Date, 1, 4) AS yr, {q.rounded('Valid_Sales_Leads_First_Source')} AS attributed
+  FROM dth WHERE Lead_Type = 'All Leads' AND {q.CHANNEL} IN {q.PAID} AND {q.NON_BRAND_THEME} AND {q.THEME_YEARS}
+  GROUP BY 1, 2
+),
+j AS (
+  SELECT COALESCE(c.country, a.country) AS country, COALESCE(c.yr, a.yr) AS yr,
+         CAST(COALESCE(c.convs, 0) AS BIGINT) AS convs, CAST(COALESCE(a.attributed, 0) AS BIGINT) AS attributed
+  FROM c FULL OUTER JOIN a ON c.country IS NOT DISTINCT FROM a.country AND c.yr = a.yr
+)
+SELECT *, {q.exact_ratio('convs', 'attributed', 100, 1)} AS rate_pct FROM j
+"""
+
+LEAD_QUALITY_PROFILE_SQL = f"""
+WITH {q.CURRENT_LEADS},
+d AS (SELECT DISTINCT * FROM leads)
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM leads) AS rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM leads) - (SELECT count(*) FROM d) AS exact_repeats,
+  (SELECT CAST(count(DISTINCT ID) AS BIGINT) FROM leads) AS ids,
+  (SELECT count(*) FROM (SELECT DISTINCT ID, Modified_Time FROM leads)) - (SELECT count(DISTINCT ID) FROM leads) AS superseded,
+  CAST(count(*) FILTER (WHERE Email IS NULL) AS BIGINT) AS no_email,
+  CAST(count(*) FILTER (WHERE {q.parsed('Created_Time')} IS NULL) AS BIGINT) AS bad_created,
+  CAST(count(*) FILTER (WHERE {q.CONVERTED} AND {q.parsed('ConversionDate')} IS NULL) AS BIGINT) AS converted_no_date,
+  CAST(count(*) FILTER (WHERE {q.CONVERTED} AND {q.parsed('ConversionDate')} < {q.parsed('Created_Time')}) AS BIGINT)
+    AS negative_lag,
+  CAST(count(*) FILTER (WHERE {q.QUALIFIED}) AS BIGINT) AS qualified
+FROM cur
+"""
+
+IDENTITY_KEY_COMPARISON_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT lower(COMMON_COUNTRY_NAME) AS country,
+  CAST(COUNT(DISTINCT ID) AS BIGINT) AS by_id,
+  CAST(COUNT(DISTINCT Email) AS BIGINT) AS by_email,
+  CAST(COUNT(DISTINCT NON_JUNK_EMAIL) AS BIGINT) AS by_clean_email,
+  CAST(COUNT(DISTINCT lower(trim(Email))) AS BIGINT) AS by_email_folded,
+  CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN ID END) AS BIGINT) AS conv_by_id,
+  CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN Email END) AS BIGINT) AS conv_by_email,
+  CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN NON_JUNK_EMAIL END) AS BIGINT) AS conv_by_clean_email,
+  CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN lower(trim(Email)) END) AS BIGINT) AS conv_by_email_folded
+FROM cur WHERE {q.QUALIFIED} AND {q.LEAD_YEARS}
+GROUP BY 1
+"""
+
+LATE_CONVERSION_AUDIT_SQL = f"""
+WITH firsts AS (
+  SELECT ID, Conversion AS first_status FROM leads
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY Modified_Time ASC) = 1
+),
+lasts AS (
+  SELECT ID, Conversion AS last_status, Created_Time FROM leads
+  QUALIFY row_number() OVER (PARTITION BY ID ORDER BY Modified_Time DESC) = 1
+)
+SELECT {q.crm_ym('l.Created_Time')} AS ym, CAST(count(*) AS BIGINT) AS ids,
+  CAST(count(*) FILTER (WHERE f.first_status IS DISTINCT FROM 'converted' AND l.last_status = 'converted') AS BIGINT)
+    AS late_converted,
+  CAST(count(*) FILTER (WHERE f.first_status = 'converted' AND l.last_status IS DISTINCT FROM 'converted') AS BIGINT)
+    AS reverted
+FROM firsts f JOIN lasts l USING (ID)
+GROUP BY 1
+"""
+
+REFERENCE_SQL = {
+    "source_column_drift": SOURCE_COLUMN_DRIFT_SQL,
+    "duplicate_spend_audit": DUPLICATE_SPEND_AUDIT_SQL,
+    "attributed_conversion_rate": ATTRIBUTED_CONVERSION_RATE_SQL,
+    "lead_quality_profile": LEAD_QUALITY_PROFILE_SQL,
+    "identity_key_comparison": IDENTITY_KEY_COMPARISON_SQL,
+    "late_conversion_audit": LATE_CONVERSION_AUDIT_SQL,
+}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leadscope.functions import dates
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities, ratio
+from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, Rules
 from leadscope.sources.tables import TableSet
 
@@ -79,7 +80,7 @@ def cohort_grid(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     dense = axes.join(cells, ["country", "yr"], "left").select(
         "country", "yr", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
     )
-    rates = [ratio(F.col(f"convs_{n}d"), F.col("leads"), 100.0, 1).alias(f"rate_{n}d") for n in rules.cohort_horizons]
+    rates = [ratio(F.col(f"convs_{n}d"), F.col("leads"), 100, 1).alias(f"rate_{n}d") for n in rules.cohort_horizons]
     return dense.select("*", *rates)
 
 
@@ -134,3 +135,54 @@ def cohort_maturity(
 def conversion_lag_quantiles(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Approximate median and 90th-percentile days to convert per country."""
     return lag_quantiles(TableSet(spark, root).leads(), rules)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+CONVERSION_COHORTS_SQL = f"""
+WITH {q.COHORT_BASE}
+SELECT country, yr, {q.COHORT_COUNTS} FROM f WHERE country IN {q.COHORT_COUNTRIES} GROUP BY 1, 2
+"""
+
+CONVERSION_COHORTS_TOTAL_SQL = f"""
+WITH {q.COHORT_BASE}
+SELECT 'APAC Total' AS country, yr, {q.COHORT_COUNTS} FROM f GROUP BY 2
+"""
+
+CONVERSION_COHORT_MATRIX_SQL = f"""
+WITH {q.COHORT_BASE},
+cells AS (
+  SELECT country, yr, {q.COHORT_COUNTS} FROM f WHERE country IN {q.COHORT_COUNTRIES} GROUP BY 1, 2
+  UNION ALL
+  SELECT 'APAC Total', yr, {q.COHORT_COUNTS} FROM f GROUP BY 2
+),
+axes AS (
+  SELECT c.country, y.yr
+  FROM (VALUES ('Vietnam'), ('Singapore'), ('Philippines'), ('Indonesia'), ('Malaysia'), ('Thailand'), ('APAC Total')) c(country),
+       (VALUES ('2024'), ('2025'), ('2026')) y(yr)
+),
+d AS (
+  SELECT a.country, a.yr, CAST(COALESCE(leads, 0) AS BIGINT) AS leads, CAST(COALESCE(convs_30d, 0) AS BIGINT) AS convs_30d,
+         CAST(COALESCE(convs_60d, 0) AS BIGINT) AS convs_60d, CAST(COALESCE(convs_90d, 0) AS BIGINT) AS convs_90d
+  FROM axes a LEFT JOIN cells c ON c.country = a.country AND c.yr = a.yr
+)
+SELECT *, {q.exact_ratio('convs_30d', 'leads', 100, 1)} AS rate_30d, {q.exact_ratio('convs_60d', 'leads', 100, 1)} AS rate_60d,
+       {q.exact_ratio('convs_90d', 'leads', 100, 1)} AS rate_90d
+FROM d
+"""
+
+COHORT_MATURITY_SQL = f"""
+WITH {q.COHORT_BASE}
+SELECT country, yr, CAST(COUNT(DISTINCT e) AS BIGINT) AS leads,
+  CAST(COUNT(DISTINCT CASE WHEN {q.parsed('Created_Time')} + INTERVAL 30 DAY <= DATE '2026-07-31' THEN e END) AS BIGINT) AS mature_30d,
+  CAST(COUNT(DISTINCT CASE WHEN {q.parsed('Created_Time')} + INTERVAL 60 DAY <= DATE '2026-07-31' THEN e END) AS BIGINT) AS mature_60d,
+  CAST(COUNT(DISTINCT CASE WHEN {q.parsed('Created_Time')} + INTERVAL 90 DAY <= DATE '2026-07-31' THEN e END) AS BIGINT) AS mature_90d
+FROM f WHERE country IN {q.COHORT_COUNTRIES} GROUP BY 1, 2
+"""
+
+REFERENCE_SQL = {
+    "conversion_cohorts": CONVERSION_COHORTS_SQL,
+    "conversion_cohorts_total": CONVERSION_COHORTS_TOTAL_SQL,
+    "conversion_cohort_matrix": CONVERSION_COHORT_MATRIX_SQL,
+    "cohort_maturity": COHORT_MATURITY_SQL,
+}

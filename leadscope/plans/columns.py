@@ -14,8 +14,9 @@ from leadscope.functions import dates
 from leadscope.functions.classify import classify_family, classify_product, classify_subgroup
 from leadscope.functions.text import is_local_page, url_path
 from leadscope.operators import filters as flt
+from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
-from leadscope.rules import DEFAULT_RULES, FIVE_RULES, SEVEN_RULES, Rules
+from leadscope.rules import DEFAULT_RULES, FAMILY_RULES, FIVE_RULES, SEVEN_RULES, SUBGROUP_RULES, Rules
 from leadscope.sources.tables import TableSet
 
 
@@ -103,3 +104,55 @@ def conversion_lags(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def lead_conversion_lags(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Days from creation to conversion of every current converted lead (negative lags kept)."""
     return conversion_lags(TableSet(spark, root).leads(), rules)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+NORMALIZE_LEAD_DATES_SQL = f"""
+SELECT DISTINCT ID, Modified_Time, {q.parsed('Created_Time')} AS created_date, {q.parsed('ConversionDate')} AS conversion_date
+FROM leads
+"""
+
+LEAD_MONTH_KEYS_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT ID, substr(Created_Time, 8, 4) AS year, {q.crm_ym()} AS ym, COALESCE({q.LEAD_PERIOD}, 'other') AS period FROM cur
+"""
+
+CANONICAL_LANDING_PATHS_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT ID,
+  regexp_replace(NULLIF(regexp_extract(lower(FIRST_SRC_URL_CLEANED), '^/[^?#]*'), ''), '/$', '') AS url_path,
+  {q.LOCAL_ANY} AS is_local
+FROM cur WHERE FIRST_SRC_URL_CLEANED IS NOT NULL
+"""
+
+CLASSIFY_THEMES_SQL = f"""
+SELECT theme,
+  {q.product_case(SEVEN_RULES, 'theme')} AS product7,
+  {q.product_case(FIVE_RULES, 'theme')} AS product5,
+  {q.product_case(FAMILY_RULES, 'theme', "'OTHER'")} AS family,
+  {q.product_case(SUBGROUP_RULES, 'theme', "'OTHER'")} AS subgroup
+FROM (SELECT DISTINCT FIRST_SRC_THEME AS theme FROM leads WHERE FIRST_SRC_THEME IS NOT NULL)
+"""
+
+ASSIGN_LEAD_REGIONS_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT ID, COMMON_COUNTRY_NAME AS country, rc.region,
+  CASE WHEN COMMON_COUNTRY_NAME IS NULL THEN NULL ELSE COMMON_COUNTRY_NAME IN {q.EXCLUDED} END AS excluded
+FROM cur LEFT JOIN roster_countries rc ON rc.country = cur.COMMON_COUNTRY_NAME
+"""
+
+LEAD_CONVERSION_LAGS_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT ID, CAST(date_diff('day', {q.parsed('Created_Time')}, {q.parsed('ConversionDate')}) AS INTEGER) AS lag_days
+FROM cur WHERE {q.CONVERTED}
+"""
+
+REFERENCE_SQL = {
+    "normalize_lead_dates": NORMALIZE_LEAD_DATES_SQL,
+    "lead_month_keys": LEAD_MONTH_KEYS_SQL,
+    "canonical_landing_paths": CANONICAL_LANDING_PATHS_SQL,
+    "classify_themes": CLASSIFY_THEMES_SQL,
+    "assign_lead_regions": ASSIGN_LEAD_REGIONS_SQL,
+    "lead_conversion_lags": LEAD_CONVERSION_LAGS_SQL,
+}

@@ -20,6 +20,7 @@ from leadscope.functions.classify import brand_flag, classify_product
 from leadscope.functions.text import is_local_page, resolve_source, url_path
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities, funnel_counts, ratio, rounded_sums
+from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, FIVE_RULES, SEVEN_RULES, ProductRule, Rules, months_between
 from leadscope.sources.tables import TableSet
 
@@ -94,7 +95,7 @@ def cost_per_lead_summary(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     agg = df.groupBy("yr", "country", "channel", "brand_flag", "product").agg(
         F.sum("cost_usd").alias("spend_usd"), F.sum("attributed_leads").alias("leads")
     )
-    return agg.withColumn("cpl_usd", ratio(F.col("spend_usd"), F.col("leads"), 1.0, 2))
+    return agg.withColumn("cpl_usd", ratio(F.col("spend_usd"), F.col("leads"), 1, 2, decimal_inputs=True))
 
 
 def monthly_product_spend_summary(
@@ -440,3 +441,181 @@ def locale_page_mix_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
         rules,
     )
     return out.select("country", "yr", "page_type", "total_leads", "convs")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+
+GOOGLE_NONBRAND_SPEND_SQL = q.spend_sql("Italy", "google / cpc", False, False)
+GOOGLE_NONBRAND_SPEND_BY_PRODUCT_SQL = q.spend_sql("Italy", "google / cpc", False, True)
+GOOGLE_BRAND_SPEND_SQL = q.spend_sql("Italy", "google / cpc", True, False)
+GOOGLE_BRAND_SPEND_BY_PRODUCT_SQL = q.spend_sql("Italy", "google / cpc", True, True)
+BING_NONBRAND_SPEND_SQL = q.spend_sql("Italy", "bing / cpc", False, False)
+BING_NONBRAND_SPEND_BY_PRODUCT_SQL = q.spend_sql("Italy", "bing / cpc", False, True)
+BING_BRAND_SPEND_SQL = q.spend_sql("Italy", "bing / cpc", True, False)
+
+MONTHLY_PRODUCT_SPEND_SQL = f"""
+WITH {q.DISTINCT_THEMES}
+SELECT substr(Date, 1, 7) AS ym, Product AS product,
+       {q.rounded('Valid_Sales_Leads_First_Source')} AS leads, {q.rounded('Cost')} AS spend_usd
+FROM dth
+WHERE CampaignCountry = 'Italy' AND {q.CHANNEL} = 'google / cpc' AND {q.NON_BRAND_THEME}
+  AND Lead_Type = 'All Leads' AND Product IN ('ADAP', 'ADMP', 'ADSSP', 'ELA')
+  AND substr(Date, 1, 7) BETWEEN '2024-01' AND '2026-06'
+GROUP BY 1, 2
+"""
+
+COST_PER_LEAD_SQL = f"""
+WITH {q.DISTINCT_THEMES},
+f AS (
+  SELECT {q.THEME_PERIOD} AS yr, CampaignCountry AS country, {q.CHANNEL} AS channel,
+         CASE WHEN Theme IN {q.BRAND} THEN 'Brand' ELSE 'Non-Brand' END AS brand_flag,
+         Product AS product, Cost, Valid_Sales_Leads_First_Source AS l
+  FROM dth WHERE Lead_Type = 'All Leads' AND {q.CHANNEL} IN {q.PAID}
+)
+SELECT yr, country, channel, brand_flag, product,
+       CAST(sum(Cost) AS DECIMAL(28, 2)) AS spend_usd, CAST(sum(l) AS DECIMAL(28, 2)) AS leads,
+       {q.exact_ratio('sum(Cost) * 100', 'sum(l) * 100', 1, 2)} AS cpl_usd
+FROM f WHERE yr IS NOT NULL GROUP BY ALL
+"""
+
+SPEND_SUMMARY_ALL_COUNTRIES_SQL = f"""
+WITH {q.DISTINCT_THEMES},
+f AS (
+  SELECT CampaignCountry AS country, {q.CHANNEL} AS channel,
+         CASE WHEN Theme IN {q.BRAND} THEN 'Brand' ELSE 'Non-Brand' END AS brand_flag,
+         {q.THEME_PERIOD} AS yr, Valid_Sales_Leads_First_Source AS l, Cost AS c
+  FROM dth WHERE Lead_Type = 'All Leads' AND {q.CHANNEL} IN {q.PAID} AND {q.THEME_YEARS} AND Theme IS NOT NULL
+)
+SELECT country, channel, brand_flag, yr, {q.rounded('l')} AS leads, {q.rounded('c')} AS spend_usd
+FROM f WHERE yr IS NOT NULL GROUP BY ALL
+"""
+
+_BRAND_FLAG = f"CASE WHEN FIRST_SRC_THEME IN {q.BRAND} THEN 'Brand' ELSE 'Non-Brand' END"
+
+PAID_FUNNEL_BY_ENGINE_BRAND_SQL = q.funnel_sql(
+    f"FIRST_SRC_GRP IN {q.PAID} AND {q.SEARCH_TYPE}", {"engine": "FIRST_SRC_GRP", "brand_flag": _BRAND_FLAG}
+)
+GOOGLE_NONBRAND_FUNNEL_BY_PRODUCT_SQL = q.funnel_sql(
+    f"FIRST_SRC_GRP = 'google / cpc' AND {q.NON_BRAND_LEAD} AND {q.SEARCH_TYPE}",
+    {"product_group": q.product_case(SEVEN_RULES)},
+)
+GOOGLE_BRAND_FUNNEL_BY_PRODUCT_SQL = q.funnel_sql(
+    f"FIRST_SRC_GRP = 'google / cpc' AND FIRST_SRC_THEME IN {q.BRAND} AND {q.SEARCH_TYPE}",
+    {"product_group": q.product_case(FIVE_RULES)},
+)
+BING_NONBRAND_FUNNEL_BY_PRODUCT_SQL = q.funnel_sql(
+    f"FIRST_SRC_GRP = 'bing / cpc' AND {q.NON_BRAND_LEAD} AND {q.SEARCH_TYPE}",
+    {"product_group": q.product_case(FIVE_RULES)},
+)
+BING_BRAND_FUNNEL_SQL = q.funnel_sql(
+    f"FIRST_SRC_GRP = 'bing / cpc' AND FIRST_SRC_THEME IN {q.BRAND} AND {q.SEARCH_TYPE}", {}
+)
+CHANNEL_MIX_FIRST_TOUCH_SQL = q.funnel_sql("TRUE", {"channel": "FIRST_SRC_GRP"})
+CHANNEL_MIX_TRAFFIC_GROUP_SQL = q.funnel_sql("TRUE", {"traffic_group": "NEW_TRAFFIC_SRC_GRP"})
+_PAGE_TYPE = f"CASE WHEN {q.LOCAL_ANY} THEN 'Local (any country page)' ELSE 'Global (EN)' END"
+SEO_LOCAL_VS_GLOBAL_SQL = q.funnel_sql(f"FIRST_SRC_GRP IN {q.ORGANIC_WIDE}", {"page_type": _PAGE_TYPE})
+
+CHANNEL_PROFILE_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT FIRST_SRC_GRP AS channel, CAST(COUNT(DISTINCT Email) AS BIGINT) AS leads
+FROM cur WHERE {q.QUALIFIED} AND lower(COMMON_COUNTRY_NAME) = 'italy' AND {q.LEAD_YEARS}
+GROUP BY 1
+"""
+
+TOP_PAID_THEMES_SQL = f"""
+WITH {q.CURRENT_LEADS}
+SELECT FIRST_SRC_GRP AS channel, FIRST_SRC_THEME AS theme, CAST(COUNT(DISTINCT Email) AS BIGINT) AS leads,
+       CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN Email END) AS BIGINT) AS convs
+FROM cur WHERE {q.QUALIFIED} AND lower(COMMON_COUNTRY_NAME) = 'italy' AND FIRST_SRC_GRP IN {q.PAID} AND {q.LEAD_YEARS}
+GROUP BY 1, 2
+ORDER BY leads DESC, channel ASC NULLS FIRST, theme ASC NULLS FIRST
+LIMIT 50
+"""
+
+
+def _monthly_funnel_sql(channel: str) -> str:
+    return f"""
+WITH {q.CURRENT_LEADS},
+f AS (
+  SELECT {q.parsed('Created_Time')} AS created, ID, Conversion FROM cur
+  WHERE {q.QUALIFIED} AND lower(COMMON_COUNTRY_NAME) = 'italy' AND FIRST_SRC_GRP = '{channel}'
+    AND {q.NON_BRAND_LEAD} AND {q.SEARCH_TYPE}
+)
+SELECT strftime(created, '%Y-%m') AS ym, CAST(COUNT(DISTINCT ID) AS BIGINT) AS leads,
+       CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN ID END) AS BIGINT) AS convs
+FROM f WHERE created BETWEEN DATE '2024-01-01' AND DATE '2026-06-30' GROUP BY 1
+"""
+
+
+GOOGLE_NONBRAND_MONTHLY_FUNNEL_SQL = _monthly_funnel_sql("google / cpc")
+BING_NONBRAND_MONTHLY_FUNNEL_SQL = _monthly_funnel_sql("bing / cpc")
+
+TOP_LANDING_PAGES_SQL = f"""
+WITH {q.CURRENT_LEADS},
+f AS (
+  SELECT regexp_replace(NULLIF(regexp_extract(lower(FIRST_SRC_URL_CLEANED), '^/[^?#]*'), ''), '/$', '') AS url_path,
+         CASE WHEN regexp_matches(lower(FIRST_SRC_URL_CLEANED), '^/it(/|$)') THEN 'Local /it/' ELSE 'Global' END AS page_type,
+         ID, substr(Created_Time, 8, 4) AS y,
+         {q.parsed('Created_Time')} BETWEEN DATE '2026-01-01' AND DATE '2026-06-30' AS h1,
+         {q.CONVERTED} AS cv
+  FROM cur
+  WHERE {q.QUALIFIED} AND lower(COMMON_COUNTRY_NAME) = 'italy' AND FIRST_SRC_GRP IN {q.ORGANIC_NARROW}
+    AND {q.LEAD_YEARS} AND FIRST_SRC_URL_CLEANED IS NOT NULL
+),
+g AS (
+  SELECT url_path, page_type,
+    CAST(COUNT(DISTINCT CASE WHEN y = '2024' THEN ID END) AS BIGINT) AS leads_2024,
+    CAST(COUNT(DISTINCT CASE WHEN y = '2025' THEN ID END) AS BIGINT) AS leads_2025,
+    CAST(COUNT(DISTINCT CASE WHEN h1 THEN ID END) AS BIGINT) AS leads_h12026,
+    CAST(COUNT(DISTINCT CASE WHEN y = '2024' AND cv THEN ID END) AS BIGINT) AS conv_2024,
+    CAST(COUNT(DISTINCT CASE WHEN y = '2025' AND cv THEN ID END) AS BIGINT) AS conv_2025,
+    CAST(COUNT(DISTINCT CASE WHEN h1 AND cv THEN ID END) AS BIGINT) AS conv_h12026
+  FROM f GROUP BY 1, 2
+)
+SELECT * FROM g WHERE leads_2024 + leads_2025 + leads_h12026 >= 5
+ORDER BY leads_2025 DESC, url_path ASC NULLS FIRST, page_type ASC NULLS FIRST LIMIT 40
+"""
+
+FUNNEL_SUMMARY_ALL_COUNTRIES_SQL = "SELECT country, yr, engine, brand_flag, total_leads, convs FROM ({})".format(
+    q.funnel_sql(
+        f"FIRST_SRC_GRP IN {q.PAID} AND {q.SEARCH_TYPE}",
+        {"country": "lower(COMMON_COUNTRY_NAME)", "engine": "FIRST_SRC_GRP", "brand_flag": _BRAND_FLAG},
+        country=None,
+    )
+)
+LOCALE_PAGE_MIX_ALL_COUNTRIES_SQL = "SELECT country, yr, page_type, total_leads, convs FROM ({})".format(
+    q.funnel_sql(
+        f"FIRST_SRC_GRP IN {q.ORGANIC_WIDE}",
+        {"country": "lower(COMMON_COUNTRY_NAME)", "page_type": _PAGE_TYPE},
+        country=None,
+    )
+)
+
+REFERENCE_SQL = {
+    "google_nonbrand_spend": GOOGLE_NONBRAND_SPEND_SQL,
+    "google_nonbrand_spend_by_product": GOOGLE_NONBRAND_SPEND_BY_PRODUCT_SQL,
+    "google_brand_spend": GOOGLE_BRAND_SPEND_SQL,
+    "google_brand_spend_by_product": GOOGLE_BRAND_SPEND_BY_PRODUCT_SQL,
+    "bing_nonbrand_spend": BING_NONBRAND_SPEND_SQL,
+    "bing_nonbrand_spend_by_product": BING_NONBRAND_SPEND_BY_PRODUCT_SQL,
+    "bing_brand_spend": BING_BRAND_SPEND_SQL,
+    "monthly_product_spend": MONTHLY_PRODUCT_SPEND_SQL,
+    "cost_per_lead": COST_PER_LEAD_SQL,
+    "spend_summary_all_countries": SPEND_SUMMARY_ALL_COUNTRIES_SQL,
+    "paid_funnel_by_engine_brand": PAID_FUNNEL_BY_ENGINE_BRAND_SQL,
+    "google_nonbrand_funnel_by_product": GOOGLE_NONBRAND_FUNNEL_BY_PRODUCT_SQL,
+    "google_brand_funnel_by_product": GOOGLE_BRAND_FUNNEL_BY_PRODUCT_SQL,
+    "bing_nonbrand_funnel_by_product": BING_NONBRAND_FUNNEL_BY_PRODUCT_SQL,
+    "bing_brand_funnel": BING_BRAND_FUNNEL_SQL,
+    "channel_mix_first_touch": CHANNEL_MIX_FIRST_TOUCH_SQL,
+    "channel_mix_traffic_group": CHANNEL_MIX_TRAFFIC_GROUP_SQL,
+    "seo_local_vs_global": SEO_LOCAL_VS_GLOBAL_SQL,
+    "channel_profile": CHANNEL_PROFILE_SQL,
+    "top_paid_themes": TOP_PAID_THEMES_SQL,
+    "google_nonbrand_monthly_funnel": GOOGLE_NONBRAND_MONTHLY_FUNNEL_SQL,
+    "bing_nonbrand_monthly_funnel": BING_NONBRAND_MONTHLY_FUNNEL_SQL,
+    "top_landing_pages": TOP_LANDING_PAGES_SQL,
+    "funnel_summary_all_countries": FUNNEL_SUMMARY_ALL_COUNTRIES_SQL,
+    "locale_page_mix_all_countries": LOCALE_PAGE_MIX_ALL_COUNTRIES_SQL,
+}

@@ -23,7 +23,8 @@ from leadscope.functions.text import resolve_source
 from leadscope.operators import filters as flt
 from leadscope.operators.compare import yoy_columns, yoy_label
 from leadscope.operators.measures import count_identities, ratio, round_whole
-from leadscope.rules import DEFAULT_RULES, Rules, comparison_months, months_between
+from leadscope.plans import sqlparts as q
+from leadscope.rules import DEFAULT_RULES, FAMILY_RULES, SUBGROUP_RULES, Rules, comparison_months, months_between
 from leadscope.sources.tables import TableSet
 
 LEAD_MEASURES = ("q_leads", "q_convs", "all_leads", "all_convs", "sem_leads", "sem_convs")
@@ -244,7 +245,7 @@ def family_mix_counts(leads: DataFrame, month: str, rules: Rules = DEFAULT_RULES
     totals = groups.rollup("family", "subgroup").agg(
         F.sum("leads").cast("bigint").alias("leads"), F.sum("convs").cast("bigint").alias("convs")
     )
-    return totals.withColumn("conv_pct", ratio(F.col("convs"), F.col("leads"), 100.0, 1))
+    return totals.withColumn("conv_pct", ratio(F.col("convs"), F.col("leads"), 100, 1))
 
 
 def family_region_counts(
@@ -402,3 +403,163 @@ def display_labels(card: DataFrame, measures: tuple[str, ...] = SCORECARD_MEASUR
 def scorecard_display_labels(spark: SparkSession, root: str, month: str = "2026-06", rules: Rules = DEFAULT_RULES):
     """Display text of each month-scorecard cell: thousands-separated value with its year-over-year percent."""
     return display_labels(region_scorecard_month(spark, root, month, rules))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB)
+
+
+def _lead_region_sql(where: str, leads_name: str, convs_name: str, months=("2026-06",)) -> str:
+    return f"""
+WITH {q.CURRENT_LEADS},
+f AS (
+  SELECT rc.region, NON_JUNK_EMAIL AS e, Conversion FROM cur
+  JOIN roster_countries rc ON rc.country = cur.COMMON_COUNTRY_NAME
+  WHERE {where} AND {q.crm_ym()} IN {q.sql_list(months)}
+)
+SELECT region, CAST(COUNT(DISTINCT e) AS BIGINT) AS {leads_name},
+       CAST(COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN e END) AS BIGINT) AS {convs_name}
+FROM f GROUP BY region
+"""
+
+
+REGION_QUALIFIED_FUNNEL_SQL = _lead_region_sql(q.QUALIFIED, "leads", "convs")
+REGION_ALL_FUNNEL_SQL = _lead_region_sql(q.BASE, "leads", "convs")
+REGION_PAID_CONVERSIONS_SQL = _lead_region_sql(q.PAID_LEAD, "sem_leads", "sem_convs")
+
+REGION_PAID_SPEND_SQL = f"""
+WITH {q.DISTINCT_THEMES}
+SELECT CampaignCountry AS country, {q.rounded('Cost')} AS spend_usd FROM dth
+WHERE substr(Date, 1, 7) = '2026-06' AND {q.NON_BRAND_THEME} AND {q.CHANNEL} IN {q.PAID} AND NOT {q.DUPLICATE_SPEND}
+GROUP BY 1
+"""
+
+REGION_PAID_LEADS_SQL = f"""
+WITH {q.DISTINCT_THEMES}
+SELECT CampaignCountry AS country, {q.rounded('Valid_Sales_Leads_First_Source')} AS sem_leads FROM dth
+WHERE substr(Date, 1, 7) = '2026-06' AND {q.NON_BRAND_THEME} AND {q.CHANNEL} IN {q.PAID} AND Lead_Type = 'All Leads'
+GROUP BY 1
+"""
+
+REGION_SCORECARD_MONTH_SQL = q.scorecard_sql(("2026-06",), ("2025-06",))
+REGION_SCORECARD_YTD_SQL = q.scorecard_sql(months_between("2026-01", "2026-06"), months_between("2025-01", "2025-06"))
+FAMILY_SCORECARD_SQL = q.scorecard_sql(("2026-06",), ("2025-06",), family=True)
+
+
+def _history_sql() -> str:
+    months = months_between("2023-10", "2026-09")
+    values = ", ".join(f"('{m}')" for m in months)
+    return f"""
+WITH {q.CURRENT_LEADS}, {q.DISTINCT_THEMES},
+lx AS (SELECT *, {q.crm_ym()} AS side FROM cur),
+lm AS (
+  SELECT side, rc.region,
+    COUNT(DISTINCT CASE WHEN {q.QUALIFIED} THEN NON_JUNK_EMAIL END) AS q_leads,
+    COUNT(DISTINCT CASE WHEN {q.QUALIFIED} AND {q.CONVERTED} THEN NON_JUNK_EMAIL END) AS q_convs,
+    COUNT(DISTINCT NON_JUNK_EMAIL) AS all_leads,
+    COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN NON_JUNK_EMAIL END) AS all_convs,
+    COUNT(DISTINCT CASE WHEN {q.PAID_LEAD} AND {q.CONVERTED} THEN NON_JUNK_EMAIL END) AS sem_convs
+  FROM lx JOIN roster_countries rc ON rc.country = lx.COMMON_COUNTRY_NAME
+  WHERE {q.BASE} GROUP BY 1, 2
+),
+sm AS (
+  SELECT substr(Date, 1, 7) AS side, CampaignCountry AS k,
+    CAST(round(sum(CASE WHEN NOT {q.DUPLICATE_SPEND} THEN Cost END), 0) AS BIGINT) AS spend_usd,
+    CAST(round(sum(CASE WHEN Lead_Type = 'All Leads' THEN Valid_Sales_Leads_First_Source END), 0) AS BIGINT) AS sem_leads
+  FROM dth WHERE {q.NON_BRAND_THEME} AND {q.CHANNEL} IN {q.PAID} GROUP BY 1, 2
+),
+grid AS (SELECT r.*, m.ym FROM region_roster r, (VALUES {values}) m(ym))
+SELECT g.position, g.region, g.ym,
+  CAST(COALESCE(l.q_leads, 0) AS BIGINT) AS q_leads, CAST(COALESCE(l.q_convs, 0) AS BIGINT) AS q_convs,
+  CAST(COALESCE(l.all_leads, 0) AS BIGINT) AS all_leads, CAST(COALESCE(l.all_convs, 0) AS BIGINT) AS all_convs,
+  CAST(COALESCE(s.spend_usd, 0) AS BIGINT) AS spend_usd, CAST(COALESCE(s.sem_leads, 0) AS BIGINT) AS sem_leads,
+  CAST(COALESCE(l.sem_convs, 0) AS BIGINT) AS sem_convs
+FROM grid g LEFT JOIN lm l ON l.region = g.region AND l.side = g.ym
+LEFT JOIN sm s ON s.k = g.themes_key AND s.side = g.ym
+"""
+
+
+REGION_MONTHLY_HISTORY_SQL = _history_sql()
+
+
+def _labels_sql() -> str:
+    parts = []
+    for m in SCORECARD_MEASURES:
+        cur = "'$' || " if m == "spend_usd" else ""
+        num = f"{cur}format('{{:,}}', {m})"
+        p = f"{m}_yoy_pct"
+        label = (
+            f"CASE WHEN {m} = 0 THEN '—' WHEN {m}_prior = 0 THEN {num} "
+            f"ELSE {num} || ' (' || (CASE WHEN {p} >= 0 THEN '+' ELSE '-' END) "
+            f"|| CAST(CAST(abs(round_even({p}, 0)) AS BIGINT) AS VARCHAR) || '%)' END"
+        )
+        parts.append(f"SELECT region, '{m}' AS measure, {label} AS label, {m}_band AS band FROM card")
+    return f"WITH card AS ({REGION_SCORECARD_MONTH_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+SCORECARD_DISPLAY_LABELS_SQL = _labels_sql()
+
+_FAMILY_CASE = q.product_case(FAMILY_RULES, otherwise="NULL")
+_SUBGROUP_CASE = q.product_case(SUBGROUP_RULES, otherwise="NULL")
+
+FAMILY_MIX_SQL = f"""
+WITH {q.CURRENT_LEADS},
+f AS (
+  SELECT {_FAMILY_CASE} AS family, {_SUBGROUP_CASE} AS subgroup, Email, Conversion FROM cur
+  WHERE {q.QUALIFIED} AND {q.crm_ym()} = '2026-07' AND COMMON_COUNTRY_NAME IS NOT NULL
+    AND COMMON_COUNTRY_NAME NOT IN {q.EXCLUDED}
+),
+g AS (
+  SELECT family, subgroup, COUNT(DISTINCT Email) AS leads, COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN Email END) AS convs
+  FROM f WHERE family IS NOT NULL GROUP BY 1, 2
+),
+t AS (
+  SELECT * FROM g
+  UNION ALL SELECT family, NULL, sum(leads), sum(convs) FROM g GROUP BY family
+  UNION ALL SELECT NULL, NULL, sum(leads), sum(convs) FROM g HAVING count(*) > 0
+)
+SELECT family, subgroup, CAST(leads AS BIGINT) AS leads, CAST(convs AS BIGINT) AS convs,
+       {q.exact_ratio('convs', 'leads', 100, 1)} AS conv_pct
+FROM t
+"""
+
+FAMILY_BY_REGION_SQL = f"""
+WITH {q.CURRENT_LEADS},
+f AS (
+  SELECT rc.region, {_FAMILY_CASE} AS family, Email, Conversion FROM cur
+  JOIN roster_countries rc ON rc.country = cur.COMMON_COUNTRY_NAME
+  WHERE {q.QUALIFIED} AND {q.crm_ym()} = '2026-07'
+),
+w AS (
+  SELECT region,
+    CAST(COUNT(DISTINCT CASE WHEN family = 'IDM' THEN Email END) AS BIGINT) AS idm_leads,
+    CAST(COUNT(DISTINCT CASE WHEN family = 'IDM' AND {q.CONVERTED} THEN Email END) AS BIGINT) AS idm_convs,
+    CAST(COUNT(DISTINCT CASE WHEN family = 'SIEM' THEN Email END) AS BIGINT) AS siem_leads,
+    CAST(COUNT(DISTINCT CASE WHEN family = 'SIEM' AND {q.CONVERTED} THEN Email END) AS BIGINT) AS siem_convs
+  FROM f WHERE family IS NOT NULL GROUP BY region
+)
+SELECT * FROM w
+UNION ALL
+SELECT 'Total', CAST(sum(idm_leads) AS BIGINT), CAST(sum(idm_convs) AS BIGINT), CAST(sum(siem_leads) AS BIGINT),
+       CAST(sum(siem_convs) AS BIGINT) FROM w HAVING count(*) > 0
+"""
+
+REPORT_COMPLETENESS_CHECK_SQL = f"""
+WITH fr AS ({FAMILY_BY_REGION_SQL})
+SELECT position, region, owner FROM region_roster WHERE region NOT IN (SELECT region FROM fr)
+"""
+
+REFERENCE_SQL = {
+    "region_qualified_funnel": REGION_QUALIFIED_FUNNEL_SQL,
+    "region_all_funnel": REGION_ALL_FUNNEL_SQL,
+    "region_paid_spend": REGION_PAID_SPEND_SQL,
+    "region_paid_leads": REGION_PAID_LEADS_SQL,
+    "region_paid_conversions": REGION_PAID_CONVERSIONS_SQL,
+    "region_scorecard_month": REGION_SCORECARD_MONTH_SQL,
+    "region_scorecard_ytd": REGION_SCORECARD_YTD_SQL,
+    "family_scorecard": FAMILY_SCORECARD_SQL,
+    "region_monthly_history": REGION_MONTHLY_HISTORY_SQL,
+    "scorecard_display_labels": SCORECARD_DISPLAY_LABELS_SQL,
+    "family_mix": FAMILY_MIX_SQL,
+    "family_by_region": FAMILY_BY_REGION_SQL,
+    "report_completeness_check": REPORT_COMPLETENESS_CHECK_SQL,
+}

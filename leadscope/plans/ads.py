@@ -18,7 +18,7 @@ from leadscope.operators import filters as flt
 from leadscope.operators.measures import click_metrics
 from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sources.tables import TableSet
+from leadscope.sources.tables import tables_of
 
 
 def search_stats(stats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -107,13 +107,13 @@ def ad_performance_by_month(
 
 def ad_stats_monthly(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly search-network clicks, impressions and cost micros per campaign and ad group."""
-    out = preaggregate_ad_stats(search_stats(TableSet(spark, root).ad_stats(), rules))
+    out = preaggregate_ad_stats(search_stats(tables_of(spark, root).ad_stats(), rules))
     return out.select("ym", "campaign_id", "ad_group_id", "clicks", "impressions", "cost_micros")
 
 
 def click_metrics_by_campaign(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Monthly search-network spend, cost per click and click-through rate per campaign."""
-    stats = search_stats(TableSet(spark, root).ad_stats(), rules)
+    stats = search_stats(tables_of(spark, root).ad_stats(), rules)
     monthly = stats.groupBy(dates.date_month_key("date").alias("ym"), "campaign_id").agg(
         F.sum("clicks").alias("clicks"), F.sum("impressions").alias("impressions"), F.sum("cost_micros").alias("cost_micros")
     )
@@ -124,7 +124,7 @@ def click_metrics_by_campaign(spark: SparkSession, root: str, rules: Rules = DEF
 
 def network_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Daily clicks, impressions, cost micros and active campaigns by ad network."""
-    stats = TableSet(spark, root).ad_stats()
+    stats = tables_of(spark, root).ad_stats()
     return stats.groupBy("date", "network").agg(
         F.sum("clicks").alias("clicks"),
         F.sum("impressions").alias("impressions"),
@@ -135,7 +135,7 @@ def network_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def ad_name_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """De-duplicated id to name-key dimensions of campaigns and ad groups across snapshots."""
-    t = TableSet(spark, root)
+    t = tables_of(spark, root)
     return name_keys(t.ad_groups(), t.campaigns()).select("kind", "id", "name_key", "first_seen", "last_seen")
 
 
@@ -157,7 +157,7 @@ def orphan_stats(stats: DataFrame, ad_groups: DataFrame, campaigns: DataFrame) -
 
 def orphan_ad_stats_audit(spark: SparkSession, root: str) -> DataFrame:
     """Statistics whose ad group or campaign id has no row in the name dimensions, by month."""
-    t = TableSet(spark, root)
+    t = tables_of(spark, root)
     return orphan_stats(t.ad_stats(), t.ad_groups(), t.campaigns()).select(
         "ym", "orphan_group_rows", "orphan_campaign_rows", "orphan_cost_micros", "orphan_groups"
     )
@@ -167,7 +167,7 @@ def monthly_ad_performance(
     spark: SparkSession, root: str, country: str = "Italy", product: str = "ADAP", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Monthly clicks, impressions, INR spend, CPC and CTR of the search ads one country's product themes use."""
-    t = TableSet(spark, root)
+    t = tables_of(spark, root)
     out = ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.themes(), country, product, None, rules)
     return out.select("ym", "clicks", "impressions", "spend_inr", "avg_cpc_inr", "ctr_pct")
 

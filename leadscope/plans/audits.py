@@ -13,12 +13,12 @@ from leadscope.operators.measures import count_identities, ratio, round_whole
 from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sources.tables import TableSet, current_leads
+from leadscope.sources.tables import current_leads, tables_of
 
 
 def source_column_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per month, how the channel is filled across the old and new source column names."""
-    themes = TableSet(spark, root).themes()
+    themes = tables_of(spark, root).themes()
     p, f = F.col("source_primary"), F.col("source_fallback")
     unresolved = (p.isNull() & f.isNull()) | (p == "")
     return themes.groupBy(dates.iso_month_key("date_text").alias("ym")).agg(
@@ -35,7 +35,7 @@ def source_column_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_spend_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Size of the known duplicate spend by month and product, flagged where the scorecard excludes it."""
-    themes = TableSet(spark, root).themes()
+    themes = tables_of(spark, root).themes()
     months = rules.duplicate_spend_months()
     ym = dates.iso_month_key("date_text")
     df = themes.where(
@@ -86,7 +86,7 @@ def attributed_rate(leads: DataFrame, themes: DataFrame, rules: Rules = DEFAULT_
 
 def attributed_conversion_rate(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """CRM paid-search conversions divided by spend-table attributed leads, per country and year."""
-    t = TableSet(spark, root)
+    t = tables_of(spark, root)
     return attributed_rate(t.leads(), t.themes(), rules)
 
 
@@ -150,7 +150,7 @@ def quality_profile(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 def lead_quality_profile(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One-row data-quality profile of the lead export table."""
-    return quality_profile(TableSet(spark, root).lead_exports(), rules)
+    return quality_profile(tables_of(spark, root).lead_exports(), rules)
 
 
 IDENTITY_KEYS = ("id", "email", "clean_email", "email_folded")
@@ -183,7 +183,7 @@ def identity_comparison(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 def identity_key_comparison(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Qualified lead counts per country under each of the identity keys the reports use."""
-    return identity_comparison(TableSet(spark, root).leads(), rules)
+    return identity_comparison(tables_of(spark, root).leads(), rules)
 
 
 def late_conversions(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -204,7 +204,7 @@ def late_conversions(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
 
 def late_conversion_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per creation month, leads whose conversion arrived in a later export than their first one."""
-    return late_conversions(TableSet(spark, root).lead_exports(), rules)
+    return late_conversions(tables_of(spark, root).lead_exports(), rules)
 
 
 

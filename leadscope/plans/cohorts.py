@@ -17,7 +17,7 @@ from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities, ratio
 from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sources.tables import TableSet
+from leadscope.sources.tables import tables_of
 
 
 def conversion_lag(rules: Rules) -> Column:
@@ -112,29 +112,29 @@ def lag_quantiles(leads: DataFrame, rules: Rules = DEFAULT_RULES, accuracy: int
 
 def conversion_cohorts(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """30, 60 and 90-day conversion cohorts of the listed APAC countries by creation year."""
-    return cohorts_by_country(TableSet(spark, root).leads(), rules)
+    return cohorts_by_country(tables_of(spark, root).leads(), rules)
 
 
 def conversion_cohorts_total(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The same cohorts for the whole region, recounted (not a sum of countries)."""
-    return cohorts_total(TableSet(spark, root).leads(), rules)
+    return cohorts_total(tables_of(spark, root).leads(), rules)
 
 
 def conversion_cohort_matrix(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Dense country-and-total by year cohort grid with conversion rates."""
-    return cohort_grid(TableSet(spark, root).leads(), rules)
+    return cohort_grid(tables_of(spark, root).leads(), rules)
 
 
 def cohort_maturity(
     spark: SparkSession, root: str, as_of: str = "2026-07-31", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per cohort and horizon, how many people have had the full conversion window by ``as_of``."""
-    return maturity_counts(TableSet(spark, root).leads(), as_of, rules)
+    return maturity_counts(tables_of(spark, root).leads(), as_of, rules)
 
 
 def conversion_lag_quantiles(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Approximate median and 90th-percentile days to convert per country."""
-    return lag_quantiles(TableSet(spark, root).leads(), rules)
+    return lag_quantiles(tables_of(spark, root).leads(), rules)
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

@@ -17,7 +17,7 @@ from leadscope.operators import filters as flt
 from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
 from leadscope.rules import DEFAULT_RULES, FAMILY_RULES, FIVE_RULES, SEVEN_RULES, SUBGROUP_RULES, Rules
-from leadscope.sources.tables import TableSet
+from leadscope.sources.tables import tables_of
 
 
 def lead_dates(exports: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def lead_dates(exports: DataFrame) -> DataFrame:
 
 def normalize_lead_dates(spark: SparkSession, root: str) -> DataFrame:
     """Parsed creation and conversion dates of every lead export row."""
-    return lead_dates(TableSet(spark, root).lead_exports())
+    return lead_dates(tables_of(spark, root).lead_exports())
 
 
 def month_keys(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -47,7 +47,7 @@ def month_keys(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def lead_month_keys(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Text year and creation month keys of every current lead, without date validation."""
-    return month_keys(TableSet(spark, root).leads(), rules)
+    return month_keys(tables_of(spark, root).leads(), rules)
 
 
 def landing_paths(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -60,7 +60,7 @@ def landing_paths(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def canonical_landing_paths(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Canonical landing path and local-page flag of every current lead with a landing URL."""
-    return landing_paths(TableSet(spark, root).leads(), rules)
+    return landing_paths(tables_of(spark, root).leads(), rules)
 
 
 def theme_labels(themes: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def theme_labels(themes: DataFrame) -> DataFrame:
 
 def classify_themes(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct keyword theme seen in the lead table with its product, family and subgroup labels."""
-    return theme_labels(TableSet(spark, root).lead_exports())
+    return theme_labels(tables_of(spark, root).lead_exports())
 
 
 def lead_regions(leads: DataFrame, roster_countries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -91,7 +91,7 @@ def lead_regions(leads: DataFrame, roster_countries: DataFrame, rules: Rules = D
 
 def assign_lead_regions(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report region of every current lead from its country."""
-    t = TableSet(spark, root)
+    t = tables_of(spark, root)
     return lead_regions(t.leads(), t.roster_countries(), rules)
 
 
@@ -103,7 +103,7 @@ def conversion_lags(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def lead_conversion_lags(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Days from creation to conversion of every current converted lead (negative lags kept)."""
-    return conversion_lags(TableSet(spark, root).leads(), rules)
+    return conversion_lags(tables_of(spark, root).leads(), rules)
 
 
 # ------------------------------------------------------------ reference SQL (DuckDB)

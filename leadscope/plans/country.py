@@ -22,7 +22,7 @@ from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities, funnel_counts, ratio, rounded_sums
 from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, FIVE_RULES, SEVEN_RULES, ProductRule, Rules, months_between
-from leadscope.sources.tables import TableSet
+from leadscope.sources.tables import tables_of
 
 DEFAULT_COUNTRY = "Italy"
 
@@ -243,7 +243,7 @@ def page_type_column(rules: Rules) -> Column:
 
 
 def _spend(spark, root, channel_attr, brand, by_product, country, rules):
-    t = TableSet(spark, root)
+    t = tables_of(spark, root)
     out = paid_search_summary(t.themes(), country, getattr(rules, channel_attr), brand, by_product, rules)
     cols = ["yr", "product", "leads", "spend_usd"] if by_product else ["yr", "leads", "spend_usd"]
     return out.select(*cols)
@@ -286,21 +286,21 @@ def bing_brand_spend(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules =
 
 def monthly_product_spend(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Monthly Google non-brand attributed leads and spend of one country for four products."""
-    return monthly_product_spend_summary(TableSet(spark, root).themes(), country, rules=rules).select(
+    return monthly_product_spend_summary(tables_of(spark, root).themes(), country, rules=rules).select(
         "ym", "product", "leads", "spend_usd"
     )
 
 
 def cost_per_lead(spark, root, rules: Rules = DEFAULT_RULES):
     """USD cost per attributed lead by period, country, engine, brand flag and product."""
-    return cost_per_lead_summary(TableSet(spark, root).themes(), rules).select(
+    return cost_per_lead_summary(tables_of(spark, root).themes(), rules).select(
         "yr", "country", "channel", "brand_flag", "product", "spend_usd", "leads", "cpl_usd"
     )
 
 
 def spend_summary_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
     """Every country's paid spend and attributed leads by engine, brand flag and period."""
-    return spend_summary(TableSet(spark, root).themes(), rules).select(
+    return spend_summary(tables_of(spark, root).themes(), rules).select(
         "country", "channel", "brand_flag", "yr", "leads", "spend_usd"
     )
 
@@ -308,7 +308,7 @@ def spend_summary_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
 def paid_funnel_by_engine_brand(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Distinct paid-search people and converters of one country by period, engine and brand flag."""
     out = lead_funnel(
-        TableSet(spark, root).leads(),
+        tables_of(spark, root).leads(),
         country,
         rules.paid_channels,
         None,
@@ -321,35 +321,35 @@ def paid_funnel_by_engine_brand(spark, root, country: str = DEFAULT_COUNTRY, rul
 
 def google_nonbrand_funnel_by_product(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Google non-brand people and converters of one country by period and seven-rule product."""
-    return product_funnel(TableSet(spark, root).leads(), country, rules.google_paid, False, SEVEN_RULES, rules)
+    return product_funnel(tables_of(spark, root).leads(), country, rules.google_paid, False, SEVEN_RULES, rules)
 
 
 def google_brand_funnel_by_product(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Google brand people and converters of one country by period and five-rule product."""
-    return product_funnel(TableSet(spark, root).leads(), country, rules.google_paid, True, FIVE_RULES, rules)
+    return product_funnel(tables_of(spark, root).leads(), country, rules.google_paid, True, FIVE_RULES, rules)
 
 
 def bing_nonbrand_funnel_by_product(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Bing non-brand people and converters of one country by period and five-rule product."""
-    return product_funnel(TableSet(spark, root).leads(), country, rules.bing_paid, False, FIVE_RULES, rules)
+    return product_funnel(tables_of(spark, root).leads(), country, rules.bing_paid, False, FIVE_RULES, rules)
 
 
 def bing_brand_funnel(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Bing brand people and converters of one country by period."""
-    out = lead_funnel(TableSet(spark, root).leads(), country, (rules.bing_paid,), True, True, {}, rules)
+    out = lead_funnel(tables_of(spark, root).leads(), country, (rules.bing_paid,), True, True, {}, rules)
     return out.select("yr", "total_leads", "convs")
 
 
 def channel_mix_first_touch(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """People and converters of one country by period and first-touch channel (NULL is a group)."""
-    out = lead_funnel(TableSet(spark, root).leads(), country, None, None, False, {"channel": F.col("channel")}, rules)
+    out = lead_funnel(tables_of(spark, root).leads(), country, None, None, False, {"channel": F.col("channel")}, rules)
     return out.select("yr", "channel", "total_leads", "convs")
 
 
 def channel_mix_traffic_group(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """People and converters of one country by period and the newer traffic-source grouping."""
     out = lead_funnel(
-        TableSet(spark, root).leads(), country, None, None, False, {"traffic_group": F.col("traffic_group")}, rules
+        tables_of(spark, root).leads(), country, None, None, False, {"traffic_group": F.col("traffic_group")}, rules
     )
     return out.select("yr", "traffic_group", "total_leads", "convs")
 
@@ -357,7 +357,7 @@ def channel_mix_traffic_group(spark, root, country: str = DEFAULT_COUNTRY, rules
 def seo_local_vs_global(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Organic people and converters of one country on local versus global landing pages, by period."""
     out = lead_funnel(
-        TableSet(spark, root).leads(), country, rules.organic_wide, None, False, {"page_type": page_type_column(rules)},
+        tables_of(spark, root).leads(), country, rules.organic_wide, None, False, {"page_type": page_type_column(rules)},
         rules,
     )
     return out.select("yr", "page_type", "total_leads", "convs")
@@ -365,7 +365,7 @@ def seo_local_vs_global(spark, root, country: str = DEFAULT_COUNTRY, rules: Rule
 
 def channel_profile(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Which first-touch channels occur among one country's qualified leads, with distinct people."""
-    leads = TableSet(spark, root).leads()
+    leads = tables_of(spark, root).leads()
     df = qualified_country_leads(leads, country, rules).where(flt.lead_years(rules))
     out = count_identities(df.select("channel", "email"), ["channel"], "email", {"leads": F.lit(True)})
     return out.select("channel", "leads")
@@ -373,7 +373,7 @@ def channel_profile(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules =
 
 def top_paid_themes(spark, root, country: str = DEFAULT_COUNTRY, k: int = 50, rules: Rules = DEFAULT_RULES):
     """The ``k`` paid channel and theme pairs of one country with the most distinct people."""
-    leads = TableSet(spark, root).leads()
+    leads = tables_of(spark, root).leads()
     df = qualified_country_leads(leads, country, rules).where(
         F.col("channel").isin(*rules.paid_channels) & flt.lead_years(rules)
     )
@@ -394,19 +394,19 @@ def top_paid_themes(spark, root, country: str = DEFAULT_COUNTRY, k: int = 50, ru
 
 def google_nonbrand_monthly_funnel(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Monthly distinct Google non-brand lead records and conversions of one country."""
-    return monthly_funnel(TableSet(spark, root).leads(), country, rules.google_paid, rules).select("ym", "leads", "convs")
+    return monthly_funnel(tables_of(spark, root).leads(), country, rules.google_paid, rules).select("ym", "leads", "convs")
 
 
 def bing_nonbrand_monthly_funnel(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Monthly distinct Bing non-brand lead records and conversions of one country."""
-    return monthly_funnel(TableSet(spark, root).leads(), country, rules.bing_paid, rules).select("ym", "leads", "convs")
+    return monthly_funnel(tables_of(spark, root).leads(), country, rules.bing_paid, rules).select("ym", "leads", "convs")
 
 
 def top_landing_pages(
     spark, root, country: str = DEFAULT_COUNTRY, prefix: str = "it", k: int = 40, rules: Rules = DEFAULT_RULES
 ):
     """Top organic landing paths of one country by 2025 lead records, with a local-page flag."""
-    return landing_page_ranking(TableSet(spark, root).leads(), country, prefix, 5, k, rules).select(
+    return landing_page_ranking(tables_of(spark, root).leads(), country, prefix, 5, k, rules).select(
         "url_path", "page_type", "leads_2024", "leads_2025", "leads_h12026", "conv_2024", "conv_2025", "conv_h12026"
     )
 
@@ -414,7 +414,7 @@ def top_landing_pages(
 def funnel_summary_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
     """Every country's paid-search people and converters by engine, brand flag and period, in one pass."""
     out = lead_funnel(
-        TableSet(spark, root).leads(),
+        tables_of(spark, root).leads(),
         None,
         rules.paid_channels,
         None,
@@ -432,7 +432,7 @@ def funnel_summary_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
 def locale_page_mix_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
     """Every country's organic people and converters on local versus global pages, by period."""
     out = lead_funnel(
-        TableSet(spark, root).leads(),
+        tables_of(spark, root).leads(),
         None,
         rules.organic_wide,
         None,

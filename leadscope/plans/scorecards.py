@@ -25,7 +25,7 @@ from leadscope.operators.compare import yoy_columns, yoy_label
 from leadscope.operators.measures import count_identities, ratio, round_whole
 from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, FAMILY_RULES, SUBGROUP_RULES, Rules, comparison_months, months_between
-from leadscope.sources.tables import TableSet
+from leadscope.sources.tables import tables_of
 
 LEAD_MEASURES = ("q_leads", "q_convs", "all_leads", "all_convs", "sem_leads", "sem_convs")
 SPEND_MEASURES = ("spend_usd", "sem_leads")
@@ -165,23 +165,9 @@ def _pivot_sides(df: DataFrame, keys: list[str], measures: tuple[str, ...], side
     return df.groupBy(*keys).agg(*aggs)
 
 
-def scorecard(
-    leads: DataFrame,
-    themes: DataFrame,
-    roster: DataFrame,
-    roster_countries: DataFrame,
-    month: str,
-    ytd: bool = False,
-    by_family: bool = False,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """The 20-region (or 20 x family) year-over-year scorecard for a month or January..month."""
-    current, prior = comparison_months(month, ytd)
-    sides = {"cur": current, "prior": prior}
+def _card(lead_m, spend_m, roster, name: str, by_family: bool, rules: Rules) -> DataFrame:
     fam = ["family"] if by_family else []
-    lead_m = region_lead_measures(leads, roster_countries, sides, by_family, rules)
-    spend_m = country_spend_measures(themes, sides, by_family, rules).withColumnRenamed("country", "themes_key")
-    suffixes = {"cur": "", "prior": "_prior"}
+    suffixes = {f"{name}|cur": "", f"{name}|prior": "_prior"}
     lead_w = _pivot_sides(lead_m, [*fam, "region"], ("q_leads", "q_convs", "all_leads", "all_convs", "sem_convs"), suffixes)
     spend_w = _pivot_sides(spend_m, [*fam, "themes_key"], SPEND_MEASURES, suffixes)
     base = roster.select("position", "region", "owner", "themes_key")
@@ -196,6 +182,45 @@ def scorecard(
     return out.select(*fam, F.col("position").cast("int").alias("position"), "region", "owner", *cols)
 
 
+def scorecard_set(
+    leads: DataFrame,
+    themes: DataFrame,
+    roster: DataFrame,
+    roster_countries: DataFrame,
+    specs: dict[str, tuple[tuple[str, ...], tuple[str, ...]]],
+    by_family: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> dict[str, DataFrame]:
+    """Several scorecards (name -> (current months, prior months)) from one aggregate per fact table.
+
+    Every fact row is tagged with each card side its month belongs to, so a
+    month card and a year-to-date card share one scan and one shuffle; when
+    their results are written together, Spark reuses the shared exchanges.
+    """
+    sides = {}
+    for name, (current, prior) in specs.items():
+        sides[f"{name}|cur"] = tuple(current)
+        sides[f"{name}|prior"] = tuple(prior)
+    lead_m = region_lead_measures(leads, roster_countries, sides, by_family, rules)
+    spend_m = country_spend_measures(themes, sides, by_family, rules).withColumnRenamed("country", "themes_key")
+    return {name: _card(lead_m, spend_m, roster, name, by_family, rules) for name in specs}
+
+
+def scorecard(
+    leads: DataFrame,
+    themes: DataFrame,
+    roster: DataFrame,
+    roster_countries: DataFrame,
+    month: str,
+    ytd: bool = False,
+    by_family: bool = False,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The 20-region (or 20 x family) year-over-year scorecard for a month or January..month."""
+    specs = {"card": comparison_months(month, ytd)}
+    return scorecard_set(leads, themes, roster, roster_countries, specs, by_family, rules)["card"]
+
+
 def monthly_history(
     leads: DataFrame,
     themes: DataFrame,
@@ -276,8 +301,8 @@ def family_region_counts(
 # ------------------------------------------------------------ named reports
 
 
-def _tables(spark: SparkSession, root: str) -> TableSet:
-    return TableSet(spark, root)
+def _tables(spark: SparkSession, root):
+    return tables_of(spark, root)
 
 
 def _lead_component(spark, root, month, ytd_months, measures, rules):

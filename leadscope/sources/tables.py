@@ -11,7 +11,7 @@ third of all rows is collapsed inside each input task before the shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,11 +83,18 @@ class TableSet:
     root: str
     leads_current: bool = False
     dedupe: bool = True
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def raw(self, name: str) -> DataFrame:
         return read_source(self.spark, self.root, name)
 
+    def with_frame(self, name: str, df: DataFrame) -> TableSet:
+        """A copy whose ``name`` accessor returns ``df`` (for example, materialised current leads)."""
+        return TableSet(self.spark, self.root, self.leads_current, self.dedupe, {**self.frames, name: df})
+
     def leads(self) -> DataFrame:
+        if "leads" in self.frames:
+            return self.frames["leads"]
         df = scan(self.spark, self.root, "leads")
         return df if self.leads_current else current_leads(df)
 
@@ -96,10 +103,14 @@ class TableSet:
         return scan(self.spark, self.root, "leads")
 
     def themes(self) -> DataFrame:
+        if "themes" in self.frames:
+            return self.frames["themes"]
         df = scan(self.spark, self.root, "themes")
         return distinct_rows(df) if self.dedupe else df
 
     def ad_stats(self) -> DataFrame:
+        if "ad_stats" in self.frames:
+            return self.frames["ad_stats"]
         df = scan(self.spark, self.root, "ad_stats")
         return distinct_rows(df) if self.dedupe else df
 
@@ -116,6 +127,11 @@ class TableSet:
         return scan(self.spark, self.root, "roster_countries")
 
 
+def tables_of(spark: SparkSession, source: str | TableSet) -> TableSet:
+    """A :class:`TableSet` for a data folder, or the given one unchanged."""
+    return source if isinstance(source, TableSet) else TableSet(spark, source)
+
+
 def flag(cond: Column) -> Column:
     """A predicate as 0/1, NULL counting as false."""
     return F.coalesce(cond, F.lit(False)).cast("int")
@@ -134,4 +150,5 @@ __all__ = [
     "scan_leads",
     "scan_themes",
     "table_path",
+    "tables_of",
 ]

@@ -588,3 +588,26 @@ REFERENCE_SQL = {
     "family_by_region": FAMILY_BY_REGION_SQL,
     "report_completeness_check": REPORT_COMPLETENESS_CHECK_SQL,
 }
+
+
+def approx_region_month_counts(
+    leads: DataFrame, roster_countries: DataFrame, rules: Rules = DEFAULT_RULES, rsd: float = 0.01
+) -> DataFrame:
+    """Approximate distinct qualified people and converters per report region and creation month.
+
+    HyperLogLog++ sketches (relative standard deviation ``rsd``) merge across
+    partitions without shuffling identities, so the cost does not grow with the
+    number of distinct people per group. An empty set estimates to exactly 0.
+    """
+    df = leads.where(flt.qualified_lead(rules)).join(roster_countries.select("country", "region"), "country")
+    conv_email = F.when(flt.converted(rules), F.col("clean_email"))
+    return df.groupBy("region", dates.crm_month_key("created_text").alias("ym")).agg(
+        F.approx_count_distinct("clean_email", rsd).cast("double").alias("approx_leads"),
+        F.approx_count_distinct(conv_email, rsd).cast("double").alias("approx_convs"),
+    )
+
+
+def approx_region_month_leads(spark: SparkSession, root, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Approximate distinct qualified people and converters per report region and creation month."""
+    t = _tables(spark, root)
+    return approx_region_month_counts(t.leads(), t.roster_countries(), rules)

@@ -1,0 +1,38 @@
+"""An idempotent sink for streaming results: one partition per micro-batch, newest wins on read.
+
+``foreachBatch`` hands each micro-batch with its epoch id. Writing the rows to
+the partition ``epoch=<id>`` with dynamic overwrite makes a replayed epoch
+(after a restart from the checkpoint) replace its own earlier output instead of
+adding to it. Readers keep, per result key, the row of the latest epoch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def epoch_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function appending each epoch's rows under ``path``."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        (
+            batch.withColumn("epoch", F.lit(int(epoch_id)).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(path)
+        )
+
+    return write
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Per key, the row written by the latest epoch (keys may be NULL; NULL is a key value)."""
+    full = T.StructType(schema.fields + [T.StructField("epoch", T.LongType())])
+    rows = spark.read.schema(full).parquet(path)
+    newest = F.max("epoch").over(Window.partitionBy(*[F.col(k) for k in keys]))
+    return rows.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select(*schema.fieldNames())

@@ -591,19 +591,27 @@ REFERENCE_SQL = {
 
 
 def approx_region_month_counts(
-    leads: DataFrame, roster_countries: DataFrame, rules: Rules = DEFAULT_RULES, rsd: float = 0.01
+    leads: DataFrame, roster_countries: DataFrame, rules: Rules = DEFAULT_RULES, lg_k: int = 14
 ) -> DataFrame:
     """Approximate distinct qualified people and converters per report region and creation month.
 
-    HyperLogLog++ sketches (relative standard deviation ``rsd``) merge across
-    partitions without shuffling identities, so the cost does not grow with the
-    number of distinct people per group. An empty set estimates to exactly 0.
+    DataSketches HLL sketches (``2**lg_k`` buckets, about 0.8% relative error
+    at ``lg_k=14``) are built per group inside each task and merged after the
+    shuffle, so identities are never shuffled and the cost does not grow with
+    the number of people per group. Small groups are held as exact hash lists
+    by the sketch, so their estimate is exact, and an empty set estimates 0.
     """
     df = leads.where(flt.qualified_lead(rules)).join(roster_countries.select("country", "region"), "country")
     conv_email = F.when(flt.converted(rules), F.col("clean_email"))
-    return df.groupBy("region", dates.crm_month_key("created_text").alias("ym")).agg(
-        F.approx_count_distinct("clean_email", rsd).cast("double").alias("approx_leads"),
-        F.approx_count_distinct(conv_email, rsd).cast("double").alias("approx_convs"),
+    sketches = df.groupBy("region", dates.crm_month_key("created_text").alias("ym")).agg(
+        F.hll_sketch_agg("clean_email", lg_k).alias("people"),
+        F.hll_sketch_agg(conv_email, lg_k).alias("converters"),
+    )
+    return sketches.select(
+        "region",
+        "ym",
+        F.hll_sketch_estimate("people").cast("double").alias("approx_leads"),
+        F.hll_sketch_estimate("converters").cast("double").alias("approx_convs"),
     )
 
 

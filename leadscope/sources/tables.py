@@ -5,15 +5,16 @@
 * ``leads`` is an export log: a lead id is exported again whenever it changes.
   Reports use each id's newest export only (:func:`current_leads`).
 
-Both are aggregations with a map-side partial step, so a key repeated in a
-third of all rows is collapsed inside each input task before the shuffle.
+Both reduce rows inside each input task before their shuffle (a partial
+aggregate, a partial window group limit), so a key repeated in a third of all
+rows is collapsed map-side.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadscope.sources.schemas import TABLE_COLUMNS, to_canonical
@@ -55,14 +56,15 @@ def latest_per_key(df: DataFrame, key: str | list[str], order_col: str) -> DataF
     """One row per key: the row with the greatest ``order_col``.
 
     Rows that tie on the key and ``order_col`` must be identical (the export
-    log promises this), so the choice among them does not matter. Each column
-    is its own ``max_by`` aggregate, which lets Catalyst prune the columns a
-    report does not read out of the aggregate.
+    log promises this), so the choice among them does not matter. Planned as
+    ``row_number() = 1``, Spark inserts a partial ``WindowGroupLimit`` before
+    the shuffle: each input task keeps only its newest row per key, so a key
+    repeated in a third of all rows is cut down map-side, and columns a report
+    does not read are pruned through the window down to the scan.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c != order_col]
-    aggs = [F.max_by(c, order_col).alias(c) for c in rest] + [F.max(order_col).alias(order_col)]
-    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
+    return df.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def current_leads(leads: DataFrame) -> DataFrame:

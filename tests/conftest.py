@@ -40,13 +40,30 @@ def sf001() -> str:
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_over(root: str):
+    """A DuckDB connection with the tables of ``root`` registered as views under their names."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    root = data_dir("sf0.01")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duck_over(data_dir("sf0.01"))
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duck_over(odd_dir)
     yield con
     con.close()
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL returns the same rows as DuckDB on the sf0.01 tables."""
+"""Every report with reference SQL returns the same rows as DuckDB, on the sf0.01 tables and on odd rows."""
 
 from __future__ import annotations
 
@@ -18,3 +18,11 @@ def test_report_matches_reference_sql(spark, duck, sf001, module, name):
     cols = [d[0] for d in duck.description]
     assert cols == df.columns, f"{name}: columns {df.columns} vs reference {cols}"
     assert_same_rows(df.collect(), expected, name)
+
+
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_report_matches_reference_sql_on_odd_rows(spark, duck_odd, odd_dir, module, name):
+    """The same comparison over tables with NULLs, repeated rows and repeated keys."""
+    df = getattr(module, name)(spark, odd_dir)
+    expected = duck_odd.execute(module.REFERENCE_SQL[name]).fetchall()
+    assert_same_rows(df.collect(), expected, name)

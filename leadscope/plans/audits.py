@@ -90,6 +90,47 @@ def attributed_conversion_rate(spark: SparkSession, root: str, rules: Rules = DE
     return attributed_rate(t.leads(), t.themes(), rules)
 
 
+def spend_per_conversion(leads: DataFrame, themes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """USD paid-search spend per CRM paid-search conversion, per campaign country and year.
+
+    Both fact tables are aggregated on their own (distinct converters per
+    country and year; exact spend per country and year) and only the small
+    results are joined, NULL country included.
+    """
+    crm = leads.where(
+        flt.qualified_lead(rules)
+        & F.col("channel").isin(*rules.paid_channels)
+        & flt.search_campaign(rules)
+        & flt.lead_years(rules)
+    ).select("country", dates.crm_year("created_text").alias("yr"), "email", "conversion_status")
+    convs = count_identities(crm, ["country", "yr"], "email", {"convs": flt.converted(rules)})
+    spend = themes.where(
+        (F.col("lead_type") == rules.lead_type)
+        & resolve_source("source_primary", "source_fallback").isin(*rules.paid_channels)
+        & flt.theme_years(rules)
+    ).groupBy("country", dates.iso_year("date_text").alias("yr")).agg(
+        F.sum("cost_usd").cast("decimal(28,2)").alias("spend_usd")
+    )
+    j = convs.alias("c").join(
+        spend.alias("s"), F.col("c.country").eqNullSafe(F.col("s.country")) & (F.col("c.yr") == F.col("s.yr")), "full"
+    )
+    c = F.coalesce(F.col("c.convs"), F.lit(0)).cast("bigint")
+    sp = F.coalesce(F.col("s.spend_usd"), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
+    return j.select(
+        F.coalesce(F.col("c.country"), F.col("s.country")).alias("country"),
+        F.coalesce(F.col("c.yr"), F.col("s.yr")).alias("yr"),
+        sp.alias("spend_usd"),
+        c.alias("convs"),
+        ratio(sp, c.cast("decimal(20,0)"), 1, 2, decimal_inputs=True).alias("cost_per_conv_usd"),
+    )
+
+
+def cost_per_conversion(spark: SparkSession, root, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """USD paid-search spend per CRM paid-search conversion, per campaign country and year."""
+    t = tables_of(spark, root)
+    return spend_per_conversion(t.leads(), t.themes(), rules)
+
+
 def _one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
     """Combine single-row (metric, value) results into one wide row."""
     long = parts[0]
@@ -302,7 +343,27 @@ FROM firsts f JOIN lasts l USING (ID)
 GROUP BY 1
 """
 
+COST_PER_CONVERSION_SQL = f"""
+WITH {q.CURRENT_LEADS}, {q.DISTINCT_THEMES},
+c AS (
+  SELECT COMMON_COUNTRY_NAME AS country, substr(Created_Time, 8, 4) AS yr,
+         COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN Email END) AS convs
+  FROM cur WHERE {q.QUALIFIED} AND FIRST_SRC_GRP IN {q.PAID} AND {q.SEARCH_TYPE} AND {q.LEAD_YEARS} GROUP BY 1, 2
+),
+s AS (
+  SELECT CampaignCountry AS country, substr(Date, 1, 4) AS yr, sum(Cost) AS spend
+  FROM dth WHERE Lead_Type = 'All Leads' AND {q.CHANNEL} IN {q.PAID} AND {q.THEME_YEARS} GROUP BY 1, 2
+),
+j AS (
+  SELECT COALESCE(c.country, s.country) AS country, COALESCE(c.yr, s.yr) AS yr,
+         CAST(COALESCE(s.spend, 0) AS DECIMAL(28, 2)) AS spend_usd, CAST(COALESCE(c.convs, 0) AS BIGINT) AS convs
+  FROM c FULL OUTER JOIN s ON c.country IS NOT DISTINCT FROM s.country AND c.yr = s.yr
+)
+SELECT *, {q.exact_ratio('spend_usd * 100', 'convs * 100', 1, 2)} AS cost_per_conv_usd FROM j
+"""
+
 REFERENCE_SQL = {
+    "cost_per_conversion": COST_PER_CONVERSION_SQL,
     "source_column_drift": SOURCE_COLUMN_DRIFT_SQL,
     "duplicate_spend_audit": DUPLICATE_SPEND_AUDIT_SQL,
     "attributed_conversion_rate": ATTRIBUTED_CONVERSION_RATE_SQL,

@@ -78,7 +78,7 @@ def to_long(
     )
 
 
-def write_reports(long: DataFrame, store: str) -> None:
+def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> None:
     """Replace the (report, period) partitions present in ``long``; create the store if absent.
 
     Raises :class:`EmptyReportError` on empty input, leaving the store unchanged.
@@ -94,13 +94,32 @@ def write_reports(long: DataFrame, store: str) -> None:
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report", "period")
-        .parquet(store)
+        .format(fmt)
+        .options(**({"header": "true"} if fmt == "csv" else {}))
+        .save(store)
     )
 
 
-def read_reports(spark: SparkSession, store: str) -> DataFrame:
+def write_report(
+    df: DataFrame, path: str, report: str, period: str, key_cols: list[str],
+    drop_cols: tuple[str, ...] = (), fmt: str = "parquet",
+) -> None:
+    """Persist one report in long form under ``path`` (Parquet or CSV), replacing its (report, period)."""
+    write_reports(to_long(df, report, period, key_cols, drop_cols), path, fmt)
+
+
+def replace_report(df: DataFrame, path: str, report: str, period: str, key_cols: list[str]) -> DataFrame:
+    """Replace one report and period in the store, keep all others, and return the stored rows."""
+    write_report(df, path, report, period, key_cols)
+    return read_report(df.sparkSession, path, report, period)
+
+
+def read_reports(spark: SparkSession, store: str, fmt: str = "parquet") -> DataFrame:
     """The store's rows under the declared schema (partition values stay strings)."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(store).select(*LONG_COLUMNS)
+    reader = spark.read.schema(REPORT_SCHEMA).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", "true")
+    return reader.load(store).select(*LONG_COLUMNS)
 
 
 def read_report(spark: SparkSession, store: str, report: str, period: str | None = None) -> DataFrame:

@@ -84,7 +84,7 @@ def start_region_funnel(
     max_files: int | None = None, available_now: bool = True, rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Keep the region-by-month qualified funnel at ``result`` current as lead exports arrive."""
-    regions = F.broadcast(roster_countries.select("country", "region"))
+    regions = roster_countries.select("country", "region")
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark_ = batch.sparkSession

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadscope.functions import dates
@@ -13,7 +13,7 @@ from leadscope.operators.measures import count_identities, ratio, round_whole
 from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sources.tables import current_leads, tables_of
+from leadscope.sources.tables import tables_of
 
 
 def source_column_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -131,61 +131,39 @@ def cost_per_conversion(spark: SparkSession, root, rules: Rules = DEFAULT_RULES)
     return spend_per_conversion(t.leads(), t.themes(), rules)
 
 
-def _one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
-    """Combine single-row (metric, value) results into one wide row."""
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    return long.groupBy().agg(
-        *[F.coalesce(F.max(F.when(F.col("metric") == n, F.col("value"))), F.lit(0)).cast("bigint").alias(n) for n in names]
-    )
-
+def quality_profile(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row: repeats, superseded states, missing identities, bad dates and hygiene outcomes.
 
-def _metrics(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    wide = df.groupBy().agg(*[e.alias(n) for n, e in exprs.items()])
-    stack = F.explode(
-        F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("bigint").alias("value")) for n in exprs])
+    One scan and two shuffles: distinct rows with their number of copies
+    (a partial aggregate), then two row numbers inside the lead-id
+    partitioning (the newest export per id, and the first row per id and
+    export time), then a single global aggregate of conditional counts.
+    """
+    copies = exports.groupBy(*exports.columns).agg(F.count("*").alias("_copies"))
+    newest = Window.partitionBy("lead_id").orderBy(F.col("modified_at").desc())
+    per_pair = Window.partitionBy("lead_id", "modified_at").orderBy("modified_at")
+    ranked = copies.withColumns(
+        {"_current": F.row_number().over(newest) == 1, "_pair": F.row_number().over(per_pair) == 1}
     )
-    return wide.select(stack.alias("m")).select("m.metric", "m.value")
-
-
-def quality_profile(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row: repeats, superseded states, missing identities, bad dates and hygiene outcomes."""
-    distinct = exports.distinct()
-    pairs = distinct.select("lead_id", "modified_at").distinct()
-    current = current_leads(exports)
+    cur = F.col("_current")
     created = dates.parse_crm_date("created_text")
     converted_on = dates.parse_crm_date("conversion_text")
     conv = flt.converted(rules)
     lag = conversion_lag(rules)
-    parts = [
-        _metrics(exports, {"rows": F.count("*")}),
-        _metrics(distinct, {"distinct_rows": F.count("*")}),
-        _metrics(pairs, {"pairs": F.count("*")}),
-        _metrics(
-            current,
-            {
-                "ids": F.count("*"),
-                "no_email": F.count(F.when(F.col("email").isNull(), 1)),
-                "bad_created": F.count(F.when(created.isNull(), 1)),
-                "converted_no_date": F.count(F.when(conv & converted_on.isNull(), 1)),
-                "negative_lag": F.count(F.when(lag < 0, 1)),
-                "qualified": F.count(F.when(flt.qualified_lead(rules), 1)),
-            },
-        ),
-    ]
-    names = ["rows", "distinct_rows", "pairs", "ids", "no_email", "bad_created", "converted_no_date", "negative_lag", "qualified"]
-    w = _one_row(parts, names)
-    return w.select(
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-        "ids",
-        (F.col("pairs") - F.col("ids")).alias("superseded"),
-        "no_email",
-        "bad_created",
-        "converted_no_date",
-        "negative_lag",
-        "qualified",
+
+    def n(cond):
+        return F.count(F.when(cond, 1)).cast("bigint")
+
+    return ranked.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+        (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count("*")).cast("bigint").alias("exact_repeats"),
+        n(cur).alias("ids"),
+        (n(F.col("_pair")) - n(cur)).alias("superseded"),
+        n(cur & F.col("email").isNull()).alias("no_email"),
+        n(cur & created.isNull()).alias("bad_created"),
+        n(cur & conv & converted_on.isNull()).alias("converted_no_date"),
+        n(cur & (lag < 0)).alias("negative_lag"),
+        n(cur & flt.qualified_lead(rules)).alias("qualified"),
     )
 
 

@@ -67,9 +67,33 @@ def cohorts_total(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return out.select(F.lit(rules.cohort_total_label).alias("country"), "yr", *_count_cols(rules))
 
 
+def cohort_cells(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per-country cohorts of the listed countries and the recounted regional total, from one shuffle.
+
+    The (country, year, person) flags are computed once over the whole region;
+    the listed countries are counted from them directly, and the total
+    regroups them by (year, person), so a person in two countries counts once.
+    """
+    ms = horizon_measures(rules)
+    per_person = cohort_leads(leads, rules).groupBy("country", "yr", "clean_email").agg(
+        *[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in ms.items()]
+    )
+    has = F.col("clean_email").isNotNull()
+    counts = [F.coalesce(F.sum(F.when(has, F.col(n))), F.lit(0)).cast("bigint").alias(n) for n in ms]
+    by_country = per_person.where(F.col("country").isin(*rules.cohort_countries)).groupBy("country", "yr").agg(*counts)
+    total = (
+        per_person.groupBy("yr", "clean_email")
+        .agg(*[F.max(n).alias(n) for n in ms])
+        .groupBy("yr")
+        .agg(*counts)
+        .select(F.lit(rules.cohort_total_label).alias("country"), "yr", *ms)
+    )
+    return by_country.select("country", "yr", *ms).unionByName(total)
+
+
 def cohort_grid(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every listed country and the total, for every cohort year; zeros where empty, with rates."""
-    cells = cohorts_by_country(leads, rules).unionByName(cohorts_total(leads, rules))
+    cells = cohort_cells(leads, rules)
     spark = leads.sparkSession
     axes = (
         spark.range(1)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every report benefits from: adaptive execution (coalesced shuffle
-# partitions, skew-join splitting, runtime join re-planning) and UTC time.
+# partitions, skew-join splitting, runtime join re-planning), UTC time, and no
+# per-call call-site capture in PySpark (each captured Column call costs extra
+# JVM round trips, and a report builds hundreds of expressions).
 REPORT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

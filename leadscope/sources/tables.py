@@ -24,9 +24,36 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+_SCANS: dict[tuple[str, str], tuple[tuple[int, ...], DataFrame]] = {}
+
+
+def _stamp(spark: SparkSession, path: str) -> tuple[int, ...]:
+    """Modification times of a path and its direct children: changes when files are written or replaced."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(p)
+    if not status.isDirectory():
+        return (status.getModificationTime(), status.getLen())
+    return (status.getModificationTime(), *sorted(c.getModificationTime() for c in fs.listStatus(p)))
+
+
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table (as delivered, source column names) from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one source table (as delivered, source column names) from ``root``.
+
+    The scan (file listing and the schema read from the Parquet footers) is
+    reused within a session until the files change, so building many reports
+    over the same folder does not re-infer the same schema each time.
+    """
+    path = table_path(root, name)
+    key = (spark.sparkContext.applicationId, path)
+    stamp = _stamp(spark, path)
+    hit = _SCANS.get(key)
+    if hit is not None and hit[0] == stamp:
+        return hit[1]
+    df = spark.read.parquet(path)
+    _SCANS[key] = (stamp, df)
+    return df
 
 
 def scan(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.functions import dates
@@ -13,7 +13,7 @@ from leadscope.operators.measures import count_identities, ratio, round_whole
 from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sources.tables import tables_of
+from leadscope.sources.tables import current_leads, tables_of
 
 
 def source_column_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -131,21 +131,35 @@ def cost_per_conversion(spark: SparkSession, root, rules: Rules = DEFAULT_RULES)
     return spend_per_conversion(t.leads(), t.themes(), rules)
 
 
+def _one_row(*parts: DataFrame) -> DataFrame:
+    """Fold single-row results with distinct column names into one row (a union of name-value pairs)."""
+    longs = []
+    for part in parts:
+        cells = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value")) for c in part.columns]
+        longs.append(part.select(F.explode(F.array(*cells)).alias("m")).select("m.metric", "m.value"))
+    long = longs[0]
+    for other in longs[1:]:
+        long = long.unionByName(other)
+    names = [c for part in parts for c in part.columns]
+    return long.groupBy().agg(*[F.max(F.when(F.col("metric") == c, F.col("value"))).alias(c) for c in names])
+
+
 def quality_profile(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: repeats, superseded states, missing identities, bad dates and hygiene outcomes.
 
-    One scan and two shuffles: distinct rows with their number of copies
-    (a partial aggregate), then two row numbers inside the lead-id
-    partitioning (the newest export per id, and the first row per id and
-    export time), then a single global aggregate of conditional counts.
+    Three reductions of the export log, each partial before its shuffle so a
+    lead id exported a great many times never lands whole in one task: the
+    distinct rows with their copy counts, the distinct (id, export time)
+    pairs, and the newest export per id (a window group limit). Each scan
+    reads only the columns its reduction needs; the three one-row results are
+    folded into the profile.
     """
-    copies = exports.groupBy(*exports.columns).agg(F.count("*").alias("_copies"))
-    newest = Window.partitionBy("lead_id").orderBy(F.col("modified_at").desc())
-    per_pair = Window.partitionBy("lead_id", "modified_at").orderBy("modified_at")
-    ranked = copies.withColumns(
-        {"_current": F.row_number().over(newest) == 1, "_pair": F.row_number().over(per_pair) == 1}
+    copies = exports.groupBy(*exports.columns).agg(F.count("*").alias("_copies")).agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
+        F.count("*").cast("bigint").alias("distinct_rows"),
     )
-    cur = F.col("_current")
+    pairs = exports.select("lead_id", "modified_at").distinct().agg(F.count("*").cast("bigint").alias("pairs"))
+    current = current_leads(exports)
     created = dates.parse_crm_date("created_text")
     converted_on = dates.parse_crm_date("conversion_text")
     conv = flt.converted(rules)
@@ -154,16 +168,24 @@ def quality_profile(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     def n(cond):
         return F.count(F.when(cond, 1)).cast("bigint")
 
-    return ranked.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
-        (F.coalesce(F.sum("_copies"), F.lit(0)) - F.count("*")).cast("bigint").alias("exact_repeats"),
-        n(cur).alias("ids"),
-        (n(F.col("_pair")) - n(cur)).alias("superseded"),
-        n(cur & F.col("email").isNull()).alias("no_email"),
-        n(cur & created.isNull()).alias("bad_created"),
-        n(cur & conv & converted_on.isNull()).alias("converted_no_date"),
-        n(cur & (lag < 0)).alias("negative_lag"),
-        n(cur & flt.qualified_lead(rules)).alias("qualified"),
+    state = current.agg(
+        F.count("*").cast("bigint").alias("ids"),
+        n(F.col("email").isNull()).alias("no_email"),
+        n(created.isNull()).alias("bad_created"),
+        n(conv & converted_on.isNull()).alias("converted_no_date"),
+        n(lag < 0).alias("negative_lag"),
+        n(flt.qualified_lead(rules)).alias("qualified"),
+    )
+    return _one_row(copies, pairs, state).select(
+        "rows",
+        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
+        "ids",
+        (F.col("pairs") - F.col("ids")).alias("superseded"),
+        "no_email",
+        "bad_created",
+        "converted_no_date",
+        "negative_lag",
+        "qualified",
     )
 
 

@@ -105,7 +105,8 @@ class TableSet:
 
     ``leads_current`` and ``dedupe`` exist for stores already de-duplicated by
     the ingest jobs: a current-state lead table or distinct spend and
-    statistics tables need not be reduced again.
+    statistics tables need not be reduced again. ``paths`` points single
+    tables elsewhere (for example ``{"leads": <current-state table>}``).
     """
 
     spark: SparkSession
@@ -113,47 +114,55 @@ class TableSet:
     leads_current: bool = False
     dedupe: bool = True
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
+
+    def _scan(self, name: str) -> DataFrame:
+        if name in self.paths:
+            return to_canonical(self.spark.read.parquet(self.paths[name]), name)
+        return scan(self.spark, self.root, name)
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.paths:
+            return self.spark.read.parquet(self.paths[name])
         return read_source(self.spark, self.root, name)
 
     def with_frame(self, name: str, df: DataFrame) -> TableSet:
         """A copy whose ``name`` accessor returns ``df`` (for example, materialised current leads)."""
-        return TableSet(self.spark, self.root, self.leads_current, self.dedupe, {**self.frames, name: df})
+        return TableSet(self.spark, self.root, self.leads_current, self.dedupe, {**self.frames, name: df}, self.paths)
 
     def leads(self) -> DataFrame:
         if "leads" in self.frames:
             return self.frames["leads"]
-        df = scan(self.spark, self.root, "leads")
+        df = self._scan("leads")
         return df if self.leads_current else current_leads(df)
 
     def lead_exports(self) -> DataFrame:
         """Every export row, superseded states included."""
-        return scan(self.spark, self.root, "leads")
+        return self._scan("leads")
 
     def themes(self) -> DataFrame:
         if "themes" in self.frames:
             return self.frames["themes"]
-        df = scan(self.spark, self.root, "themes")
+        df = self._scan("themes")
         return distinct_rows(df) if self.dedupe else df
 
     def ad_stats(self) -> DataFrame:
         if "ad_stats" in self.frames:
             return self.frames["ad_stats"]
-        df = scan(self.spark, self.root, "ad_stats")
+        df = self._scan("ad_stats")
         return distinct_rows(df) if self.dedupe else df
 
     def ad_groups(self) -> DataFrame:
-        return scan(self.spark, self.root, "ad_groups")
+        return self._scan("ad_groups")
 
     def campaigns(self) -> DataFrame:
-        return scan(self.spark, self.root, "campaigns")
+        return self._scan("campaigns")
 
     def roster(self) -> DataFrame:
-        return scan(self.spark, self.root, "region_roster")
+        return self._scan("region_roster")
 
     def roster_countries(self) -> DataFrame:
-        return scan(self.spark, self.root, "roster_countries")
+        return self._scan("roster_countries")
 
 
 def tables_of(spark: SparkSession, source: str | TableSet) -> TableSet:

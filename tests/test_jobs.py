@@ -80,3 +80,14 @@ def test_ingest_ad_tables_keeps_every_distinct_row(spark, sf001, scratch_dir):
     assert table.count() == read_source(spark, sf001, "ad_stats").distinct().count()
     orphans = spark.read.parquet(f"{out}/orphan_ad_groups")
     assert table.where(F.col("ad_group_name").isNull()).select("ad_group_id").distinct().count() >= orphans.count()
+
+
+def test_reports_over_a_materialised_current_state_agree(spark, sf001, scratch_dir):
+    from leadscope.plans import country
+
+    tables = jobs.build_current_leads(spark, sf001, os.path.join(scratch_dir, "current"))
+    a = normalise(country.paid_funnel_by_engine_brand(spark, tables).collect())
+    b = normalise(country.paid_funnel_by_engine_brand(spark, sf001).collect())
+    assert a == b
+    plan = country.channel_profile(spark, tables)._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" not in plan

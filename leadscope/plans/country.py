@@ -78,6 +78,22 @@ def spend_summary(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def brand_share(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Brand and non-brand paid spend per campaign country and month, and the brand share of the two."""
+    df = with_channel(themes).where(
+        (F.col("lead_type") == rules.lead_type)
+        & F.col("channel").isin(*rules.paid_channels)
+        & F.col("theme").isNotNull()
+    )
+    brand = flt.theme_brand(True, rules)
+    agg = df.groupBy(dates.iso_month_key("date_text").alias("ym"), "country").agg(
+        F.coalesce(F.sum(F.when(brand, F.col("cost_usd"))), F.lit(0)).cast("decimal(28,2)").alias("brand_usd"),
+        F.coalesce(F.sum(F.when(~brand, F.col("cost_usd"))), F.lit(0)).cast("decimal(28,2)").alias("nonbrand_usd"),
+    )
+    total = (F.col("brand_usd") + F.col("nonbrand_usd")).cast("decimal(28,2)")
+    return agg.withColumn("brand_share_pct", ratio(F.col("brand_usd") * 100, total, 1, 1, decimal_inputs=True))
+
+
 def cost_per_lead_summary(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Exact spend and attributed leads, and cost per lead, by period, country, engine, brand flag and product."""
     df = with_channel(themes).where(
@@ -305,6 +321,13 @@ def spend_summary_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
     )
 
 
+def brand_spend_share(spark, root, rules: Rules = DEFAULT_RULES):
+    """Brand and non-brand paid spend per campaign country and month, with the brand share in percent."""
+    return brand_share(tables_of(spark, root).themes(), rules).select(
+        "ym", "country", "brand_usd", "nonbrand_usd", "brand_share_pct"
+    )
+
+
 def paid_funnel_by_engine_brand(spark, root, country: str = DEFAULT_COUNTRY, rules: Rules = DEFAULT_RULES):
     """Distinct paid-search people and converters of one country by period, engine and brand flag."""
     out = lead_funnel(
@@ -592,7 +615,20 @@ LOCALE_PAGE_MIX_ALL_COUNTRIES_SQL = "SELECT country, yr, page_type, total_leads,
     )
 )
 
+BRAND_SPEND_SHARE_SQL = f"""
+WITH {q.DISTINCT_THEMES},
+g AS (
+  SELECT substr(Date, 1, 7) AS ym, CampaignCountry AS country,
+         CAST(COALESCE(sum(Cost) FILTER (WHERE Theme IN {q.BRAND}), 0) AS DECIMAL(28, 2)) AS brand_usd,
+         CAST(COALESCE(sum(Cost) FILTER (WHERE Theme NOT IN {q.BRAND}), 0) AS DECIMAL(28, 2)) AS nonbrand_usd
+  FROM dth WHERE Lead_Type = 'All Leads' AND {q.CHANNEL} IN {q.PAID} AND Theme IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT *, {q.exact_ratio('brand_usd * 10000', '(brand_usd + nonbrand_usd) * 100', 1, 1)} AS brand_share_pct FROM g
+"""
+
 REFERENCE_SQL = {
+    "brand_spend_share": BRAND_SPEND_SHARE_SQL,
     "google_nonbrand_spend": GOOGLE_NONBRAND_SPEND_SQL,
     "google_nonbrand_spend_by_product": GOOGLE_NONBRAND_SPEND_BY_PRODUCT_SQL,
     "google_brand_spend": GOOGLE_BRAND_SPEND_SQL,

@@ -74,3 +74,51 @@ def test_align_to_roster_fills_zero(spark, sf001):
     assert len(out) == 20
     assert out["Germany"]["q_leads"] == 4 and out["Rest Of APAC"]["spend_usd"] == 7 and out["Italy"]["spend_usd"] == 0
     assert DEFAULT_RULES.yoy_band_pct == 10.0
+
+
+def test_spend_report_composed_from_blocks(spark, sf001):
+    from leadscope.plans import country
+
+    t = TableSet(spark, sf001)
+    df = frames.resolve_source(t.themes())
+    df = frames.filter_geography(df, ("Italy",))
+    df = frames.filter_channel(df, ("google / cpc",))
+    df = frames.filter_brand(df, "theme", brand=False)
+    df = frames.filter_lead_type(df)
+    df = frames.bucket_theme_periods(frames.month_keys(df, "date_text", "iso"))
+    df = frames.filter_period(df, years=("2024", "2025", "2026")).where(F.col("yr") != "other")
+    got = sorted(tuple(r) for r in frames.spend_and_leads(df, ["yr"]).collect())
+    assert got == sorted(tuple(r) for r in country.google_nonbrand_spend(spark, sf001).collect())
+
+
+def test_ad_performance_composed_from_blocks(spark, sf001):
+    from leadscope.plans import ads
+
+    t = TableSet(spark, sf001)
+    per_key = frames.preaggregate_ad_stats(frames.search_network_stats(t.ad_stats()))
+    named = frames.attach_ad_names(per_key, t.ad_groups(), t.campaigns())
+    matched = frames.match_theme_ads(named, t.themes(), "Italy", "ADAP", "google / cpc")
+    # A renamed ad may match through several names; each statistics key counts once.
+    once = matched.select("ym", "campaign_id", "ad_group_id", "clicks", "impressions", "cost_micros").distinct()
+    got = sorted(tuple(r) for r in frames.click_metrics(once, ["ym"]).collect())
+    assert got == sorted(tuple(r) for r in ads.monthly_ad_performance(spark, sf001).collect())
+
+
+def test_comparison_blocks(spark):
+    df = spark.createDataFrame(
+        [("2026-06", "a", 12), ("2025-06", "a", 10), ("2026-06", "b", 5), ("2024-06", "b", 9)], "ym string, region string, n long"
+    )
+    tagged = frames.tag_comparison_periods(df, "2026-06")
+    wide = frames.align_prior_period(tagged, ["region"], ["n"]).fillna(0, subset=["n", "n_prior"])
+    out = frames.display_labels(frames.yoy_band(frames.yoy_change(wide, ["n"]), ["n"]), ["n"])
+    got = {r["region"]: (r["n"], r["n_prior"], r["n_band"], r["n_label"]) for r in out.collect()}
+    assert got == {"a": (12, 10, "up", "12 (+20%)"), "b": (5, 0, None, "5")}
+
+
+def test_top_k_and_period_pivot(spark):
+    rows = [(i % 3, f"k{i}", "converted" if i % 2 else "no", "2025" if i < 6 else "2024") for i in range(9)]
+    df = spark.createDataFrame(rows, "g int, lead_id string, conversion_status string, y string")
+    pivot = frames.period_pivot_counts(df, ["g"], {"2024": F.col("y") == "2024", "2025": F.col("y") == "2025"})
+    top = frames.top_k(pivot, "leads_2025", 2, ["g"]).collect()
+    assert [r["g"] for r in top] == [0, 1]
+    assert sum(r["leads_2024"] + r["leads_2025"] for r in pivot.collect()) == 9

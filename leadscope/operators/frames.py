@@ -15,7 +15,7 @@ from leadscope.operators import filters as flt
 from leadscope.operators import measures
 from leadscope.operators.compare import yoy_band as _band
 from leadscope.operators.compare import yoy_label, yoy_pct
-from leadscope.rules import DEFAULT_RULES, Period, ProductRule, Rules
+from leadscope.rules import DEFAULT_RULES, Period, ProductRule, Rules, comparison_months
 
 # ---------------------------------------------------------------- projections
 
@@ -224,12 +224,20 @@ def attach_ad_names(stats: DataFrame, ad_groups: DataFrame, campaigns: DataFrame
     return stats.join(ck, "campaign_id").join(gk, "ad_group_id")
 
 
+def theme_name_pairs(themes: DataFrame, country: str, product: str, channel: str) -> DataFrame:
+    """Normalised (campaign, ad group) name keys the spend table uses for one country, product and channel."""
+    t = themes.where(
+        (F.col("country") == country)
+        & (F.col("product") == product)
+        & (text.resolve_source("source_primary", "source_fallback") == channel)
+    )
+    return t.select(text.name_key("campaign_name").alias("ck"), text.name_key("ad_group_name").alias("gk")).distinct()
+
+
 def match_theme_ads(
     named_stats: DataFrame, themes: DataFrame, country: str, product: str, channel: str
 ) -> DataFrame:
     """Keeps named statistics whose (campaign, ad group) key pair the spend table uses for the slice."""
-    from leadscope.plans.ads import theme_name_pairs
-
     pairs = theme_name_pairs(themes, country, product, channel).withColumnsRenamed(
         {"ck": "campaign_key", "gk": "ad_group_key"}
     )
@@ -322,10 +330,13 @@ def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*cols).distinct()
 
 
-def preaggregate_ad_stats(ad_stats: DataFrame) -> DataFrame:
-    from leadscope.plans.ads import preaggregate_ad_stats as _pre
-
-    return _pre(ad_stats)
+def preaggregate_ad_stats(stats: DataFrame) -> DataFrame:
+    """Sums per month, campaign and ad group, micros kept as whole numbers."""
+    return stats.groupBy(dates.date_month_key("date").alias("ym"), "campaign_id", "ad_group_id").agg(
+        F.sum("clicks").alias("clicks"),
+        F.sum("impressions").alias("impressions"),
+        F.sum("cost_micros").alias("cost_micros"),
+    )
 
 
 def click_metrics(stats: DataFrame, by: list[str]) -> DataFrame:
@@ -405,8 +416,6 @@ def conversion_rate(agg: DataFrame, convs: str = "convs", leads: str = "leads",
 
 def tag_comparison_periods(df: DataFrame, month: str, ytd: bool = False, month_col: str = "ym") -> DataFrame:
     """Adds ``side``: ``cur`` for the month (or January..month), ``prior`` for the same months a year earlier."""
-    from leadscope.rules import comparison_months
-
     cur, prior = comparison_months(month, ytd)
     side = F.when(F.col(month_col).isin(*cur), F.lit("cur")).when(F.col(month_col).isin(*prior), F.lit("prior"))
     return df.withColumn("side", side).where(F.col("side").isNotNull())

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.functions import dates
-from leadscope.functions.text import name_key, resolve_source
+from leadscope.functions.text import name_key
 from leadscope.operators import filters as flt
+from leadscope.operators.frames import preaggregate_ad_stats, theme_name_pairs
 from leadscope.operators.measures import click_metrics
 from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, Rules
@@ -25,15 +26,6 @@ def search_stats(stats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return stats.where(flt.search_network_stats(rules))
 
 
-def preaggregate_ad_stats(stats: DataFrame) -> DataFrame:
-    """Sums per month, campaign and ad group, micros kept as whole numbers."""
-    return stats.groupBy(dates.date_month_key("date").alias("ym"), "campaign_id", "ad_group_id").agg(
-        F.sum("clicks").alias("clicks"),
-        F.sum("impressions").alias("impressions"),
-        F.sum("cost_micros").alias("cost_micros"),
-    )
-
-
 def with_click_metrics(df: DataFrame) -> DataFrame:
     m = click_metrics(F.col("clicks"), F.col("impressions"), F.col("cost_micros"))
     return df.select("*", *[c.alias(n) for n, c in m.items()])
@@ -71,16 +63,6 @@ def matching_ad_pairs(
     return named.join(name_pairs, ["ck", "gk"], "left_semi").select("campaign_id", "ad_group_id").distinct()
 
 
-def theme_name_pairs(themes: DataFrame, country: str, product: str, channel: str) -> DataFrame:
-    """Normalised (campaign, ad group) name keys the spend table uses for one country, product and channel."""
-    t = themes.where(
-        (F.col("country") == country)
-        & (F.col("product") == product)
-        & (resolve_source("source_primary", "source_fallback") == channel)
-    )
-    return t.select(name_key("campaign_name").alias("ck"), name_key("ad_group_name").alias("gk")).distinct()
-
-
 def ad_performance_by_month(
     stats: DataFrame,
     ad_groups: DataFrame,

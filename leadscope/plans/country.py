@@ -94,8 +94,13 @@ def brand_share(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return agg.withColumn("brand_share_pct", ratio(F.col("brand_usd") * 100, total, 1, 1, decimal_inputs=True))
 
 
-def cost_per_lead_summary(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Exact spend and attributed leads, and cost per lead, by period, country, engine, brand flag and product."""
+CPL_KEYS = ("yr", "country", "channel", "brand_flag", "product")
+
+
+def cost_per_lead_summary(
+    themes: DataFrame, rules: Rules = DEFAULT_RULES, by: tuple[str, ...] = CPL_KEYS
+) -> DataFrame:
+    """Exact spend and attributed leads, and cost per lead, by any of period, country, engine, brand flag, product."""
     df = with_channel(themes).where(
         (F.col("lead_type") == rules.lead_type) & F.col("channel").isin(*rules.paid_channels)
     )
@@ -108,9 +113,7 @@ def cost_per_lead_summary(themes: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
         "cost_usd",
         "attributed_leads",
     ).where(F.col("yr") != "other")
-    agg = df.groupBy("yr", "country", "channel", "brand_flag", "product").agg(
-        F.sum("cost_usd").alias("spend_usd"), F.sum("attributed_leads").alias("leads")
-    )
+    agg = df.groupBy(*by).agg(F.sum("cost_usd").alias("spend_usd"), F.sum("attributed_leads").alias("leads"))
     return agg.withColumn("cpl_usd", ratio(F.col("spend_usd"), F.col("leads"), 1, 2, decimal_inputs=True))
 
 

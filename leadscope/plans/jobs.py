@@ -21,7 +21,7 @@ from leadscope.rules import DEFAULT_RULES, Rules, comparison_months
 from leadscope.session import shared_dir
 from leadscope.sinks.reports import read_report, read_reports, to_long, write_reports
 from leadscope.sources.schemas import LEADS_COLUMNS, canonical_schema, check_schema, to_canonical
-from leadscope.sources.tables import TableSet, latest_per_key, read_source, tables_of
+from leadscope.sources.tables import CREATED_MONTH, TableSet, latest_per_key, read_source, tables_of
 
 
 def default_store(spark: SparkSession) -> str:
@@ -179,13 +179,23 @@ def country_deep_dive_pass2(
 def build_current_leads(spark: SparkSession, root: str, out: str) -> TableSet:
     """Write each lead id's newest export (source columns) to ``out`` once, and return tables reading it.
 
-    Reports over the returned :class:`TableSet` skip the de-duplication of the
-    export log: one shuffle of the log serves every report run afterwards.
+    The table is partitioned by creation month (``created_ym``, the text month
+    key; NULL for rows without one). Reports over the returned
+    :class:`TableSet` skip the de-duplication of the export log, and reports
+    filtered to months (scorecards, family mixes) read only those folders.
     """
     raw = read_source(spark, root, "leads")
     check_schema(raw, "leads")
     src = [s for s, _, _ in LEADS_COLUMNS]
-    latest_per_key(raw.select(*src), "ID", "Modified_Time").write.mode("overwrite").parquet(out)
+    current = latest_per_key(raw.select(*src), "ID", "Modified_Time")
+    (
+        current.withColumn(CREATED_MONTH, dates.crm_month_key("Created_Time"))
+        .repartition(CREATED_MONTH)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(CREATED_MONTH)
+        .parquet(out)
+    )
     return TableSet(spark, root, leads_current=True, paths={"leads": out})
 
 

@@ -25,7 +25,7 @@ from leadscope.operators.compare import yoy_columns, yoy_label
 from leadscope.operators.measures import count_identities, ratio, round_whole
 from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, FAMILY_RULES, SUBGROUP_RULES, Rules, comparison_months, months_between
-from leadscope.sources.tables import tables_of
+from leadscope.sources.tables import creation_month, tables_of
 
 LEAD_MEASURES = ("q_leads", "q_convs", "all_leads", "all_convs", "sem_leads", "sem_convs")
 SPEND_MEASURES = ("spend_usd", "sem_leads")
@@ -80,7 +80,7 @@ def region_lead_measures(
     With ``sides=None`` the creation month itself is the side (one row per
     region and month present).
     """
-    ym = dates.crm_month_key("created_text")
+    ym = creation_month(leads)
     df = leads.where(flt.base_lead(rules))
     if sides is None:
         df = df.withColumn("side", ym)
@@ -252,7 +252,7 @@ def monthly_history(
 
 
 def qualified_in_month(leads: DataFrame, month: str, rules: Rules) -> DataFrame:
-    return leads.where(flt.qualified_lead(rules) & (dates.crm_month_key("created_text") == month))
+    return leads.where(flt.qualified_lead(rules) & (creation_month(leads) == month))
 
 
 def family_mix_counts(leads: DataFrame, month: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -603,7 +603,7 @@ def approx_region_month_counts(
     """
     df = leads.where(flt.qualified_lead(rules)).join(roster_countries.select("country", "region"), "country")
     conv_email = F.when(flt.converted(rules), F.col("clean_email"))
-    sketches = df.groupBy("region", dates.crm_month_key("created_text").alias("ym")).agg(
+    sketches = df.groupBy("region", creation_month(df).alias("ym")).agg(
         F.hll_sketch_agg("clean_email", lg_k).alias("people"),
         F.hll_sketch_agg(conv_email, lg_k).alias("converters"),
     )

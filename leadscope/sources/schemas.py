@@ -128,10 +128,10 @@ def check_schema(df: DataFrame, table: str) -> None:
         raise SchemaError(f"{table}: " + "; ".join(problems))
 
 
-def to_canonical(df: DataFrame, table: str) -> DataFrame:
-    """Check the schema and select the declared columns under their canonical names."""
+def to_canonical(df: DataFrame, table: str, keep: list[str] | None = None) -> DataFrame:
+    """Check the schema and select the declared columns under their canonical names (plus ``keep`` as they are)."""
     check_schema(df, table)
-    return df.select([df[src].alias(canon) for src, canon, _ in TABLE_COLUMNS[table]])
+    return df.select([df[src].alias(canon) for src, canon, _ in TABLE_COLUMNS[table]] + [df[k] for k in keep or []])
 
 
 def to_source(df: DataFrame, table: str) -> DataFrame:

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadscope.functions.dates import crm_month_key
 from leadscope.sources.schemas import TABLE_COLUMNS, to_canonical
 
 
@@ -118,7 +119,9 @@ class TableSet:
 
     def _scan(self, name: str) -> DataFrame:
         if name in self.paths:
-            return to_canonical(self.spark.read.parquet(self.paths[name]), name)
+            raw = self.spark.read.parquet(self.paths[name])
+            extra = [CREATED_MONTH] if name == "leads" and CREATED_MONTH in raw.columns else []
+            return to_canonical(raw, name, keep=extra)
         return scan(self.spark, self.root, name)
 
     def raw(self, name: str) -> DataFrame:
@@ -165,6 +168,18 @@ class TableSet:
         return self._scan("roster_countries")
 
 
+CREATED_MONTH = "created_ym"
+
+
+def creation_month(leads: DataFrame) -> Column:
+    """The creation month key of lead rows: the partition column of a month-partitioned store if present.
+
+    The stored column holds the same text key (``crm_month_key``) computed at
+    write time, so filters on it prune the store's month folders.
+    """
+    return F.col(CREATED_MONTH) if CREATED_MONTH in leads.columns else crm_month_key("created_text")
+
+
 def tables_of(spark: SparkSession, source: str | TableSet) -> TableSet:
     """A :class:`TableSet` for a data folder, or the given one unchanged."""
     return source if isinstance(source, TableSet) else TableSet(spark, source)
@@ -189,4 +204,5 @@ __all__ = [
     "scan_themes",
     "table_path",
     "tables_of",
+    "creation_month",
 ]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -91,3 +92,14 @@ def test_reports_over_a_materialised_current_state_agree(spark, sf001, scratch_d
     assert a == b
     plan = country.channel_profile(spark, tables)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" not in plan
+
+
+def test_month_partitioned_current_state_prunes_and_agrees(spark, sf001, scratch_dir):
+    tables = jobs.build_current_leads(spark, sf001, os.path.join(scratch_dir, "current-by-month"))
+    a = normalise(scorecards.region_scorecard_ytd(spark, tables, "2026-06").collect())
+    b = normalise(scorecards.region_scorecard_ytd(spark, sf001, "2026-06").collect())
+    assert a == b
+    assert normalise(scorecards.family_mix(spark, tables).collect()) == normalise(scorecards.family_mix(spark, sf001).collect())
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = scorecards.region_scorecard_month(spark, tables, "2026-06")._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"PartitionFilters: \[created_ym#\d+ IN \(2025-06,2026-06\)\]", plan)

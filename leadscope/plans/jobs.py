@@ -204,6 +204,28 @@ def _write_table(df: DataFrame, path: str, partition: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
 
 
+def ingest_paths(out: str) -> tuple[str, str]:
+    """The accepted table and the quarantine of an ingest output folder.
+
+    Both halves are written in one pass, partitioned by acceptance and month;
+    the accepted half is itself a table partitioned by ``ym``.
+    """
+    return f"{out}/rows/accepted=true", f"{out}/rows/accepted=false"
+
+
+def _write_split(df: DataFrame, accepted, reason, out: str) -> None:
+    """One pass over the input: accepted rows and quarantined rows (with a reason) side by side."""
+    (
+        df.withColumn("reason", F.when(~accepted, reason))
+        .withColumn("accepted", accepted)
+        .repartition("accepted", "ym")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("accepted", "ym")
+        .parquet(f"{out}/rows")
+    )
+
+
 def ingest_leads_table(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate, de-duplicate and rename the lead exports; quarantine rows without a creation month."""
     raw = read_source(spark, root, "leads")
@@ -219,11 +241,7 @@ def ingest_leads_table(spark: SparkSession, root: str, out: str) -> DataFrame:
     year_ok = F.coalesce(dates.crm_year("created_text").rlike(r"^[0-9]{4}\z"), F.lit(False))
     good = F.col("ym").isNotNull() & year_ok
     reason = F.when(F.col("ym").isNull(), F.lit("no creation month")).otherwise(F.lit("creation year not four digits"))
-    staged = materialise(df.withColumn("accepted", good))
-    _write_table(staged.where("accepted").drop("accepted"), f"{out}/table", "ym")
-    staged.where(~F.col("accepted")).drop("accepted").withColumn("reason", reason).write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
+    _write_split(df, good, reason, out)
     schema = T.StructType(
         canonical_schema("leads").fields
         + [
@@ -232,7 +250,7 @@ def ingest_leads_table(spark: SparkSession, root: str, out: str) -> DataFrame:
             T.StructField("ym", T.StringType()),
         ]
     )
-    return spark.read.schema(schema).parquet(f"{out}/table")
+    return spark.read.schema(schema).parquet(ingest_paths(out)[0])
 
 
 def ingest_leads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -255,16 +273,12 @@ def ingest_themes_table(spark: SparkSession, root: str, out: str) -> DataFrame:
         & F.try_to_date(F.substring("date_text", 1, 10), "yyyy-MM-dd").isNotNull(),
         F.lit(False),
     )
-    staged = materialise(df.withColumn("accepted", valid))
-    _write_table(staged.where("accepted").drop("accepted"), f"{out}/table", "ym")
-    staged.where(~F.col("accepted")).drop("accepted").withColumn("reason", F.lit("no valid date")).write.mode(
-        "overwrite"
-    ).parquet(f"{out}/quarantine")
+    _write_split(df, valid, F.lit("no valid date"), out)
     schema = T.StructType(
         canonical_schema("themes").fields
         + [T.StructField("channel", T.StringType()), T.StructField("ym", T.StringType())]
     )
-    return spark.read.schema(schema).parquet(f"{out}/table")
+    return spark.read.schema(schema).parquet(ingest_paths(out)[0])
 
 
 def ingest_themes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

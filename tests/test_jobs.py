@@ -67,7 +67,7 @@ def test_country_deep_dive_stores_every_report(spark, sf001, scratch_dir):
 def test_ingest_themes_keeps_distinct_valid_rows(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "themes")
     table = jobs.ingest_themes_table(spark, sf001, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(jobs.ingest_paths(out)[1])
     first = normalise(table.collect())
     assert len(first) + quarantine.count() == read_source(spark, sf001, "themes").distinct().count()
     assert table.where(F.col("ym") != F.substring("date_text", 1, 7)).count() == 0

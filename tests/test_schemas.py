@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from leadscope.plans.jobs import ingest_leads_table
+from leadscope.plans.jobs import ingest_leads_table, ingest_paths
 from leadscope.sources.schemas import SchemaError, check_schema, to_canonical
 from leadscope.sources.tables import read_source
 
@@ -38,7 +38,7 @@ def test_ingest_fails_before_writing(spark, scratch_dir):
 def test_ingest_quarantines_rows_without_a_month(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "leads")
     table = ingest_leads_table(spark, sf001, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = spark.read.parquet(ingest_paths(out)[1])
     distinct = read_source(spark, sf001, "leads").distinct().count()
     assert table.count() + quarantine.count() == distinct
     assert table.where(F.col("ym").isNull()).count() == 0

@@ -8,7 +8,9 @@ Both queries read export files as they arrive and handle each micro-batch in
   rewrites its own partition and late, older exports never win;
 * the funnel first finds the months a batch touches, both the months of its
   rows and the months its lead ids sat in before, then recounts only those
-  months from the current state and replaces their partitions of the result.
+  months and replaces their partitions of the result. Only the exports of ids
+  that appear in a touched month are de-duplicated for the recount, so a
+  micro-batch shuffles the affected part of the snapshot log, not all of it.
   A person whose newer export moves them to another month or region is thereby
   retracted from the old group. A month left without rows gets a marker row,
   because a dynamic overwrite with no rows would keep the stale partition.
@@ -27,8 +29,9 @@ from leadscope.functions import dates
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sinks.snapshots import has_table, read_lead_snapshots, upsert_lead_snapshots
+from leadscope.sinks.snapshots import SOURCE_COLUMNS, has_table, read_lead_log, upsert_lead_snapshots
 from leadscope.sources.schemas import source_schema, to_canonical
+from leadscope.sources.tables import current_leads, latest_per_key
 
 FUNNEL_SCHEMA = T.StructType(
     [
@@ -94,13 +97,20 @@ def start_region_funnel(
             ym = dates.crm_month_key("created_text")
             touched = to_canonical(batch, "leads").select(ym.alias("ym"))
             if has_table(spark_, state):
-                before = read_lead_snapshots(spark_, state, exclude_batch=bid).join(
-                    batch.select("ID").distinct(), "ID", "left_semi"
+                # The newest export is per id, so only the batch's ids need de-duplicating here.
+                log = read_lead_log(spark_, state).where(F.col("batch") != bid)
+                before = latest_per_key(
+                    log.join(batch.select("ID").distinct(), "ID", "left_semi").select(*SOURCE_COLUMNS),
+                    "ID",
+                    "Modified_Time",
                 )
                 touched = touched.unionByName(to_canonical(before, "leads").select(ym.alias("ym")))
             months = touched.distinct().persist()
             upsert_lead_snapshots(batch, state, bid)
-            current = to_canonical(read_lead_snapshots(spark_, state), "leads")
+            # Ids with any export in a touched month; their newest export decides where they count now.
+            log = to_canonical(read_lead_log(spark_, state).select(*SOURCE_COLUMNS), "leads")
+            ids = log.join(months, ym.eqNullSafe(months["ym"]), "left_semi").select("lead_id").distinct()
+            current = current_leads(log.join(ids, "lead_id", "left_semi"))
             current = current.join(months, ym.eqNullSafe(months["ym"]), "left_semi")
             counts = region_month_funnel(current, regions, rules)
             empty_months = months.join(counts.select("ym").distinct(), months["ym"].eqNullSafe(counts["ym"]), "left_anti")

@@ -72,3 +72,14 @@ def has_table(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def compact_lead_snapshots(spark: SparkSession, target: str, out: str) -> str:
+    """Write the current state of ``target`` as one base partition of a new table at ``out``.
+
+    Later batches merge into ``out``; reads then touch one row per id plus the
+    batches merged since. The old table is left in place for its owner to
+    retire. Returns the base batch id.
+    """
+    current = read_lead_snapshots(spark, target)
+    return upsert_lead_snapshots(current, out, "base-" + batch_fingerprint(current))

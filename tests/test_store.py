@@ -84,3 +84,18 @@ def test_snapshot_merge_newest_wins_in_any_order(spark, scratch_dir):
     log = spark.read.parquet(target)
     assert log.select("batch").distinct().count() == 2
     assert log.where(F.col("ID") == 1).count() == 2
+
+
+def test_compaction_keeps_the_current_state(spark, scratch_dir):
+    from leadscope.sinks.snapshots import compact_lead_snapshots
+
+    schema = source_schema("leads")
+    target = os.path.join(scratch_dir, "snap")
+    for minute in (0, 10, 5):
+        upsert_lead_snapshots(spark.createDataFrame([lead(1, minute, f"state {minute}")], schema), target)
+    out = os.path.join(scratch_dir, "compacted")
+    compact_lead_snapshots(spark, target, out)
+    assert spark.read.parquet(out).count() == 1
+    upsert_lead_snapshots(spark.createDataFrame([lead(1, 7, "older")], schema), out)
+    rows = [(r["ID"], r["Conversion"]) for r in read_lead_snapshots(spark, out).collect()]
+    assert rows == [(1, "state 10")]

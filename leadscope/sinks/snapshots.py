@@ -41,14 +41,21 @@ def upsert_lead_snapshots(batch: DataFrame, target: str, batch_id: str | None =
     """
     check_schema(batch, "leads")
     newest = latest_per_key(batch.select(*SOURCE_COLUMNS), "ID", "Modified_Time")
-    bid = batch_id or batch_fingerprint(newest)
-    (
-        newest.withColumn("batch", F.lit(bid))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(target)
-    )
+    if batch_id is None:
+        # The fingerprint and the write both read the reduced batch; keep it for the second pass.
+        newest = newest.persist()
+    try:
+        bid = batch_id or batch_fingerprint(newest)
+        (
+            newest.withColumn("batch", F.lit(bid))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(target)
+        )
+    finally:
+        if batch_id is None:
+            newest.unpersist()
     return bid
 
 

@@ -108,3 +108,26 @@ def test_approximate_counts_within_five_percent(spark, sf001):
                 assert approx[k][a] == 0
             else:
                 assert abs(approx[k][a] - r[e]) <= 0.05 * r[e]
+
+
+def test_recounted_total_at_most_additive_total(spark, sf001):
+    from leadscope.operators import frames
+
+    leads = TableSet(spark, sf001).leads()
+    base = cohorts.cohort_leads(leads)
+    ms = {"leads": F.lit(True)}
+    out = frames.distinct_totals(base, ["country", "yr"], ["country"], "clean_email", ms, "All")
+    rows = out.collect()
+    for yr in {r["yr"] for r in rows}:
+        total = [r["leads"] for r in rows if r["yr"] == yr and r["country"] == "All"][0]
+        parts = sum(r["leads"] for r in rows if r["yr"] == yr and r["country"] != "All")
+        assert total <= parts
+
+
+def test_repeated_dimension_rows_change_no_ad_sums(spark, sf001):
+    t = TableSet(spark, sf001)
+    once = ads.ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.themes()).collect()
+    twice = ads.ad_performance_by_month(
+        t.ad_stats(), t.ad_groups().unionByName(t.ad_groups()), t.campaigns().unionByName(t.campaigns()), t.themes()
+    ).collect()
+    assert sorted(map(tuple, once)) == sorted(map(tuple, twice))

@@ -120,8 +120,14 @@ def maturity_counts(leads: DataFrame, as_of: date | str, rules: Rules = DEFAULT_
     return out.select("country", "yr", *measures)
 
 
-def lag_quantiles(leads: DataFrame, rules: Rules = DEFAULT_RULES, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th-percentile conversion lag per country (mergeable sketches)."""
+def lag_quantiles(leads: DataFrame, rules: Rules = DEFAULT_RULES, accuracy: int = 1_000) -> DataFrame:
+    """Approximate median and 90th-percentile conversion lag per country (mergeable sketches).
+
+    ``percentile_approx`` keeps a quantile summary per group whose rank error
+    is at most ``n / accuracy``: 0.1% at the default, ten times inside a 1%
+    rank tolerance, with a summary small enough to hold for every country in
+    every task. No group is sorted and no lag list is collected.
+    """
     lag = conversion_lag(rules)
     df = leads.where(flt.qualified_lead(rules)).select("country", lag.alias("lag")).where(F.col("lag") >= 0)
     return df.groupBy("country").agg(

@@ -104,7 +104,3 @@ def lead_period(created_text: str | Column, periods: tuple[Period, ...]) -> Colu
             cond = parsed.between(month_start(p.first_month), month_end(p.last_month))
         out = F.when(cond, F.lit(p.label)) if out is None else out.when(cond, F.lit(p.label))
     return out.otherwise(F.lit("other"))
-
-
-def days_between(later: str | Column, earlier: str | Column) -> Column:
-    return F.datediff(_col(later), _col(earlier))

@@ -60,11 +60,6 @@ def theme_years(rules: Rules) -> Column:
     return dates.iso_year("date_text").isin(*rules.report_years)
 
 
-def lead_months(months: tuple[str, ...]) -> Column:
-    """Creation month key (text, unvalidated) within a month list."""
-    return dates.crm_month_key("created_text").isin(*months)
-
-
 def theme_months(months: tuple[str, ...]) -> Column:
     return dates.iso_month_key("date_text").isin(*months)
 
@@ -101,10 +96,3 @@ def not_duplicate_spend(rules: Rules, ym: Column | None = None) -> Column:
 
 def search_network_stats(rules: Rules) -> Column:
     return F.col("network").isin(*rules.search_networks) & (F.col("date") >= F.lit(rules.stats_since).cast("date"))
-
-
-def all_of(*conds: Column) -> Column:
-    out = F.lit(True)
-    for c in conds:
-        out = out & c
-    return out

@@ -27,7 +27,6 @@ from leadscope.plans import sqlparts as q
 from leadscope.rules import DEFAULT_RULES, FAMILY_RULES, SUBGROUP_RULES, Rules, comparison_months, months_between
 from leadscope.sources.tables import creation_month, tables_of
 
-LEAD_MEASURES = ("q_leads", "q_convs", "all_leads", "all_convs", "sem_leads", "sem_convs")
 SPEND_MEASURES = ("spend_usd", "sem_leads")
 SCORECARD_MEASURES = ("q_leads", "q_convs", "all_leads", "all_convs", "spend_usd", "sem_leads", "sem_convs")
 FAMILIES = ("IDM", "SIEM")

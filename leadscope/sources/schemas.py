@@ -132,8 +132,3 @@ def to_canonical(df: DataFrame, table: str, keep: list[str] | None = None) -> Da
     """Check the schema and select the declared columns under their canonical names (plus ``keep`` as they are)."""
     check_schema(df, table)
     return df.select([df[src].alias(canon) for src, canon, _ in TABLE_COLUMNS[table]] + [df[k] for k in keep or []])
-
-
-def to_source(df: DataFrame, table: str) -> DataFrame:
-    """Inverse of :func:`to_canonical`: canonical columns back to source names."""
-    return df.select([df[canon].alias(src) for src, canon, _ in TABLE_COLUMNS[table]])

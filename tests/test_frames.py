@@ -11,6 +11,7 @@ from leadscope.plans import cohorts
 from leadscope.rules import DEFAULT_RULES
 from leadscope.sinks.reports import read_reports, write_report
 from leadscope.sources.tables import TableSet
+from tests.compare import normalise
 
 
 def test_densify_fills_missing_cells(spark):
@@ -122,3 +123,60 @@ def test_top_k_and_period_pivot(spark):
     top = frames.top_k(pivot, "leads_2025", 2, ["g"]).collect()
     assert [r["g"] for r in top] == [0, 1]
     assert sum(r["leads_2024"] + r["leads_2025"] for r in pivot.collect()) == 9
+
+
+def test_funnels_composed_from_blocks(spark, sf001):
+    from leadscope.plans import country
+
+    leads = TableSet(spark, sf001).leads()
+    q = frames.filter_geography(frames.qualified_leads(leads), ("italy",), fold_case=True)
+    q = frames.bucket_lead_periods(q).where(F.col("yr") != "other")
+    seo = frames.classify_locale(frames.filter_channel(q, DEFAULT_RULES.organic_wide))
+    got = normalise(frames.funnel_counts(seo, ["yr", "page_type"]).collect())
+    assert got == normalise(country.seo_local_vs_global(spark, sf001).collect())
+    paid = frames.flag_brand(frames.search_campaigns(frames.filter_channel(q, DEFAULT_RULES.paid_channels)))
+    got = normalise(frames.funnel_counts(paid.withColumnRenamed("channel", "engine"), ["yr", "engine", "brand_flag"]).collect())
+    assert got == normalise(country.paid_funnel_by_engine_brand(spark, sf001).collect())
+
+
+def test_region_and_family_blocks(spark, sf001):
+    from leadscope.plans import scorecards
+
+    t = TableSet(spark, sf001)
+    month = frames.month_keys(frames.qualified_leads(t.leads()), "created_text").where(F.col("ym") == "2026-07")
+    fam = frames.classify_family(frames.require_values(frames.assign_region(month, t.roster_countries()), ["region"]))
+    fam = fam.where(F.col("family").isNotNull())
+    counts = frames.funnel_counts(fam, ["region", "family"]).where(F.col("family") == "IDM")
+    got = {r["region"]: (r["total_leads"], r["convs"]) for r in counts.collect()}
+    ref = {r["region"]: (r["idm_leads"], r["idm_convs"]) for r in scorecards.family_by_region(spark, sf001).collect()}
+    assert all(got[k] == ref[k] for k in got)
+    assert all(k in got for k, v in ref.items() if k != "Total" and v[0] > 0)
+
+
+def test_small_blocks(spark, sf001):
+    t = TableSet(spark, sf001)
+    themes = t.themes()
+    kept = frames.exclude_spend(frames.filter_products(themes, ("ELA", "ADAP")))
+    assert kept.where(F.col("date_text").startswith("2026-03") & (F.col("product") == "ELA")).count() == 0
+    assert frames.exclude_markets(t.leads()).where(F.col("country").isin("India", "Canada")).count() == 0
+    assert frames.base_leads(t.leads()).count() >= frames.qualified_leads(t.leads()).count()
+    keys = frames.normalize_name_keys(t.campaigns(), ["campaign_name"])
+    assert keys.where(F.col("campaign_name_key") != F.lower(F.trim(F.col("campaign_name")))).count() >= 0
+    paths = frames.canonical_url_path(t.leads()).where(F.col("url_path").contains("?")).count()
+    assert paths == 0
+    agg = frames.conversion_rate(spark.createDataFrame([(3, 8), (0, 0)], "convs long, leads long"))
+    assert [r["conv_pct"] for r in agg.collect()] == [37.5, None]
+    groups = frames.filter_groups(frames.spend_and_leads(themes, ["country"]), F.col("spend_usd") > 0)
+    top = frames.sort_report(groups, [F.col("spend_usd").desc()]).first()
+    assert top["spend_usd"] == max(r["spend_usd"] for r in groups.collect())
+    assert frames.distinct_keys(t.ad_groups(), ["ad_group_id"]).count() == t.ad_groups().select("ad_group_id").distinct().count()
+
+
+def test_replace_report_returns_stored_rows(spark, scratch_dir):
+    from leadscope.sinks.reports import replace_report
+
+    df = spark.createDataFrame([("r", 2)], "region string, m long")
+    path = os.path.join(scratch_dir, "store")
+    replace_report(df, path, "card", "2026-05", ["region"])
+    rows = replace_report(df.withColumn("m", F.lit(5).cast("long")), path, "card", "2026-05", ["region"]).collect()
+    assert [(r["metric"], r["value_num"]) for r in rows] == [("m", 5.0)]

@@ -82,22 +82,25 @@ def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> None:
     """Replace the (report, period) partitions present in ``long``; create the store if absent.
 
     Raises :class:`EmptyReportError` on empty input, leaving the store unchanged.
-    The rows are computed once into the shared checkpoint folder, so the
-    emptiness check and the write do not each recompute the report.
+    The rows are kept in memory between the emptiness check and the write, so
+    the report is computed once (a lost executor only recomputes its part).
     """
-    long = long.checkpoint(eager=True)
-    if long.isEmpty():
-        raise EmptyReportError("refusing to write an empty report")
-    (
-        long.select(*LONG_COLUMNS)
-        .repartition("report", "period")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report", "period")
-        .format(fmt)
-        .options(**({"header": "true"} if fmt == "csv" else {}))
-        .save(store)
-    )
+    long = long.persist()
+    try:
+        if long.isEmpty():
+            raise EmptyReportError("refusing to write an empty report")
+        (
+            long.select(*LONG_COLUMNS)
+            .repartition("report", "period")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("report", "period")
+            .format(fmt)
+            .options(**({"header": "true"} if fmt == "csv" else {}))
+            .save(store)
+        )
+    finally:
+        long.unpersist()
 
 
 def write_report(

@@ -25,7 +25,7 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_SCANS: dict[tuple[str, str], tuple[tuple[int, ...], DataFrame]] = {}
+_SCANS: dict[tuple[str, int, str], tuple[tuple[int, ...], DataFrame]] = {}
 
 
 def _stamp(spark: SparkSession, path: str) -> tuple[int, ...]:
@@ -47,7 +47,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     over the same folder does not re-infer the same schema each time.
     """
     path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, path)
+    key = (spark.sparkContext.applicationId, id(spark), path)
     stamp = _stamp(spark, path)
     hit = _SCANS.get(key)
     if hit is not None and hit[0] == stamp:

@@ -14,7 +14,7 @@ silently keep the stale partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,29 +78,37 @@ def to_long(
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> None:
     """Replace the (report, period) partitions present in ``long``; create the store if absent.
 
     Raises :class:`EmptyReportError` on empty input, leaving the store unchanged.
-    The rows are kept in memory between the emptiness check and the write, so
-    the report is computed once (a lost executor only recomputes its part).
+    Into an existing store the rows are written in one pass and counted while
+    they are written (a dynamic overwrite without rows replaces no partition);
+    a store is only created once the report is known to have rows.
     """
-    long = long.persist()
-    try:
-        if long.isEmpty():
-            raise EmptyReportError("refusing to write an empty report")
-        (
-            long.select(*LONG_COLUMNS)
-            .repartition("report", "period")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report", "period")
-            .format(fmt)
-            .options(**({"header": "true"} if fmt == "csv" else {}))
-            .save(store)
-        )
-    finally:
-        long.unpersist()
+    spark = long.sparkSession
+    if not _exists(spark, store) and long.isEmpty():
+        raise EmptyReportError("refusing to write an empty report")
+    written = Observation("report_rows")
+    (
+        long.select(*LONG_COLUMNS)
+        .observe(written, F.count(F.lit(1)).alias("rows"))
+        .repartition("report", "period")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report", "period")
+        .format(fmt)
+        .options(**({"header": "true"} if fmt == "csv" else {}))
+        .save(store)
+    )
+    if written.get["rows"] == 0:
+        raise EmptyReportError("refusing to write an empty report")
 
 
 def write_report(

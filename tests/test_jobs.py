@@ -103,3 +103,19 @@ def test_month_partitioned_current_state_prunes_and_agrees(spark, sf001, scratch
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = scorecards.region_scorecard_month(spark, tables, "2026-06")._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"PartitionFilters: \[created_ym#\d+ IN \(2025-06,2026-06\)\]", plan)
+
+
+def test_reports_over_merged_snapshots_agree(spark, sf001, scratch_dir):
+    from leadscope.plans import country
+    from leadscope.sinks.snapshots import read_lead_snapshots, upsert_lead_snapshots
+    from leadscope.sources.schemas import to_canonical
+    from leadscope.sources.tables import TableSet
+
+    exports = read_source(spark, sf001, "leads")
+    target = os.path.join(scratch_dir, "snapshots")
+    for part in exports.randomSplit([0.5, 0.5], seed=7):
+        upsert_lead_snapshots(part, target)
+    merged = to_canonical(read_lead_snapshots(spark, target), "leads")
+    tables = TableSet(spark, sf001).with_frame("leads", merged)
+    a = normalise(country.channel_mix_first_touch(spark, tables).collect())
+    assert a == normalise(country.channel_mix_first_touch(spark, sf001).collect())

@@ -150,7 +150,8 @@ def monthly_ad_performance(
 ) -> DataFrame:
     """Monthly clicks, impressions, INR spend, CPC and CTR of the search ads one country's product themes use."""
     t = tables_of(spark, root)
-    out = ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.themes(), country, product, None, rules)
+    # Only distinct name pairs are read from the spend rows, so their exact repeats need no removal.
+    out = ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.theme_rows(), country, product, None, rules)
     return out.select("ym", "clicks", "impressions", "spend_inr", "avg_cpc_inr", "ctr_pct")
 
 

@@ -149,6 +149,12 @@ class TableSet:
         df = self._scan("themes")
         return distinct_rows(df) if self.dedupe else df
 
+    def theme_rows(self) -> DataFrame:
+        """Spend rows as delivered, repeats included (for questions that repeats cannot change)."""
+        if "themes" in self.frames:
+            return self.frames["themes"]
+        return self._scan("themes")
+
     def ad_stats(self) -> DataFrame:
         if "ad_stats" in self.frames:
             return self.frames["ad_stats"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from leadscope.plans import ads, audits, cohorts, columns, country, scorecards
@@ -49,3 +51,33 @@ def test_lead_scan_reads_only_needed_columns(spark, sf001):
 def test_dedup_limits_rows_before_the_shuffle(spark, sf001):
     text = optimized_text(country.channel_profile(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def shuffles(df) -> int:
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.count("Exchange hashpartitioning") + text.count("Exchange SinglePartition")
+
+
+@pytest.mark.parametrize(
+    "fn,most",
+    [
+        (country.google_nonbrand_spend, 2),
+        (country.paid_funnel_by_engine_brand, 3),
+        (country.top_landing_pages, 2),
+        (cohorts.conversion_cohorts, 3),
+        (ads.ad_stats_monthly, 2),
+    ],
+)
+def test_shuffle_budget(spark, sf001, fn, most):
+    assert shuffles(fn(spark, sf001)) <= most
+
+
+def test_lead_reports_stay_in_whole_stage_codegen(spark, sf001):
+    df = country.paid_funnel_by_engine_brand(spark, sf001)
+    df.collect()
+    text = plan_text(df).split("== Initial Plan ==")[0]
+    # Fused stages print as "*(n) Operator"; the filters, projections and aggregates all sit inside them.
+    assert "*(" in text
+    for op in ("Filter (", "HashAggregate("):
+        lines = [ln for ln in text.splitlines() if re.search(r"(^|\+- |: )(\*\(\d+\) )?" + re.escape(op), ln.strip())]
+        assert lines and all("*(" in ln for ln in lines), op

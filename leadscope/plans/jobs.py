@@ -41,10 +41,15 @@ def _key_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, T.NumericType)]
 
 
-def _store_and_read(spark, long: DataFrame, store: str, reports: list[str], period: str) -> DataFrame:
-    write_reports(long, store)
-    out = read_reports(spark, store).where(F.col("report").isin(*reports) & (F.col("period") == period))
-    return out
+def _store_and_read(spark, long: DataFrame, store: str) -> DataFrame:
+    """Write the long rows and read back exactly the partitions this write replaced."""
+    parts = write_reports(long, store)
+    stored = read_reports(spark, store)
+    cond = None
+    for report, period in parts:
+        c = (F.col("report") == report) & (F.col("period") == period)
+        cond = c if cond is None else cond | c
+    return stored.where(cond)
 
 
 # ------------------------------------------------------------ scorecards
@@ -67,7 +72,7 @@ def regional_scorecard_job(
     long = to_long(cards["scorecard_month"], "scorecard_month", month, ["region"], ("position", "owner")).unionByName(
         to_long(cards["scorecard_ytd"], "scorecard_ytd", month, ["region"], ("position", "owner"))
     )
-    return _store_and_read(spark, long, store, ["scorecard_month", "scorecard_ytd"], month)
+    return _store_and_read(spark, long, store)
 
 
 def family_scorecard_job(
@@ -78,7 +83,7 @@ def family_scorecard_job(
     store = store or default_store(spark)
     card = scorecards.scorecard(t.leads(), t.themes(), t.roster(), t.roster_countries(), month, False, True, rules)
     long = to_long(card, "family_scorecard", month, ["family", "region"], ("position", "owner"))
-    return _store_and_read(spark, long, store, ["family_scorecard"], month)
+    return _store_and_read(spark, long, store)
 
 
 def cohort_report_job(spark: SparkSession, root, store: str | None = None, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -88,7 +93,7 @@ def cohort_report_job(spark: SparkSession, root, store: str | None = None, rules
     grid = cohorts.cohort_grid(t.leads(), rules)
     period = f"{rules.cohort_years[0]}-{rules.cohort_years[-1]}"
     long = to_long(grid, "conversion_cohorts", period, ["country", "yr"])
-    return _store_and_read(spark, long, store, ["conversion_cohorts"], period)
+    return _store_and_read(spark, long, store)
 
 
 def write_report_long(
@@ -157,7 +162,7 @@ def country_deep_dive_pass1(
     store = store or default_store(spark)
     t = _country_tables(spark, root, country_name)
     long = _run_reports(spark, t, PASS1_SPEND + PASS1_FUNNEL, country_name)
-    return _store_and_read(spark, long, store, list(PASS1_SPEND + PASS1_FUNNEL), country_name)
+    return _store_and_read(spark, long, store)
 
 
 def country_deep_dive_pass2(
@@ -170,7 +175,7 @@ def country_deep_dive_pass2(
     perf = ads.ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.themes(), country_name)
     perf = perf.select("ym", "clicks", "impressions", "spend_inr", "avg_cpc_inr", "ctr_pct")
     long = long.unionByName(to_long(perf, "monthly_ad_performance", country_name, ["ym"]))
-    return _store_and_read(spark, long, store, [*PASS2, "monthly_ad_performance"], country_name)
+    return _store_and_read(spark, long, store)
 
 
 # ------------------------------------------------------------ ingest

@@ -84,13 +84,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> None:
+def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> list[tuple[str, str]]:
     """Replace the (report, period) partitions present in ``long``; create the store if absent.
 
     Raises :class:`EmptyReportError` on empty input, leaving the store unchanged.
     Into an existing store the rows are written in one pass and counted while
     they are written (a dynamic overwrite without rows replaces no partition);
-    a store is only created once the report is known to have rows.
+    a store is only created once the report is known to have rows. Returns
+    the (report, period) partitions written, gathered while writing.
     """
     spark = long.sparkSession
     if not _exists(spark, store) and long.isEmpty():
@@ -98,7 +99,11 @@ def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> None:
     written = Observation("report_rows")
     (
         long.select(*LONG_COLUMNS)
-        .observe(written, F.count(F.lit(1)).alias("rows"))
+        .observe(
+            written,
+            F.count(F.lit(1)).alias("rows"),
+            F.collect_set(F.struct("report", "period")).alias("parts"),
+        )
         .repartition("report", "period")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -107,8 +112,10 @@ def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> None:
         .options(**({"header": "true"} if fmt == "csv" else {}))
         .save(store)
     )
-    if written.get["rows"] == 0:
+    metrics = written.get
+    if metrics["rows"] == 0:
         raise EmptyReportError("refusing to write an empty report")
+    return sorted((p["report"], p["period"]) for p in metrics["parts"])
 
 
 def write_report(

@@ -99,3 +99,12 @@ def test_compaction_keeps_the_current_state(spark, scratch_dir):
     upsert_lead_snapshots(spark.createDataFrame([lead(1, 7, "older")], schema), out)
     rows = [(r["ID"], r["Conversion"]) for r in read_lead_snapshots(spark, out).collect()]
     assert rows == [(1, "state 10")]
+
+
+def test_write_reports_names_the_partitions_it_wrote(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "store")
+    first = to_long(report(spark, 1), "mix", "2026-06", ["family", "subgroup"]).unionByName(
+        to_long(report(spark, 1), "other", "2026-06", ["family", "subgroup"])
+    )
+    assert write_reports(first, store) == [("mix", "2026-06"), ("other", "2026-06")]
+    assert write_reports(to_long(report(spark, 2), "mix", "2026-07", ["family", "subgroup"]), store) == [("mix", "2026-07")]

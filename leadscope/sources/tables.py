@@ -28,11 +28,16 @@ def table_path(root: str, name: str) -> str:
 _SCANS: dict[tuple[str, int, str], tuple[tuple[int, ...], DataFrame]] = {}
 
 
-def _stamp(spark: SparkSession, path: str) -> tuple[int, ...]:
-    """Modification times of a path and its direct children: changes when files are written or replaced."""
+def _stamp(spark: SparkSession, path: str) -> tuple[int, ...] | None:
+    """Modification times of a path and its direct children: changes when files are written or replaced.
+
+    ``None`` for a missing path, which is then left to Spark's own error.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
     status = fs.getFileStatus(p)
     if not status.isDirectory():
         return (status.getModificationTime(), status.getLen())
@@ -50,7 +55,7 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     key = (spark.sparkContext.applicationId, id(spark), path)
     stamp = _stamp(spark, path)
     hit = _SCANS.get(key)
-    if hit is not None and hit[0] == stamp:
+    if stamp is not None and hit is not None and hit[0] == stamp:
         return hit[1]
     df = spark.read.parquet(path)
     _SCANS[key] = (stamp, df)

@@ -43,3 +43,10 @@ def test_ingest_quarantines_rows_without_a_month(spark, sf001, scratch_dir):
     assert table.count() + quarantine.count() == distinct
     assert table.where(F.col("ym").isNull()).count() == 0
     assert quarantine.where(F.col("reason").isNull()).count() == 0
+
+
+def test_missing_table_is_reported_by_spark(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    with pytest.raises(AnalysisException):
+        read_source(spark, scratch_dir, "leads")

@@ -62,9 +62,22 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df
 
 
+_CANONICAL: dict[tuple[str, int, str], tuple[DataFrame, DataFrame]] = {}
+
+
 def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table, check its declared schema and rename to canonical columns."""
-    return to_canonical(read_source(spark, root, name), name)
+    """Read one source table, check its declared schema and rename to canonical columns.
+
+    The renamed scan is reused for as long as the underlying source scan is.
+    """
+    raw = read_source(spark, root, name)
+    key = (spark.sparkContext.applicationId, id(spark), table_path(root, name))
+    hit = _CANONICAL.get(key)
+    if hit is not None and hit[0] is raw:
+        return hit[1]
+    df = to_canonical(raw, name)
+    _CANONICAL[key] = (raw, df)
+    return df
 
 
 def scan_leads(spark: SparkSession, root: str) -> DataFrame:

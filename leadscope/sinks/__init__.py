@@ -1,0 +1 @@
+"""The long-form report store and the current-state lead table."""

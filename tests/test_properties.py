@@ -131,3 +131,23 @@ def test_repeated_dimension_rows_change_no_ad_sums(spark, sf001):
         t.ad_stats(), t.ad_groups().unionByName(t.ad_groups()), t.campaigns().unionByName(t.campaigns()), t.themes()
     ).collect()
     assert sorted(map(tuple, once)) == sorted(map(tuple, twice))
+
+
+def test_identity_counts_are_consistent(spark, sf001):
+    from leadscope.plans import audits
+
+    for r in audits.identity_key_comparison(spark, sf001).collect():
+        assert r["by_email_folded"] <= r["by_email"] <= r["by_id"]
+        for k in ("id", "email", "clean_email", "email_folded"):
+            assert 0 <= r[f"conv_by_{k}"] <= r[f"by_{k}"]
+
+
+def test_quality_profile_is_consistent(spark, sf001):
+    from leadscope.plans import audits
+
+    r = audits.lead_quality_profile(spark, sf001).first()
+    t = TableSet(spark, sf001)
+    assert r["rows"] == t.lead_exports().count()
+    assert r["ids"] == t.leads().count()
+    assert r["exact_repeats"] >= 0 and r["superseded"] >= 0
+    assert r["qualified"] <= r["ids"] and r["no_email"] <= r["ids"] and r["bad_created"] <= r["ids"]

@@ -151,3 +151,17 @@ def test_quality_profile_is_consistent(spark, sf001):
     assert r["ids"] == t.leads().count()
     assert r["exact_repeats"] >= 0 and r["superseded"] >= 0
     assert r["qualified"] <= r["ids"] and r["no_email"] <= r["ids"] and r["bad_created"] <= r["ids"]
+
+
+def test_laws_hold_on_odd_rows(spark, odd_dir):
+    for r in cohorts.conversion_cohort_matrix(spark, odd_dir).collect():
+        assert 0 <= r["convs_30d"] <= r["convs_60d"] <= r["convs_90d"] <= r["leads"]
+    q = {r["region"]: r for r in scorecards.region_qualified_funnel(spark, odd_dir).collect()}
+    a = {r["region"]: r for r in scorecards.region_all_funnel(spark, odd_dir).collect()}
+    assert all(a[k]["leads"] >= v["leads"] and a[k]["convs"] >= v["convs"] for k, v in q.items())
+    rows = scorecards.family_mix(spark, odd_dir).collect()
+    groups = [r for r in rows if r["subgroup"] is not None]
+    for fam in {r["family"] for r in groups}:
+        sub = [r for r in rows if r["family"] == fam and r["subgroup"] is None][0]
+        assert sub["convs"] == sum(r["convs"] for r in groups if r["family"] == fam)
+    assert len(scorecards.region_scorecard_ytd(spark, odd_dir).collect()) == 20

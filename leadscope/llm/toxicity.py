@@ -9,6 +9,7 @@ on the examples themselves (each left out of its own vote).
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.batches import map_texts
+from leadscope.llm.batches import map_texts, slices
 from leadscope.llm.words import mix, text_bytes
 
 BUCKETS = 1 << 18
@@ -247,6 +248,21 @@ def score(docs: DataFrame, index: Index, evidence: int = 3) -> DataFrame:
     )
 
 
+def keep_clean(docs: DataFrame, index: Index, below: float) -> DataFrame:
+    """The rows of `docs` whose text scores below `below`, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = shared.value
+        for batch in batches:
+            for part in slices(batch):
+                text, term, weight = own.vectors(part.column("text"))
+                votes = own.votes(*own.nearest(text, term, weight, part.num_rows, own.neighbours))
+                yield part.filter(pa.array(own.score(votes) < below))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(parts: int) -> F.Column:
     """The fold of a document: crc32 of its id as text, modulo `parts`."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts

@@ -28,6 +28,16 @@ def text_size(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
+def _short(cells: np.ndarray) -> bytes:
+    """Sorted cells of one range in two bytes each, after how many have each value of their upper bits."""
+    return np.bincount(cells >> 16, minlength=1 << _RANGE_BITS - 16).astype("<u4").tobytes() + (cells & 0xFFFF).astype("<u2").tobytes()
+
+
+def _long(held: pa.Buffer) -> np.ndarray:
+    upper = 1 << _RANGE_BITS - 16
+    return np.repeat(np.arange(upper) << 16, np.frombuffer(held, "<u4", upper)) + np.frombuffer(held, "<u2", offset=4 * upper)
+
+
 def repeated_cells(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], cells: int) -> np.ndarray:
     """Bits of the cells in which two of the 64-bit `values` of the batches of `docs` meet, or more."""
 
@@ -37,7 +47,7 @@ def repeated_cells(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarra
                 found = np.sort((values(part) % np.uint64(cells)).astype(np.uint32))
                 cuts = np.searchsorted(found, np.arange(0, cells + 1, 1 << _RANGE_BITS))
                 some = np.flatnonzero(np.diff(cuts))
-                held = [(found[cuts[k] : cuts[k + 1]] & np.uint32((1 << _RANGE_BITS) - 1)).tobytes() for k in some]
+                held = [_short(found[cuts[k] : cuts[k + 1]] - np.uint32(k << _RANGE_BITS)) for k in some]
                 yield pa.RecordBatch.from_pydict({"part": pa.array(some, pa.int64()), "cells": pa.array(held, pa.binary())})
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +62,7 @@ def repeated_cells(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarra
                     if now is not None:
                         yield bits()
                     now, once, twice = part, np.zeros(1 << _RANGE_BITS, bool), np.zeros(1 << _RANGE_BITS, bool)
-                at = np.frombuffer(held.as_buffer(), np.uint32)
+                at = _long(held.as_buffer())
                 twice[at[once[at]]] = True
                 twice[at[1:][at[1:] == at[:-1]]] = True
                 once[at] = True

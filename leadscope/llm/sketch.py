@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadscope.llm.batches import slices
+from leadscope.llm.words import mix
 
 _RANGE_BITS = 20
 
@@ -38,13 +39,24 @@ def _long(held: pa.Buffer) -> np.ndarray:
     return np.repeat(np.arange(upper) << 16, np.frombuffer(held, "<u4", upper)) + np.frombuffer(held, "<u2", offset=4 * upper)
 
 
-def repeated_cells(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], cells: int) -> np.ndarray:
-    """Bits of the cells in which two of the 64-bit `values` of the batches of `docs` meet, or more."""
+def _cells(values: np.ndarray, cells: int, rows: int) -> list[np.ndarray]:
+    """The cell of each value in each row of the sketch; the rows lie end to end."""
+    each = np.uint64(cells // rows)
+    return [(values if row == 0 else mix(values + np.uint64(row))) % each + np.uint64(row) * each for row in range(rows)]
+
+
+def repeated_cells(
+    docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], cells: int, rows: int = 1
+) -> np.ndarray:
+    """Bits of the cells in which two of the 64-bit `values` of the batches of `docs` meet, or more.
+
+    With several `rows` each value has a cell in every row, and a false alarm needs a clash in all of them.
+    """
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = np.sort((values(part) % np.uint64(cells)).astype(np.uint32))
+                found = np.sort(np.concatenate(_cells(values(part), cells, rows)).astype(np.uint32))
                 cuts = np.searchsorted(found, np.arange(0, cells + 1, 1 << _RANGE_BITS))
                 some = np.flatnonzero(np.diff(cuts))
                 held = [_short(found[cuts[k] : cuts[k + 1]] - np.uint32(k << _RANGE_BITS)) for k in some]
@@ -82,7 +94,9 @@ def repeated_cells(docs: DataFrame, values: Callable[[pa.RecordBatch], np.ndarra
     return out
 
 
-def maybe_repeated(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+def maybe_repeated(bits: np.ndarray, values: np.ndarray, rows: int = 1) -> np.ndarray:
     """Whether each value may occur twice or more."""
-    cell = values % np.uint64(len(bits) * 8)
-    return (bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    found = np.ones(len(values), bool)
+    for cell in _cells(values, len(bits) * 8, rows):
+        found &= (bits[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    return found

@@ -66,13 +66,13 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         words = split_words(part.column("text"))
         return anchors(words, words.hashes(), size)[1]
 
-    bits = repeated_cells(docs.select("text"), counted, cells_for(text_size(docs) / 6 / (size / 4 + 1)))
+    bits = repeated_cells(docs.select("text"), counted, cells_for(2 * text_size(docs) / 6 / (size / 4 + 1)), rows=2)
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def candidates(part: pa.RecordBatch) -> dict:
         words = split_words(part.column("text"))
         hashes = words.hashes()
-        near = maybe_repeated(shared.value, anchors(words, hashes, size)[0])
+        near = maybe_repeated(shared.value, anchors(words, hashes, size)[0], rows=2)
         starts = inside(words.first, size)[near]
         text = np.searchsorted(words.first, starts, "right") - 1
         ids = np.asarray(part.column("doc_id").fill_null(_NO_ID), np.int64)[text]

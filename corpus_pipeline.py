@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm import lines, mixing, near, packing, toxicity
+from leadscope.llm.examples import training_labels
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose toxicity score is below 0.3."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    index = toxicity.fit(toxicity.labelled(docs, labels, "toxic"))
+    index = toxicity.fit(docs, training_labels(labels, "toxic"))
     return toxicity.keep_clean(docs, index, below=0.3)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm.batches import map_texts
-from leadscope.llm.toxicity import fold
+from leadscope.llm.examples import fold
 from leadscope.llm.words import mix, text_bytes
 
 BUCKETS = 1 << 16

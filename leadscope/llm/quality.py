@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm.batches import map_texts
-from leadscope.llm.toxicity import fold, labelled
+from leadscope.llm.examples import chosen, fold, training_labels
 from leadscope.llm.words import SPACE, per_text, split_words
 
 _BYTES = np.arange(256)
@@ -109,18 +109,17 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 4, rate: f
     return out
 
 
-def fit(examples: DataFrame, max_examples: int = 20_000) -> Trees:
-    """Learn from labelled rows (columns id, text, label 0/1); unlabelled ones are left out.
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Trees:
+    """Learn from the `docs` (doc_id, text) that have a row in `labels` (doc_id, label 0/1).
 
-    At most `max_examples` rows are used, chosen by a hash of their id. Only their statistics reach the driver.
+    At most `max_examples` are used, chosen by a hash of their id. Only their statistics reach the driver.
     """
-    chosen = examples.where("label IS NOT NULL").orderBy(F.xxhash64(F.col("id").cast("string")), "id").limit(max_examples)
 
     def work(part: pa.RecordBatch) -> dict:
         x = statistics(part.column("text"))
         return {"label": part.column("label"), "x": pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))}
 
-    rows = map_texts(chosen.select("text", F.col("label").cast("int").alias("label")), work, "label int, x array<double>").toPandas()
+    rows = map_texts(chosen(docs, labels, max_examples).select("text", "label"), work, "label int, x array<double>").toPandas()
     x = np.array(rows["x"].tolist()).reshape(len(rows), -1)
     return boost(x, (rows["label"].to_numpy() > 0).astype(float))
 
@@ -141,7 +140,7 @@ def score(docs: DataFrame, trees: Trees) -> DataFrame:
 def quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from the labelled rows outside the held-out fold."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    trees = fit(labelled(docs, spark.read.parquet(f"{root}/labels.parquet"), "quality"))
+    trees = fit(docs, training_labels(spark.read.parquet(f"{root}/labels.parquet"), "quality"))
     return score(docs, trees).select(
         "doc_id", (fold(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

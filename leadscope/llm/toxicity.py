@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm.batches import map_texts, slices
+from leadscope.llm.examples import chosen, fold, training_labels
 from leadscope.llm.words import mix, text_bytes
 
 BUCKETS = 1 << 18
@@ -135,21 +136,14 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit(examples: DataFrame, max_examples: int = 6000, max_terms: int = 1024, neighbours: int = 16) -> Index:
-    """Index labelled examples (columns id, text, label 0/1).
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, max_terms: int = 1024, neighbours: int = 16) -> Index:
+    """Index labelled texts: `docs` (doc_id, text) that have a row in `labels` (doc_id, label 0/1).
 
-    At most `max_examples` rows are used, chosen by a hash of their id; repeated texts count once. Examples without a
-    label are left out. The word beginnings kept are the up to `max_terms` whose share of toxic examples differs most surely
-    from their share of clean ones. Without examples every text gets the score 0.5.
+    At most `max_examples` are used, chosen by a hash of their id; repeated texts count once. The word beginnings kept
+    are the up to `max_terms` whose share of toxic examples differs most surely from their share of clean ones. Without
+    examples every text gets the score 0.5.
     """
-    chosen = (
-        examples.where("label IS NOT NULL")
-        .orderBy(F.xxhash64(F.col("id").cast("string")), "id")
-        .limit(max_examples)
-        .select("id", F.col("label").cast("int").alias("label"), F.coalesce("text", F.lit("")).alias("text"))
-        .dropDuplicates(["text"])
-        .persist()
-    )
+    examples = chosen(docs, labels, max_examples).dropDuplicates(["text"]).persist()
 
     def buckets(part: pa.RecordBatch) -> dict:
         text, bucket = word_beginnings(part.column("text"))
@@ -159,9 +153,9 @@ def fit(examples: DataFrame, max_examples: int = 6000, max_terms: int = 1024, ne
         names, counts = np.unique(both, return_counts=True)
         return {"bucket": names // 2, "toxic": (names % 2).astype(np.int32), "n": counts}
 
-    totals = {bool(r.label): r["count"] for r in chosen.groupBy((F.col("label") > 0).alias("label")).count().collect()}
+    totals = {bool(r.label): r["count"] for r in examples.groupBy((F.col("label") > 0).alias("label")).count().collect()}
     toxic_n, clean_n = totals.get(True, 0), totals.get(False, 0)
-    seen = map_texts(chosen.select("label", "text"), buckets, "bucket long, toxic int, n long").groupBy("bucket").agg(
+    seen = map_texts(examples.select("label", "text"), buckets, "bucket long, toxic int, n long").groupBy("bucket").agg(
         F.sum(F.col("n") * F.col("toxic")).alias("a"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("b")
     )
     odds = F.log((F.col("a") + 0.5) / (toxic_n + 1)) - F.log((F.col("b") + 0.5) / (clean_n + 1))
@@ -189,8 +183,8 @@ def fit(examples: DataFrame, max_examples: int = 6000, max_terms: int = 1024, ne
             "weight": pa.ListArray.from_arrays(cut, weight),
         }
 
-    found = map_texts(chosen, rows, "id string, label int, term array<long>, weight array<double>").toPandas()
-    chosen.unpersist()
+    found = map_texts(examples, rows, "id string, label int, term array<long>, weight array<double>").toPandas()
+    examples.unpersist()
     if not len(found):
         return index
     found["lead"] = [t[np.argmax(w)] if len(t) else -1 for t, w in zip(found["term"], found["weight"], strict=True)]
@@ -263,20 +257,10 @@ def keep_clean(docs: DataFrame, index: Index, below: float) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def fold(parts: int) -> F.Column:
-    """The fold of a document: crc32 of its id as text, modulo `parts`."""
-    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % parts
-
-
-def labelled(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Rows to learn `label` from: fold 2 of 4 is held out."""
-    return docs.select("doc_id", "text").where(fold(4) != 2).join(labels.select("doc_id", F.col(label).alias("label")), "doc_id").withColumnRenamed("doc_id", "id")
-
-
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled rows outside the held-out fold."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    index = fit(labelled(docs, spark.read.parquet(f"{root}/labels.parquet"), "toxic"))
+    index = fit(docs, training_labels(spark.read.parquet(f"{root}/labels.parquet"), "toxic"))
     return score(docs, index).select(
         "doc_id",
         (fold(4) == 2).alias("held_out"),

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TEXT_BYTES = 4 << 20
 
@@ -32,3 +33,16 @@ def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema:
                 yield pa.RecordBatch.from_pydict(work(part))
 
     return frame.mapInArrow(run, schema)
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns as one struct, so that columns added beside it can't clash with any of their names."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+
+
+def with_text(frame: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
+    """The columns of `docs` from a frame with `whole_row`, with a new text and, where there is such a column, its n_chars."""
+    new = {"text": text}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
+    return frame.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))

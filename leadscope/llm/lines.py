@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadscope.llm.batches import whole_row, with_text
+
 
 def _hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(F.trim(line)))
@@ -32,18 +34,14 @@ def drop_boilerplate(
     counts once for a line that it repeats. n_chars, where there is such a column, is that of the text kept. Null texts
     stay null; a text of boilerplate only becomes empty.
     """
-    site = F.col(host) if isinstance(host, str) else host
-    known = boilerplate(docs.select(site.cast("string").alias("host"), "text"), ratio, min_pages).select(
-        F.col("host").alias("_host"), F.col("lines").alias("_lines")
-    )
+    site = (F.col(host) if isinstance(host, str) else host).cast("string")
+    known = boilerplate(docs.select(site.alias("host"), "text"), ratio, min_pages)
+    joined = docs.select(whole_row(docs), site.alias("site")).join(known, F.expr("site <=> host"), "left")
+    text = F.col("row.text")
     kept = F.filter(
-        F.split("text", "\n", -1), lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("_lines"), F.xxhash64(F.trim(line)))
+        F.split(text, "\n", -1), lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("lines"), F.xxhash64(F.trim(line)))
     )
-    joined = docs.withColumn("_site", site.cast("string")).join(known, F.expr("_site <=> _host"), "left")
-    out = joined.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return with_text(joined, docs, F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n")))
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -12,12 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadscope.llm.batches import map_texts
+from leadscope.llm.batches import map_texts, whole_row, with_text
 from leadscope.llm.repetition import SYMBOLS
 from leadscope.llm.words import per_text, split_words
 
 _SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
 _SLICE_ROWS = 2000
+_BROADCAST_SOURCES = 100_000
 
 
 def share_out(sizes: dict[str | None, int], weights: tuple[float, ...], most: float) -> dict[str | None, float]:
@@ -81,6 +82,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3
         budget = round(targets[source])
         passes = min(budget // size, int(most)) if size else 0
         rows.append((source, size, targets[source], passes, budget - passes * size))
+    per_source = F.broadcast if len(rows) <= _BROADCAST_SOURCES else lambda frame: frame
     plan = spark.createDataFrame(rows, "source string, source_size long, target double, passes long, rest long")
 
     keyed = sized.withColumn("key", _key(seed)).withColumn("slice", F.floor(F.col("key") / (1 + F.col("key")) * slices))
@@ -97,7 +99,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3
     places = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
     end = (
         keyed.alias("k")
-        .join(last.alias("l"), F.expr("k.source <=> l.source AND k.slice = l.slice"))
+        .join(per_source(last.alias("l")), F.expr("k.source <=> l.source AND k.slice = l.slice"))
         .select("k.*", "before", "rest")
         .withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(places), F.lit(0)))
         .where("rest > before AND rest <= before + size")
@@ -108,7 +110,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3
     part = F.when(place < F.col("end"), F.col("size")).when(place == F.col("end"), F.col("cut")).otherwise(0)
     return (
         keyed.alias("k")
-        .join(ends.alias("p"), F.expr("k.source <=> p.source"))
+        .join(per_source(ends.alias("p")), F.expr("k.source <=> p.source"))
         .select("doc_id", "k.source", "size", "source_size", "target", (F.col("passes") * F.col("size") + part).alias("taken"))
     )
 
@@ -119,19 +121,16 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     The copy on which a source's budget ends keeps only its first words. Rows of one doc_id count as one document.
     n_chars, where there is such a column, is that of the text kept. Other columns stay as they are.
     """
-    taken = mix(docs, **settings).where("taken > 0").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")
+    taken = mix(docs, **settings).where("taken > 0").dropDuplicates(["doc_id"]).select("doc_id", "size", "taken")
+    copies = (
+        docs.select(whole_row(docs), F.col("doc_id").alias("id"))
+        .join(taken, F.col("id") == F.col("doc_id"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     )
-    copies = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size"))))
-    )
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    left = F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")
-    text = F.when(left < F.col("_size"), F.array_join(F.slice(words, 1, left.cast("int")), "")).otherwise(F.col("text"))
-    out = copies.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    words = F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    left = F.col("taken") - (F.col("copy") - 1) * F.col("size")
+    text = F.when(left < F.col("size"), F.array_join(F.slice(words, F.lit(1), left.cast("int")), "")).otherwise(F.col("row.text"))
+    return with_text(copies, docs, text)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -206,8 +206,8 @@ def join_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 
 def keep_first(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """The rows of `docs` without those that a row of smaller doc_id in their near-duplicate group stands for."""
-    later = near_groups(docs, words, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_later"))
-    return docs.join(later, F.col("doc_id") == F.col("_later"), "left_anti")
+    later = near_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -79,11 +79,16 @@ def month_end(month: str) -> Column:
 
 
 def theme_period(date_text: str | Column, periods: tuple[Period, ...]) -> Column:
-    """First period holding the row's ``yyyy-MM`` prefix, else ``other``."""
+    """First period holding the row's date, else ``other``.
+
+    A whole calendar year is matched on the first four characters alone, so a
+    row counts even where its month can't be read; a part of a year needs a
+    ``yyyy-MM`` prefix inside it.
+    """
     ym = iso_month_key(date_text)
     out = None
     for p in periods:
-        cond = ym.between(p.first_month, p.last_month)
+        cond = iso_year(date_text) == p.first_month[:4] if p.whole_year else ym.between(p.first_month, p.last_month)
         out = F.when(cond, F.lit(p.label)) if out is None else out.when(cond, F.lit(p.label))
     return out.otherwise(F.lit("other"))
 

@@ -71,17 +71,16 @@ def rounded_sums(df: DataFrame, by: list[str], measures: dict[str, Column]) -> D
 def ratio(num: Column, den: Column, scale: int = 1, places: int | None = None, decimal_inputs: bool = False) -> Column:
     """``num / den * scale`` rounded to ``places`` (halves away from zero), as a double.
 
-    The quotient is computed in decimal arithmetic, so a result that is
-    exactly a half at the last place rounds the same way on every engine.
-    NULL when ``den`` is 0 or NULL.
+    The rounded quotient is a whole-number division of decimals, so it is
+    rounded once and halves are exact. NULL when ``den`` is 0 or NULL.
     """
     n = num if decimal_inputs else num.cast("decimal(20,0)")
-    d = den if decimal_inputs else den.cast("decimal(20,0)")
-    q = F.try_divide(n * F.lit(scale).cast("decimal(10,0)"), d)
-    q = F.when(den != 0, q)
-    if places is not None:
-        q = F.round(q, places)
-    return q.cast("double")
+    d = F.nullif(den if decimal_inputs else den.cast("decimal(20,0)"), F.lit(0))
+    if places is None:
+        return (n * F.lit(scale).cast("decimal(10,0)") / d).cast("double")
+    twice = F.abs(n) * F.lit(2 * scale * 10**places).cast("decimal(12,0)") + F.abs(d)
+    units = F.call_function("div", twice, F.abs(d) * F.lit(2).cast("decimal(1,0)"))
+    return F.signum(n).cast("int") * F.signum(d).cast("int") * units / F.lit(float(10**places))
 
 
 def click_metrics(clicks: Column, impressions: Column, cost_micros: Column) -> dict[str, Column]:

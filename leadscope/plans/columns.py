@@ -96,13 +96,12 @@ def assign_lead_regions(spark: SparkSession, root: str, rules: Rules = DEFAULT_R
 
 
 def conversion_lags(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    return leads.where(flt.converted(rules)).select(
-        F.col("lead_id").alias("ID"), conversion_lag(rules).cast("int").alias("lag_days")
-    )
+    lag = F.when(flt.converted(rules), conversion_lag(rules).cast("int"))
+    return leads.select(F.col("lead_id").alias("ID"), lag.alias("lag_days"))
 
 
 def lead_conversion_lags(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Days from creation to conversion of every current converted lead (negative lags kept)."""
+    """Days from creation to conversion of every current lead; NULL unless converted (negative lags kept)."""
     return conversion_lags(tables_of(spark, root).leads(), rules)
 
 
@@ -144,8 +143,8 @@ FROM cur LEFT JOIN roster_countries rc ON rc.country = cur.COMMON_COUNTRY_NAME
 
 LEAD_CONVERSION_LAGS_SQL = f"""
 WITH {q.CURRENT_LEADS}
-SELECT ID, CAST(date_diff('day', {q.parsed('Created_Time')}, {q.parsed('ConversionDate')}) AS INTEGER) AS lag_days
-FROM cur WHERE {q.CONVERTED}
+SELECT ID, CASE WHEN {q.CONVERTED} THEN CAST(date_diff('day', {q.parsed('Created_Time')}, {q.parsed('ConversionDate')}) AS INTEGER) END AS lag_days
+FROM cur
 """
 
 REFERENCE_SQL = {

@@ -12,7 +12,7 @@ The named reports below fix their parameters and read a table folder.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadscope.functions import dates
@@ -205,36 +205,24 @@ def monthly_funnel(
     return funnel_counts(df, ["ym"], "lead_id", flt.converted(rules), "leads", "convs")
 
 
-def landing_page_ranking(
-    leads: DataFrame,
-    country: str,
-    prefix: str,
-    min_leads: int = 5,
-    k: int = 40,
-    rules: Rules = DEFAULT_RULES,
-) -> DataFrame:
-    """Organic landing paths by lead records per period, top ``k`` by 2025 leads."""
-    df = qualified_country_leads(leads, country, rules).where(
-        F.col("channel").isin(*rules.organic_narrow) & flt.lead_years(rules) & F.col("landing_url").isNotNull()
-    )
+def _landing_page_counts(leads: DataFrame, by: list[str], page_type: Column, rules: Rules, min_leads: int) -> DataFrame:
+    """Lead records and conversions per period of organic landing paths, from ``min_leads`` leads on."""
+    df = leads.where(F.col("channel").isin(*rules.organic_narrow) & flt.lead_years(rules) & F.col("landing_url").isNotNull())
     year = dates.crm_year("created_text")
-    parsed = dates.parse_crm_date("created_text")
-    h1 = parsed.between(dates.month_start("2026-01"), dates.month_end("2026-06"))
-    conv = flt.converted(rules)
+    h1 = dates.parse_crm_date("created_text").between(dates.month_start("2026-01"), dates.month_end("2026-06"))
     df = df.select(
+        *by,
         url_path("landing_url").alias("url_path"),
-        F.when(is_local_page("landing_url", (prefix,)), F.lit(f"Local /{prefix}/"))
-        .otherwise(F.lit("Global"))
-        .alias("page_type"),
+        page_type.alias("page_type"),
         "lead_id",
         (year == "2024").alias("in_2024"),
         (year == "2025").alias("in_2025"),
         h1.alias("in_h12026"),
-        conv.alias("conv"),
+        flt.converted(rules).alias("conv"),
     )
     counted = count_identities(
         df,
-        ["url_path", "page_type"],
+        [*by, "url_path", "page_type"],
         "lead_id",
         {
             "leads_2024": F.col("in_2024"),
@@ -245,7 +233,25 @@ def landing_page_ranking(
             "conv_h12026": F.col("in_h12026") & F.col("conv"),
         },
     )
-    kept = counted.where(F.col("leads_2024") + F.col("leads_2025") + F.col("leads_h12026") >= min_leads)
+    return counted.where(F.col("leads_2024") + F.col("leads_2025") + F.col("leads_h12026") >= min_leads)
+
+
+def landing_page_ranking(
+    leads: DataFrame,
+    country: str,
+    prefix: str,
+    min_leads: int = 5,
+    k: int = 40,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Organic landing paths by lead records per period, top ``k`` by 2025 leads.
+
+    Without a ``prefix`` the country has no pages of its own, and all are global.
+    """
+    page_type = F.lit("Global")
+    if prefix:
+        page_type = F.when(is_local_page("landing_url", (prefix,)), F.lit(f"Local /{prefix}/")).otherwise(page_type)
+    kept = _landing_page_counts(qualified_country_leads(leads, country, rules), [], page_type, rules, min_leads)
     return kept.orderBy(
         F.col("leads_2025").desc(), F.col("url_path").asc_nulls_first(), F.col("page_type").asc_nulls_first()
     ).limit(k)
@@ -437,6 +443,21 @@ def top_landing_pages(
     )
 
 
+def country_landing_pages(spark, root, k: int = 40, rules: Rules = DEFAULT_RULES):
+    """The landing-page report of every country in one pass, each with its own page prefix."""
+    leads = tables_of(spark, root).leads().where(flt.qualified_lead(rules) & F.col("country").isNotNull())
+    leads = leads.withColumn("country", F.lower("country"))
+    page_type = F.lit("Global")
+    for name, prefix in rules.country_prefixes.items():
+        own = (F.col("country") == name) & is_local_page("landing_url", (prefix,))
+        page_type = F.when(own, F.lit(f"Local /{prefix}/")).otherwise(page_type)
+    pages = _landing_page_counts(leads, ["country"], page_type, rules, 5)
+    best = Window.partitionBy("country").orderBy(
+        F.col("leads_2025").desc(), F.col("url_path").asc_nulls_first(), F.col("page_type").asc_nulls_first()
+    )
+    return pages.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k).drop("place")
+
+
 def funnel_summary_all_countries(spark, root, rules: Rules = DEFAULT_RULES):
     """Every country's paid-search people and converters by engine, brand flag and period, in one pass."""
     out = lead_funnel(

@@ -10,6 +10,8 @@ whole export log.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,7 +31,8 @@ def default_store(spark: SparkSession) -> str:
 
 
 def default_output(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/leadscope/tables/{name}"
+    """A new folder for each run, so that results read from an earlier run's table stay readable."""
+    return f"{shared_dir(spark)}/leadscope/tables/{name}/{uuid.uuid4().hex}"
 
 
 def materialise(df: DataFrame) -> DataFrame:
@@ -141,15 +144,23 @@ PASS2 = (
 def _country_tables(spark: SparkSession, root, name: str) -> TableSet:
     """The tables with this country's current leads and distinct spend rows materialised once."""
     t = tables_of(spark, root)
-    leads = materialise(t.leads().where(F.lower(F.col("country")) == name.lower()))
-    themes = materialise(t.themes().where(F.col("country") == name))
+    leads = _as_table(t.leads().where(F.lower(F.col("country")) == name.lower()), "country_leads")
+    themes = _as_table(t.themes().where(F.col("country") == name), "country_themes")
     return t.with_frame("leads", leads).with_frame("themes", themes)
 
 
+def _as_table(df: DataFrame, name: str) -> DataFrame:
+    """Write rows that several reports read as Parquet, so that each reads only its columns."""
+    path = default_output(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _run_reports(spark, tables: TableSet, names, name: str) -> DataFrame:
     long = None
     for report in names:
-        df = getattr(country, report)(spark, tables, country=name)
+        own = {"prefix": DEFAULT_RULES.country_prefixes.get(name.lower(), "")} if report == "top_landing_pages" else {}
+        df = getattr(country, report)(spark, tables, country=name, **own)
         part = to_long(df, report, name, _key_columns(df))
         long = part if long is None else long.unionByName(part)
     return long
@@ -195,7 +206,7 @@ def build_current_leads(spark: SparkSession, root: str, out: str) -> TableSet:
     current = latest_per_key(raw.select(*src), "ID", "Modified_Time")
     (
         current.withColumn(CREATED_MONTH, dates.crm_month_key("Created_Time"))
-        .repartition(CREATED_MONTH)
+        .hint("rebalance", F.col(CREATED_MONTH))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(CREATED_MONTH)
@@ -206,7 +217,8 @@ def build_current_leads(spark: SparkSession, root: str, out: str) -> TableSet:
 
 
 def _write_table(df: DataFrame, path: str, partition: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
+    rows = df.hint("rebalance", F.col(partition))  # large months get several tasks, small ones aren't scattered
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition).parquet(path)
 
 
 def ingest_paths(out: str) -> tuple[str, str]:
@@ -223,7 +235,7 @@ def _write_split(df: DataFrame, accepted, reason, out: str) -> None:
     (
         df.withColumn("reason", F.when(~accepted, reason))
         .withColumn("accepted", accepted)
-        .repartition("accepted", "ym")
+        .hint("rebalance", F.col("accepted"), F.col("ym"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("accepted", "ym")
@@ -231,6 +243,12 @@ def _write_split(df: DataFrame, accepted, reason, out: str) -> None:
     )
 
 
+def _accepted(spark: SparkSession, schema: T.StructType, out: str) -> DataFrame:
+    """The accepted rows; none if every row is in quarantine."""
+    both = T.StructType([*schema.fields, T.StructField("accepted", T.BooleanType())])
+    return spark.read.schema(both).parquet(f"{out}/rows").where("accepted").select(*schema.names)
+
+
 def ingest_leads_table(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Validate, de-duplicate and rename the lead exports; quarantine rows without a creation month."""
     raw = read_source(spark, root, "leads")
@@ -255,7 +273,7 @@ def ingest_leads_table(spark: SparkSession, root: str, out: str) -> DataFrame:
             T.StructField("ym", T.StringType()),
         ]
     )
-    return spark.read.schema(schema).parquet(ingest_paths(out)[0])
+    return _accepted(spark, schema, out)
 
 
 def ingest_leads(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -283,7 +301,7 @@ def ingest_themes_table(spark: SparkSession, root: str, out: str) -> DataFrame:
         canonical_schema("themes").fields
         + [T.StructField("channel", T.StringType()), T.StructField("ym", T.StringType())]
     )
-    return spark.read.schema(schema).parquet(ingest_paths(out)[0])
+    return _accepted(spark, schema, out)
 
 
 def ingest_themes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

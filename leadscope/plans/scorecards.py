@@ -601,9 +601,10 @@ def approx_region_month_counts(
     by the sketch, so their estimate is exact, and an empty set estimates 0.
     """
     df = leads.where(flt.qualified_lead(rules)).join(roster_countries.select("country", "region"), "country")
-    conv_email = F.when(flt.converted(rules), F.col("clean_email"))
+    email = F.concat(F.lit("="), F.col("clean_email"))  # the sketch passes over empty text
+    conv_email = F.when(flt.converted(rules), email)
     sketches = df.groupBy("region", creation_month(df).alias("ym")).agg(
-        F.hll_sketch_agg("clean_email", lg_k).alias("people"),
+        F.hll_sketch_agg(email, lg_k).alias("people"),
         F.hll_sketch_agg(conv_email, lg_k).alias("converters"),
     )
     return sketches.select(

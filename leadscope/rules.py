@@ -116,6 +116,13 @@ class Rules:
     trend_last_month: str = "2026-06"
 
     # Locale landing-page prefixes (a page is local when its path starts with one).
+    # Landing-page prefix of each country (lower case) that has pages of its own.
+    country_prefixes: dict[str, str] = field(
+        default_factory=lambda: {
+            "italy": "it", "saudi arabia": "sa", "germany": "de", "france": "fr", "spain": "es", "brazil": "br",
+            "netherlands": "nl", "united kingdom": "uk", "india": "in", "australia": "au", "south africa": "za", "japan": "jp",
+        }
+    )
     locale_prefixes: tuple[str, ...] = ("au", "br", "de", "es", "fr", "in", "it", "jp", "latam", "nl", "uk", "za")
 
     # Large markets left out of the family reports.

@@ -37,11 +37,12 @@ def apply_report_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state (``spark.checkpoint.dir``).
 
-    Jobs keep durable state only here, never in a machine-local folder.
+    Jobs keep durable state only here, never in a machine-local folder, and every
+    session with the same setting finds the same folder.
     """
-    found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None)
+    if not found and (own := spark.sparkContext.getCheckpointDir()):
+        found = own.rstrip("/").rpartition("/")[0]  # Spark makes a folder for each session in the one it is given
     if not found:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their state")
     return found.rstrip("/")

@@ -104,7 +104,7 @@ def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> list[tup
             F.count(F.lit(1)).alias("rows"),
             F.collect_set(F.struct("report", "period")).alias("parts"),
         )
-        .repartition("report", "period")
+        .hint("rebalance", F.col("report"), F.col("period"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report", "period")

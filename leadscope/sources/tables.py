@@ -25,59 +25,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-_SCANS: dict[tuple[str, int, str], tuple[tuple[int, ...], DataFrame]] = {}
-
-
-def _stamp(spark: SparkSession, path: str) -> tuple[int, ...] | None:
-    """Modification times of a path and its direct children: changes when files are written or replaced.
-
-    ``None`` for a missing path, which is then left to Spark's own error.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    status = fs.getFileStatus(p)
-    if not status.isDirectory():
-        return (status.getModificationTime(), status.getLen())
-    return (status.getModificationTime(), *sorted(c.getModificationTime() for c in fs.listStatus(p)))
-
-
 def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table (as delivered, source column names) from ``root``.
-
-    The scan (file listing and the schema read from the Parquet footers) is
-    reused within a session until the files change, so building many reports
-    over the same folder does not re-infer the same schema each time.
-    """
-    path = table_path(root, name)
-    key = (spark.sparkContext.applicationId, id(spark), path)
-    stamp = _stamp(spark, path)
-    hit = _SCANS.get(key)
-    if stamp is not None and hit is not None and hit[0] == stamp:
-        return hit[1]
-    df = spark.read.parquet(path)
-    _SCANS[key] = (stamp, df)
-    return df
-
-
-_CANONICAL: dict[tuple[str, int, str], tuple[DataFrame, DataFrame]] = {}
+    """Read one source table (as delivered, source column names) from ``root``, with all files it has now."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def scan(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table, check its declared schema and rename to canonical columns.
-
-    The renamed scan is reused for as long as the underlying source scan is.
-    """
-    raw = read_source(spark, root, name)
-    key = (spark.sparkContext.applicationId, id(spark), table_path(root, name))
-    hit = _CANONICAL.get(key)
-    if hit is not None and hit[0] is raw:
-        return hit[1]
-    df = to_canonical(raw, name)
-    _CANONICAL[key] = (raw, df)
-    return df
+    """Read one source table, check its declared schema and rename to canonical columns."""
+    return to_canonical(read_source(spark, root, name), name)
 
 
 def scan_leads(spark: SparkSession, root: str) -> DataFrame:
@@ -134,8 +89,15 @@ class TableSet:
     dedupe: bool = True
     frames: dict[str, DataFrame] = field(default_factory=dict)
     paths: dict[str, str] = field(default_factory=dict)
+    scans: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def _scan(self, name: str) -> DataFrame:
+        """The scan of a table, made once for as long as this object lives."""
+        if name not in self.scans:
+            self.scans[name] = self._new_scan(name)
+        return self.scans[name]
+
+    def _new_scan(self, name: str) -> DataFrame:
         if name in self.paths:
             raw = self.spark.read.parquet(self.paths[name])
             extra = [CREATED_MONTH] if name == "leads" and CREATED_MONTH in raw.columns else []

@@ -9,9 +9,7 @@ idempotent epoch sink, so a late day or month simply updates its own row.
 By default neither query sets a watermark: arbitrarily late rows are accepted,
 so the de-duplication state grows with the distinct rows seen. On a cluster,
 ``spark.sql.streaming.stateStore.providerClass`` should name the RocksDB
-provider so that state lives on local disk with incremental checkpoints. The
-daily roll-up can instead bound its state with ``late_days``, at the price of
-dropping rows for days older than that.
+provider so that state lives on local disk with incremental checkpoints.
 """
 
 from __future__ import annotations
@@ -61,34 +59,22 @@ def _start(df: DataFrame, result: str, checkpoint: str, available_now: bool) ->
     return writer.start()
 
 
-def daily_spend_updates(stats: DataFrame, late_days: int | None = None) -> DataFrame:
-    """Running daily sums per campaign over a stream of (canonical) statistics rows.
-
-    With ``late_days`` set, the state is bounded instead: a watermark that many
-    days behind the newest day seen lets Spark forget the de-duplication keys
-    and daily totals of older days, and rows for days behind the watermark are
-    dropped as late. Without it (the default) no day is ever dropped.
-    """
-    sums = [
+def daily_spend_updates(stats: DataFrame) -> DataFrame:
+    """Running daily sums per campaign over a stream of (canonical) statistics rows; late days count too."""
+    return stats.dropDuplicates().groupBy("date", "campaign_id").agg(
         F.sum("clicks").alias("clicks"),
         F.sum("impressions").alias("impressions"),
         F.sum("cost_micros").alias("cost_micros"),
-    ]
-    if late_days is None:
-        return stats.dropDuplicates().groupBy("date", "campaign_id").agg(*sums)
-    cols = stats.columns
-    timed = stats.withColumn("_day", F.col("date").cast("timestamp")).withWatermark("_day", f"{late_days} days")
-    out = timed.dropDuplicatesWithinWatermark(cols).groupBy("_day", "campaign_id").agg(*sums)
-    return out.select(F.col("_day").cast("date").alias("date"), "campaign_id", "clicks", "impressions", "cost_micros")
+    )
 
 
 def start_daily_spend(
     spark: SparkSession, source_dir: str, result: str, checkpoint: str,
-    max_files: int | None = None, available_now: bool = True, late_days: int | None = None,
+    max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Stream ad statistics files from ``source_dir`` into daily per-campaign totals at ``result``."""
     stats = to_canonical(_file_stream(spark, "ad_stats", source_dir, max_files), "ad_stats")
-    return _start(daily_spend_updates(stats, late_days), result, checkpoint, available_now)
+    return _start(daily_spend_updates(stats), result, checkpoint, available_now)
 
 
 def read_daily_spend(spark: SparkSession, result: str) -> DataFrame:

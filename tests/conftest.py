@@ -9,7 +9,10 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("leads", "themes", "ad_stats", "ad_groups", "campaigns", "region_roster", "roster_countries")
+TABLES = (
+    "leads", "themes", "ad_stats", "ad_groups", "campaigns", "region_roster", "roster_countries",
+    "search_terms", "impression_share", "ad_group_themes", "campaign_countries",
+)
 
 
 def data_dir(scale: str) -> str:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from leadscope.plans import ads, audits, cohorts, columns, country, scorecards
+from leadscope.plans import ads, audits, cohorts, columns, country, scorecards, search
 from tests.compare import assert_same_rows
 
-MODULES = (country, ads, cohorts, scorecards, audits, columns)
+MODULES = (country, ads, cohorts, scorecards, audits, columns, search)
 CASES = [(m, name) for m in MODULES for name in getattr(m, "REFERENCE_SQL", {})]
 
 

@@ -53,17 +53,3 @@ def test_daily_spend_counts_redelivered_rows_once(spark, scratch_dir):
     spend_streams.start_daily_spend(spark, src, result, ckpt).awaitTermination()
     got = {(r["date"], r["campaign_id"]): (r["clicks"], r["impressions"], r["cost_micros"]) for r in spend_streams.read_daily_spend(spark, result).collect()}
     assert got == {(day, 7): (3, 15, 1_500_000), (dt.date(2025, 4, 30), 7): (4, 8, 2_000_000)}
-
-
-def test_daily_spend_with_bounded_state(spark, scratch_dir):
-    src, result, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "result", "ckpt"))
-    day = dt.date(2025, 5, 1)
-    rows = [(day, 7, 70, "SEARCH", 2, 10, 1_000_000), (day, 7, 71, "CONTENT", 1, 5, 500_000)]
-    write_file(spark, rows, src, "ad_stats")
-    spend_streams.start_daily_spend(spark, src, result, ckpt, late_days=30).awaitTermination()
-    write_file(spark, rows, src, "ad_stats")
-    write_file(spark, [(dt.date(2025, 4, 30), 7, 70, "SEARCH", 4, 8, 2_000_000)], src, "ad_stats")
-    spend_streams.start_daily_spend(spark, src, result, ckpt, late_days=30).awaitTermination()
-    got = {(r["date"], r["campaign_id"]): (r["clicks"], r["cost_micros"]) for r in spend_streams.read_daily_spend(spark, result).collect()}
-    # Within the 30-day allowance the re-delivery counts once and the late day is kept.
-    assert got == {(day, 7): (3, 1_500_000), (dt.date(2025, 4, 30), 7): (4, 2_000_000)}

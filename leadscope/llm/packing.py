@@ -50,6 +50,11 @@ def encoder(vocabulary: str):
     return encode
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    cuts = np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32)
+    return pa.ListArray.from_arrays(cuts, np.concatenate([np.zeros(0, "<u4"), *parts]).view(np.int32))
+
+
 def pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, with_ids: bool = False) -> DataFrame:
     """Tokenise every row of `docs` (columns doc_id, text) and cut documents longer than `length`.
 
@@ -77,10 +82,10 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 2, wi
             "length": pa.array(out["length"], pa.int64()),
             "ids_crc32": pa.array(out["crc"], pa.int64()),
         }
-        return found | ({"ids": pa.array(out["ids"], pa.list_(pa.int64()))} if with_ids else {})
+        return found | ({"ids": _lists(out["ids"])} if with_ids else {})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
+    schema = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return map_texts(docs.select("doc_id", "text"), work, schema)
 
 

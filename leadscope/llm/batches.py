@@ -1,4 +1,4 @@
-"""Run a function over Arrow batches of a DataFrame, a few megabytes of text at a time."""
+"""Run a function over Arrow batches of a DataFrame, a megabyte of text at a time."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
@@ -24,12 +24,14 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = TEXT_BYTES) -
         at = to
 
 
-def map_texts(frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text") -> DataFrame:
+def map_texts(
+    frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text", limit: int = TEXT_BYTES
+) -> DataFrame:
     """Apply `work` to slices of the batches of `frame`; it returns the output columns by name."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, limit):
                 yield pa.RecordBatch.from_pydict(work(part))
 
     return frame.mapInArrow(run, schema)

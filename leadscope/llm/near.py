@@ -21,6 +21,7 @@ from leadscope.llm.sketch import cells_for, maybe_repeated, repeated_cells, text
 from leadscope.llm.words import inside, mix, split_words, window_hashes
 
 BLOCK = 1024
+_BROADCAST_IDS = 1_000_000
 
 
 def shingles(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -206,7 +207,9 @@ def join_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
 
 def keep_first(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """The rows of `docs` without those that a row of smaller doc_id in their near-duplicate group stands for."""
-    later = near_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id")
+    later = near_groups(docs, words, percent).where("doc_id <> component_id").select("doc_id").checkpoint()
+    if later.count() <= _BROADCAST_IDS:  # then no text moves
+        later = F.broadcast(later)
     return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -120,7 +120,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Trees
         return {"label": part.column("label"), "x": pa.FixedSizeListArray.from_arrays(x.ravel(), x.shape[1]).cast(pa.list_(pa.float64()))}
 
     rows = map_texts(chosen(docs, labels, max_examples).select("text", "label"), work, "label int, x array<double>").toPandas()
-    x = np.array(rows["x"].tolist()).reshape(len(rows), -1)
+    x = np.array(rows["x"].tolist()).reshape(len(rows), len(_CLASSES) + 6)
     return boost(x, (rows["label"].to_numpy() > 0).astype(float))
 
 

@@ -53,14 +53,23 @@ def repeated_cells(
     With several `rows` each value has a cell in every row, and a false alarm needs a clash in all of them.
     """
 
+    def held(pending: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.sort(np.concatenate(pending))
+        cuts = np.searchsorted(found, np.arange(0, cells + 1, 1 << _RANGE_BITS))
+        some = np.flatnonzero(np.diff(cuts))
+        short = [_short(found[cuts[k] : cuts[k + 1]] - np.uint32(k << _RANGE_BITS)) for k in some]
+        return pa.RecordBatch.from_pydict({"part": pa.array(some, pa.int64()), "cells": pa.array(short, pa.binary())})
+
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending: list[np.ndarray] = []
         for batch in batches:
             for part in slices(batch):
-                found = np.sort(np.concatenate(_cells(values(part), cells, rows)).astype(np.uint32))
-                cuts = np.searchsorted(found, np.arange(0, cells + 1, 1 << _RANGE_BITS))
-                some = np.flatnonzero(np.diff(cuts))
-                held = [_short(found[cuts[k] : cuts[k + 1]] - np.uint32(k << _RANGE_BITS)) for k in some]
-                yield pa.RecordBatch.from_pydict({"part": pa.array(some, pa.int64()), "cells": pa.array(held, pa.binary())})
+                pending.append(np.concatenate(_cells(values(part), cells, rows)).astype(np.uint32))
+                if sum(map(len, pending)) >= 1 << 20:
+                    yield held(pending)
+                    pending = []
+        if pending:
+            yield held(pending)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, once, twice = None, None, None

@@ -91,7 +91,7 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
         head = np.ones(len(late), bool)
         head[1:] = (run_id[1:] != run_id[:-1]) | (run_at[1:] > run_at[:-1] + 1)
         heads = np.flatnonzero(head)
-        lengths = np.append(run_at[np.append(heads[1:], len(late)) - 1] - run_at[heads] + 1, np.zeros(0, np.int64))
+        lengths = run_at[np.append(heads[1:], len(late))[: len(heads)] - 1] - run_at[heads] + 1
         return {
             "a": np.concatenate([a[new].view(np.int64), run_id[heads]]),
             "b": np.concatenate([b[new].view(np.int64), run_at[heads]]),
@@ -101,7 +101,12 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
             "again": np.repeat([False, True], [int(new.sum()), len(heads)]),
         }
 
-    found = map_texts(docs.select("doc_id", "text"), candidates, "a long, b long, doc_id long, start int, count int, again boolean")
+    found = map_texts(
+        docs.select("doc_id", "text"),
+        candidates,
+        "a long, b long, doc_id long, start int, count int, again boolean",
+        limit=4 << 20,
+    )
     earliest = F.min(F.struct("doc_id", "start")).over(Window.partitionBy("a", "b", "again"))
     return found.withColumn("first", earliest).where(F.col("again") | (F.struct("doc_id", "start") != F.col("first"))).select(
         "doc_id", "start", "count"

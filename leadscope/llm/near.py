@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm.batches import map_texts
@@ -181,20 +181,46 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
 def join_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Links (columns a, b) that connect the similar sets of each block.
 
-    Small blocks share tasks. A block of over BLOCK sets is cut into parts, and every two parts meet in a task of
-    their own, so no task holds more than two parts however large the block is.
+    Small blocks share tasks. A block of over BLOCK sets is cut into parts, and no task holds more than two of them. At
+    first every part only meets part 0, which joins the many copies of one text into one group, in work that grows with
+    their number. Sets of that group need not meet again; the others then meet each other and the group.
     """
-    sizes = blocks.groupBy("root").agg(F.count("*").alias("members"))
+    sized = blocks.join(blocks.groupBy("root").agg(F.count("*").alias("members")), "root")
     tasks = max(1, blocks.count() // (BLOCK // 2))
     parts = F.ceil(F.col("members") / BLOCK).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), parts - 1), lambda k: F.struct(F.col("root").alias("block"), F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))
+    partners = F.when(part == 0, F.sequence(F.lit(1), parts - 1)).otherwise(F.array(F.lit(0)))
     small = F.array(F.struct(F.pmod(F.xxhash64("root"), F.lit(tasks)).alias("block"), F.lit(-1).alias("i"), F.lit(-1).alias("j")))
-    dealt = (
-        sets.join(blocks, "node")
-        .join(sizes, "root")
-        .select("node", "n_shingles", "runs", F.explode(F.when(parts > 1, pairs).otherwise(small)).alias("task"))
+    dealt = sized.select("node", F.explode(F.when(parts > 1, _meetings(part, partners)).otherwise(small)).alias("task"))
+    links = _link(sets, dealt, percent).checkpoint()
+
+    large = sized.where(F.col("members") > BLOCK)
+    if large.isEmpty():
+        return links
+    grouped = large.join(components(links).withColumnRenamed("root", "group"), "node", "left").withColumn("group", F.coalesce("group", "node"))
+    main = (
+        grouped.groupBy("root", "group")
+        .agg(F.count("*").alias("n"))
+        .groupBy("root")
+        .agg(F.max(F.struct("n", "group")).alias("main"))
     )
+    inside, outside = F.col("main.n"), F.col("members") - F.col("main.n")
+    first, rest = F.ceil(inside / BLOCK).cast("int"), F.ceil(outside / BLOCK).cast("int")
+    member = F.col("group") == F.col("main.group")
+    part = F.when(member, F.pmod(F.xxhash64("node"), first)).otherwise(first + F.pmod(F.xxhash64("node"), rest)).cast("int")
+    partners = F.sequence(F.when(member, first).otherwise(F.lit(0)), first + rest - 1)
+    left = grouped.join(main, "root").where(outside > 0)
+    dealt = left.select("node", F.explode(_meetings(part, F.filter(partners, lambda k: k != part))).alias("task"))
+    return links.union(_link(sets, dealt, percent))
+
+
+def _meetings(part: Column, partners: Column) -> Column:
+    """The tasks in which a part of a block (column root) meets each of its partners."""
+    return F.transform(partners, lambda k: F.struct(F.col("root").alias("block"), F.least(k, part).alias("i"), F.greatest(k, part).alias("j")))
+
+
+def _link(sets: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Links between the similar sets of each task; `dealt` has a row for each node and task."""
 
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
@@ -202,7 +228,8 @@ def join_blocks(sets: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
         out = pd.DataFrame({"a": group["node"], "b": group["node"].to_numpy()[found]})
         return out[out["a"] != out["b"]]
 
-    return dealt.groupBy("task.block", "task.i", "task.j").applyInPandas(link, "a long, b long")
+    rows = sets.join(dealt, "node").select("node", "n_shingles", "runs", "task")
+    return rows.groupBy("task.block", "task.i", "task.j").applyInPandas(link, "a long, b long")
 
 
 def keep_first(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:

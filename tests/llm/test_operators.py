@@ -58,6 +58,23 @@ def test_near_groups_match_all_pairs(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(root)
 
 
+def test_large_blocks_match_one_block(spark, monkeypatch):
+    draw = random.Random(9)
+    base = [f"v{k}" for k in range(60)]
+    texts = []
+    for _ in range(60):  # made-up near copies, some so changed that only other copies link them
+        copy = base[:]
+        for place in draw.sample(range(40, 60), draw.randint(0, 4)):
+            copy[place] = f"x{draw.randint(0, 3)}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(base[:30] + [f"y{k % 3}{n}" for n in range(25 + k)]) for k in range(12)]
+    whole = {k: r["component_id"] for k, r in collected(near.near_groups(rows_of(spark, texts))).items()}
+    monkeypatch.setattr(near, "BLOCK", 4)
+    cut = {k: r["component_id"] for k, r in collected(near.near_groups(rows_of(spark, texts))).items()}
+    assert cut == whole
+    assert 1 < len(set(whole.values())) < len(texts)
+
+
 def test_trie_join_matches_all_pairs():
     draw = np.random.default_rng(5)
     sets = [np.unique(draw.integers(0, 40, draw.integers(3, 30))) for _ in range(150)]

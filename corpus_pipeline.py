@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm import lines, mixing, near, packing, toxicity
 from leadscope.llm.examples import training_labels
+from leadscope.session import shared_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -46,8 +49,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents under `root`; what each returns is written to the shared folder and read again."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, root).checkpoint()
+    """Apply all stages to the documents under `root`; what each returns is written to a new folder in the shared one and read again."""
+    docs, folder = spark.read.parquet(f"{root}/documents.parquet"), f"{shared_dir(spark)}/corpus-{uuid.uuid4().hex}"
+    for number, (_, stage) in enumerate(STAGES):
+        found = stage(spark, docs, root)
+        found.write.parquet(f"{folder}/{number}")
+        docs = spark.read.schema(found.schema).parquet(f"{folder}/{number}")
     return docs

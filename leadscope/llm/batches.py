@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
@@ -24,6 +26,16 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = TEXT_BYTES) -
         at = to
 
 
+def map_batches(frame: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema) -> DataFrame:
+    """`mapInArrow` with batches of about BATCH_BYTES, so that long texts don't fill an executor's memory.
+
+    This is a setting of the session; a value that the session already has stays.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    return frame.mapInArrow(run, schema)
+
+
 def map_texts(
     frame: DataFrame, work: Callable[[pa.RecordBatch], dict], schema: str, text: str = "text", limit: int = TEXT_BYTES
 ) -> DataFrame:
@@ -34,7 +46,7 @@ def map_texts(
             for part in slices(batch, text, limit):
                 yield pa.RecordBatch.from_pydict(work(part))
 
-    return frame.mapInArrow(run, schema)
+    return map_batches(frame, run, schema)
 
 
 def whole_row(docs: DataFrame) -> Column:

@@ -19,12 +19,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.batches import map_texts
+from leadscope.llm.batches import map_batches, map_texts
 
 # How a byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@lru_cache(2)
+def library(vocabulary: str):
+    """The tokenizers library's own tokenizer; made only where a text needs it, as it holds much memory."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(vocabulary)
+
+
 @lru_cache(2)
 def encoder(vocabulary: str):
     """A function from text to token ids for the contents of a byte-level BPE tokenizer file.
@@ -32,7 +40,6 @@ def encoder(vocabulary: str):
     The ids are those of the tokenizers library; texts that hold one of its special tokens go through that library.
     """
     import tiktoken
-    from tokenizers import Tokenizer
 
     spec = json.loads(vocabulary)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves in the file
@@ -40,11 +47,10 @@ def encoder(vocabulary: str):
     special = [t["content"] for t in spec["added_tokens"]]
     ranks = {bytes(letters[c] for c in t): k for t, k in spec["model"]["vocab"].items() if t not in special}
     fast = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    full = Tokenizer.from_str(vocabulary)
 
     def encode(text: str) -> list[int]:
         if any(t in text for t in special):
-            return full.encode(text, add_special_tokens=False).ids
+            return library(vocabulary).encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 
     return encode
@@ -139,7 +145,7 @@ def pack(cut: DataFrame, length: int = 1024, open_sequences: int = 1024) -> Data
 
     order = F.xxhash64(F.col("doc_id").cast("string"))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in cut.schema) + ", sequence_id long, offset long"
-    return cut.repartition(order).sortWithinPartitions(order, "doc_id", "piece", "start", "length").mapInArrow(run, schema)
+    return map_batches(cut.repartition(order).sortWithinPartitions(order, "doc_id", "piece", "start", "length"), run, schema)
 
 
 def packing(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

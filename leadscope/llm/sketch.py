@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadscope.llm.batches import slices
+from leadscope.llm.batches import map_batches, slices
 from leadscope.llm.words import mix
 
 _RANGE_BITS = 20
@@ -91,7 +91,7 @@ def repeated_cells(
             yield bits()
 
     merged = (
-        docs.mapInArrow(sketch, "part long, cells binary")
+        map_batches(docs, sketch, "part long, cells binary")
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(merge, "part long, bits binary")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadscope.llm.batches import map_texts, slices
+from leadscope.llm.batches import map_batches, map_texts, slices
 from leadscope.llm.examples import chosen, fold, training_labels
 from leadscope.llm.words import mix, text_bytes
 
@@ -254,7 +254,7 @@ def keep_clean(docs: DataFrame, index: Index, below: float) -> DataFrame:
                 votes = own.votes(*own.nearest(text, term, weight, part.num_rows, own.neighbours))
                 yield part.filter(pa.array(own.score(votes) < below))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def toxicity(spark: SparkSession, root: str) -> DataFrame:

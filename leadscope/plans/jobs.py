@@ -21,7 +21,7 @@ from leadscope.functions.text import resolve_source
 from leadscope.plans import ads, cohorts, country, scorecards
 from leadscope.rules import DEFAULT_RULES, Rules, comparison_months
 from leadscope.session import shared_dir
-from leadscope.sinks.reports import read_report, read_reports, to_long, write_reports
+from leadscope.sinks.reports import partition_marks, read_report, read_reports, to_long, write_reports
 from leadscope.sources.schemas import LEADS_COLUMNS, canonical_schema, check_schema, to_canonical
 from leadscope.sources.tables import CREATED_MONTH, TableSet, latest_per_key, read_source, tables_of
 
@@ -169,11 +169,15 @@ def _run_reports(spark, tables: TableSet, names, name: str) -> DataFrame:
 def country_deep_dive_pass1(
     spark: SparkSession, root, country_name: str = country.DEFAULT_COUNTRY, store: str | None = None
 ) -> DataFrame:
-    """The seventeen spend and funnel reports of one country, stored with the country as period."""
+    """The seventeen spend and funnel reports of one country, stored with the country as period.
+
+    A report that has no rows any more loses its old ones.
+    """
     store = store or default_store(spark)
     t = _country_tables(spark, root, country_name)
     long = _run_reports(spark, t, PASS1_SPEND + PASS1_FUNNEL, country_name)
-    return _store_and_read(spark, long, store)
+    marks = partition_marks(spark, [*PASS1_SPEND, *PASS1_FUNNEL], country_name)
+    return _store_and_read(spark, long.unionByName(marks), store)
 
 
 def country_deep_dive_pass2(
@@ -186,7 +190,8 @@ def country_deep_dive_pass2(
     perf = ads.ad_performance_by_month(t.ad_stats(), t.ad_groups(), t.campaigns(), t.themes(), country_name)
     perf = perf.select("ym", "clicks", "impressions", "spend_inr", "avg_cpc_inr", "ctr_pct")
     long = long.unionByName(to_long(perf, "monthly_ad_performance", country_name, ["ym"]))
-    return _store_and_read(spark, long, store)
+    marks = partition_marks(spark, [*PASS2, "monthly_ad_performance"], country_name)
+    return _store_and_read(spark, long.unionByName(marks), store)
 
 
 # ------------------------------------------------------------ ingest

@@ -9,7 +9,8 @@ replace only the (report, period) partitions present in the written rows
 (dynamic partition overwrite), so rewriting a report leaves every other report
 and period untouched, and writing the same rows twice equals writing them
 once. An empty report is refused: a dynamic overwrite with no rows would
-silently keep the stale partition.
+silently keep the stale partition. A job that stores many reports, some of
+which may have become empty, adds :func:`partition_marks`.
 """
 
 from __future__ import annotations
@@ -118,6 +119,14 @@ def write_reports(long: DataFrame, store: str, fmt: str = "parquet") -> list[tup
     return sorted((p["report"], p["period"]) for p in metrics["parts"])
 
 
+def partition_marks(spark: SparkSession, reports: list[str], period: str) -> DataFrame:
+    """One row without a metric per report, to replace its old rows even if it has no new ones; readers skip it."""
+    return spark.createDataFrame(
+        [(report, period, None, None, None, None) for report in reports],
+        "report string, period string, row_key string, metric string, value_num double, value_text string",
+    )
+
+
 def write_report(
     df: DataFrame, path: str, report: str, period: str, key_cols: list[str],
     drop_cols: tuple[str, ...] = (), fmt: str = "parquet",
@@ -137,7 +146,7 @@ def read_reports(spark: SparkSession, store: str, fmt: str = "parquet") -> DataF
     reader = spark.read.schema(REPORT_SCHEMA).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", "true")
-    return reader.load(store).select(*LONG_COLUMNS)
+    return reader.load(store).where(F.col("metric").isNotNull()).select(*LONG_COLUMNS)
 
 
 def read_report(spark: SparkSession, store: str, report: str, period: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from leadscope.plans import cohorts, jobs, scorecards
 from leadscope.sinks.reports import read_reports
-from leadscope.sources.tables import read_source
+from leadscope.sources.tables import read_source, tables_of
 from tests.compare import normalise
 
 
@@ -119,3 +119,13 @@ def test_reports_over_merged_snapshots_agree(spark, sf001, scratch_dir):
     tables = TableSet(spark, sf001).with_frame("leads", merged)
     a = normalise(country.channel_mix_first_touch(spark, tables).collect())
     assert a == normalise(country.channel_mix_first_touch(spark, sf001).collect())
+
+
+def test_country_report_without_rows_loses_its_old_ones(spark, sf001, scratch_dir):
+    store = os.path.join(scratch_dir, "reports")
+    before = {r["report"] for r in jobs.country_deep_dive_pass1(spark, sf001, "Italy", store).select("report").distinct().collect()}
+    assert {"google_nonbrand_spend", "channel_profile"} <= before
+    tables = tables_of(spark, sf001)
+    jobs.country_deep_dive_pass1(spark, tables.with_frame("themes", tables.themes().where("false")), "Italy", store)
+    after = {r["report"] for r in read_reports(spark, store).select("report").distinct().collect()}
+    assert after == before - set(jobs.PASS1_SPEND)

@@ -298,42 +298,60 @@ def family_region_counts(
 
 
 # ------------------------------------------------------------ named reports
+# The five components take a product family (IDM or SIEM), by the rules of the family scorecard.
 
 
 def _tables(spark: SparkSession, root):
     return tables_of(spark, root)
 
 
-def _lead_component(spark, root, month, ytd_months, measures, rules):
+def _lead_component(spark, root, month, ytd_months, measures, rules, family):
     t = _tables(spark, root)
     months = tuple(ytd_months) if ytd_months else (month,)
-    out = region_lead_measures(t.leads(), t.roster_countries(), {"cur": months}, False, rules)
+    out = region_lead_measures(t.leads(), t.roster_countries(), {"cur": months}, family is not None, rules)
+    if family is not None:
+        out = out.where(F.col("family") == family)
     return out.select("region", *[F.col(src).alias(dst) for src, dst in measures.items()])
 
 
-def region_qualified_funnel(spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES):
+def _family_spend(themes, months, family, measure, rules):
+    out = country_spend_measures(themes, {"cur": months}, True, rules)
+    return out.where(F.col("family") == family).select("country", measure)
+
+
+def region_qualified_funnel(
+    spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES, family: str | None = None
+):
     """Distinct qualified people and converters by report region for a month (or month list)."""
-    out = _lead_component(spark, root, month, months, {"q_leads": "leads", "q_convs": "convs", "q_rows": "q_rows"}, rules)
+    out = _lead_component(spark, root, month, months, {"q_leads": "leads", "q_convs": "convs", "q_rows": "q_rows"}, rules, family)
     return out.where(F.col("q_rows") == 1).drop("q_rows")
 
 
-def region_all_funnel(spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES):
+def region_all_funnel(
+    spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES, family: str | None = None
+):
     """Distinct people and converters by report region under the base hygiene rule only."""
-    return _lead_component(spark, root, month, months, {"all_leads": "leads", "all_convs": "convs"}, rules)
+    return _lead_component(spark, root, month, months, {"all_leads": "leads", "all_convs": "convs"}, rules, family)
 
 
-def region_paid_conversions(spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES):
+def region_paid_conversions(
+    spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES, family: str | None = None
+):
     """Distinct non-brand paid-search qualified people and converters by report region."""
     out = _lead_component(
-        spark, root, month, months, {"sem_leads": "sem_leads", "sem_convs": "sem_convs", "sem_rows": "sem_rows"}, rules
+        spark, root, month, months, {"sem_leads": "sem_leads", "sem_convs": "sem_convs", "sem_rows": "sem_rows"}, rules, family
     )
     return out.where(F.col("sem_rows") == 1).drop("sem_rows")
 
 
-def region_paid_spend(spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES):
+def region_paid_spend(
+    spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES, family: str | None = None
+):
     """Non-brand paid-search USD spend per campaign country, without the known duplicate spend."""
     t = _tables(spark, root)
     ms = tuple(months) if months else (month,)
+    if family is not None:
+        return _family_spend(t.themes(), ms, family, "spend_usd", rules)
     ym = dates.iso_month_key("date_text")
     df = with_resolved_channel(t.themes()).where(
         ym.isin(*ms)
@@ -344,10 +362,14 @@ def region_paid_spend(spark: SparkSession, root: str, month: str = "2026-06", mo
     return df.groupBy("country").agg(round_whole(F.sum("cost_usd")).alias("spend_usd"))
 
 
-def region_paid_leads(spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES):
+def region_paid_leads(
+    spark: SparkSession, root: str, month: str = "2026-06", months=None, rules: Rules = DEFAULT_RULES, family: str | None = None
+):
     """Non-brand paid-search attributed leads per campaign country."""
     t = _tables(spark, root)
     ms = tuple(months) if months else (month,)
+    if family is not None:
+        return _family_spend(t.themes(), ms, family, "sem_leads", rules)
     df = with_resolved_channel(t.themes()).where(
         dates.iso_month_key("date_text").isin(*ms)
         & is_non_brand("theme", rules)

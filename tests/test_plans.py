@@ -81,3 +81,18 @@ def test_lead_reports_stay_in_whole_stage_codegen(spark, sf001):
     for op in ("Filter (", "HashAggregate("):
         lines = [ln for ln in text.splitlines() if re.search(r"(^|\+- |: )(\*\(\d+\) )?" + re.escape(op), ln.strip())]
         assert lines and all("*(" in ln for ln in lines), op
+
+
+def test_components_of_a_family_match_its_scorecard(spark, sf001):
+    card = {r["region"]: r for r in scorecards.family_scorecard(spark, sf001).where("family = 'SIEM'").collect()}
+    for report, column, measure in (
+        (scorecards.region_qualified_funnel, "leads", "q_leads"),
+        (scorecards.region_all_funnel, "convs", "all_convs"),
+        (scorecards.region_paid_conversions, "sem_convs", "sem_convs"),
+    ):
+        found = {r["region"]: r[column] for r in report(spark, sf001, family="SIEM").collect()}
+        assert found and {k: found.get(k, 0) for k in card} == {k: r[measure] for k, r in card.items()}
+    keys = {r["themes_key"]: r["region"] for r in scorecards.tables_of(spark, sf001).roster().collect()}
+    for report, measure in ((scorecards.region_paid_spend, "spend_usd"), (scorecards.region_paid_leads, "sem_leads")):
+        found = {keys[r["country"]]: r[measure] for r in report(spark, sf001, family="SIEM").collect() if r["country"] in keys}
+        assert found and {k: found.get(k) or 0 for k in card} == {k: r[measure] for k, r in card.items()}

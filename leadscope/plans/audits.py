@@ -250,6 +250,23 @@ def late_conversion_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT
 
 
 
+def brand_variant_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Themes that speak of the brand but aren't on the brand list, with the spend and leads they count as non-brand."""
+    t = tables_of(spark, root)
+    variant = F.lower("theme").contains("brand") & is_non_brand("theme", rules)
+    listed = F.col("lead_type") == rules.lead_type
+    spend = t.themes().where(variant).groupBy("theme").agg(
+        F.sum(F.when(listed, F.col("cost_usd"))).alias("spend_usd"),
+        F.sum(F.when(listed, F.col("attributed_leads"))).alias("attributed_leads"),
+    )
+    people = count_identities(t.leads().where(variant), ["theme"], "email", {"crm_leads": flt.qualified_lead(rules)})
+    return spend.join(people, "theme", "full").select(
+        "theme",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("decimal(28,2)").alias(c) for c in ("spend_usd", "attributed_leads")],
+        F.coalesce("crm_leads", F.lit(0)).alias("crm_leads"),
+    )
+
+
 # ------------------------------------------------------------ reference SQL (DuckDB)
 
 SOURCE_COLUMN_DRIFT_SQL = f"""
@@ -362,7 +379,24 @@ j AS (
 SELECT *, {q.exact_ratio('spend_usd * 100', 'convs * 100', 1, 2)} AS cost_per_conv_usd FROM j
 """
 
+BRAND_VARIANT_AUDIT_SQL = f"""
+WITH {q.CURRENT_LEADS}, {q.DISTINCT_THEMES},
+v AS (
+  SELECT theme FROM (SELECT Theme AS theme FROM themes UNION SELECT FIRST_SRC_THEME FROM cur)
+  WHERE theme ILIKE '%brand%' AND theme NOT IN {q.BRAND}
+),
+s AS (
+  SELECT Theme AS theme, sum(Cost) AS c, sum(Valid_Sales_Leads_First_Source) AS n
+  FROM dth WHERE Lead_Type = 'All Leads' GROUP BY 1
+),
+l AS (SELECT FIRST_SRC_THEME AS theme, COUNT(DISTINCT Email) AS n FROM cur WHERE {q.QUALIFIED} GROUP BY 1)
+SELECT v.theme, CAST(COALESCE(s.c, 0) AS DECIMAL(28, 2)) AS spend_usd,
+       CAST(COALESCE(s.n, 0) AS DECIMAL(28, 2)) AS attributed_leads, COALESCE(l.n, 0) AS crm_leads
+FROM v LEFT JOIN s ON s.theme = v.theme LEFT JOIN l ON l.theme = v.theme
+"""
+
 REFERENCE_SQL = {
+    "brand_variant_audit": BRAND_VARIANT_AUDIT_SQL,
     "cost_per_conversion": COST_PER_CONVERSION_SQL,
     "source_column_drift": SOURCE_COLUMN_DRIFT_SQL,
     "duplicate_spend_audit": DUPLICATE_SPEND_AUDIT_SQL,

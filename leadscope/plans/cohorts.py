@@ -108,6 +108,30 @@ def cohort_grid(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return dense.select("*", *rates)
 
 
+def report_sheet(grid: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The cohort grid as display text: a row per metric and year, a column per country and one for the total.
+
+    Conversion cells read ``12 (4.5%)``; the rate is rounded once, in whole
+    numbers, with halves to even. A dash stands where there were no leads at all.
+    """
+    tenths, rest = F.expr("n * 1000 div leads"), F.col("n") * 1000 % F.col("leads")
+    up = (2 * rest > F.col("leads")) | ((2 * rest == F.col("leads")) & (tenths % 2 == 1))
+    rounded = tenths + up.cast("long")
+    rate = F.concat(F.expr("n || ' ('"), F.format_string("%d.%d%%)", F.floor(rounded / 10), rounded % 10))
+    cell = (
+        F.when(F.col("metric") == "Leads", F.col("n").cast("string"))
+        .when(F.col("leads") == 0, F.lit("—"))
+        .otherwise(rate)
+    )
+    metrics = {"Leads": "leads", **{f"{d}d Convs": f"convs_{d}d" for d in rules.cohort_horizons}}
+    cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).alias("n")) for m, c in metrics.items()])
+    long = grid.select("country", "yr", "leads", F.explode(cells).alias("c")).select("country", "yr", "leads", "c.*")
+    countries = (*rules.cohort_countries, rules.cohort_total_label)
+    return long.withColumn("cell", cell).groupBy("metric", "yr").agg(
+        *[F.max(F.when(F.col("country") == c, F.col("cell"))).alias(c.lower().replace(" ", "_")) for c in countries]
+    )
+
+
 def maturity_counts(leads: DataFrame, as_of: date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per country and year, people with a row whose conversion window of N days closed by ``as_of``."""
     df = cohort_leads(leads, rules).where(F.col("country").isin(*rules.cohort_countries))
@@ -155,6 +179,11 @@ def conversion_cohort_matrix(spark: SparkSession, root: str, rules: Rules = DEFA
     return cohort_grid(tables_of(spark, root).leads(), rules)
 
 
+def cohort_report_sheet(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The conversion cohorts as readers see them: metrics and years down, countries across."""
+    return report_sheet(cohort_grid(tables_of(spark, root).leads(), rules), rules)
+
+
 def cohort_maturity(
     spark: SparkSession, root: str, as_of: str = "2026-07-31", rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -201,6 +230,25 @@ SELECT *, {q.exact_ratio('convs_30d', 'leads', 100, 1)} AS rate_30d, {q.exact_ra
 FROM d
 """
 
+_SHEET_CELL = """CASE WHEN metric = 'Leads' THEN CAST(n AS VARCHAR) WHEN leads = 0 THEN '—'
+  ELSE n || ' (' || CAST(round_even(CAST(n * 100 AS DECIMAL(18, 4)) / leads, 1) AS DECIMAL(18, 1)) || '%)' END"""
+
+COHORT_REPORT_SHEET_SQL = f"""
+WITH grid AS ({CONVERSION_COHORT_MATRIX_SQL}),
+l AS (
+  SELECT country, yr, leads, 'Leads' AS metric, leads AS n FROM grid
+  UNION ALL SELECT country, yr, leads, '30d Convs', convs_30d FROM grid
+  UNION ALL SELECT country, yr, leads, '60d Convs', convs_60d FROM grid
+  UNION ALL SELECT country, yr, leads, '90d Convs', convs_90d FROM grid
+),
+c AS (SELECT country, yr, metric, {_SHEET_CELL} AS cell FROM l)
+SELECT metric, yr, max(cell) FILTER (country = 'Vietnam') AS vietnam, max(cell) FILTER (country = 'Singapore') AS singapore,
+  max(cell) FILTER (country = 'Philippines') AS philippines, max(cell) FILTER (country = 'Indonesia') AS indonesia,
+  max(cell) FILTER (country = 'Malaysia') AS malaysia, max(cell) FILTER (country = 'Thailand') AS thailand,
+  max(cell) FILTER (country = 'APAC Total') AS apac_total
+FROM c GROUP BY ALL
+"""
+
 COHORT_MATURITY_SQL = f"""
 WITH {q.COHORT_BASE}
 SELECT country, yr, CAST(COUNT(DISTINCT e) AS BIGINT) AS leads,
@@ -214,5 +262,6 @@ REFERENCE_SQL = {
     "conversion_cohorts": CONVERSION_COHORTS_SQL,
     "conversion_cohorts_total": CONVERSION_COHORTS_TOTAL_SQL,
     "conversion_cohort_matrix": CONVERSION_COHORT_MATRIX_SQL,
+    "cohort_report_sheet": COHORT_REPORT_SHEET_SQL,
     "cohort_maturity": COHORT_MATURITY_SQL,
 }

@@ -379,6 +379,33 @@ def region_paid_leads(
     return df.groupBy("country").agg(round_whole(F.sum("attributed_leads")).alias("sem_leads"))
 
 
+def family_regional_components(
+    spark: SparkSession, root: str, month: str = "2026-06", rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The five components of a month for every product family in one table, from one aggregate per fact table."""
+    t = _tables(spark, root)
+    sides = {"cur": (month,)}
+    none = F.lit(None).cast("bigint")
+
+    def part(component, leads=none, convs=none, spend=none):
+        return F.struct(
+            F.lit(component).alias("component"), leads.alias("leads"), convs.alias("convs"), spend.alias("spend_usd")
+        )
+
+    people = region_lead_measures(t.leads(), t.roster_countries(), sides, True, rules)
+    parts = F.array_compact(F.array(
+        F.when(F.col("q_rows") == 1, part("region_qualified_funnel", F.col("q_leads"), F.col("q_convs"))),
+        part("region_all_funnel", F.col("all_leads"), F.col("all_convs")),
+        F.when(F.col("sem_rows") == 1, part("region_paid_conversions", F.col("sem_leads"), F.col("sem_convs"))),
+    ))
+    lead_rows = people.select("family", F.col("region").alias("place"), F.explode(parts).alias("p"))
+    spend = country_spend_measures(t.themes(), sides, True, rules)
+    parts = F.array(part("region_paid_spend", spend=F.col("spend_usd")), part("region_paid_leads", F.col("sem_leads")))
+    spend_rows = spend.select("family", F.col("country").alias("place"), F.explode(parts).alias("p"))
+    rows = lead_rows.unionByName(spend_rows)
+    return rows.select("family", "p.component", "place", "p.leads", "p.convs", "p.spend_usd")
+
+
 def region_scorecard_month(spark: SparkSession, root: str, month: str = "2026-06", rules: Rules = DEFAULT_RULES):
     """Twenty-region scorecard of a month against the same month a year earlier."""
     t = _tables(spark, root)
@@ -594,7 +621,36 @@ WITH fr AS ({FAMILY_BY_REGION_SQL})
 SELECT position, region, owner FROM region_roster WHERE region NOT IN (SELECT region FROM fr)
 """
 
+def _family_lead_part(component: str, where: str) -> str:
+    return f"""
+SELECT family, '{component}' AS component, region AS place, COUNT(DISTINCT NON_JUNK_EMAIL) AS leads,
+       COUNT(DISTINCT CASE WHEN {q.CONVERTED} THEN NON_JUNK_EMAIL END) AS convs, CAST(NULL AS BIGINT) AS spend_usd
+FROM l WHERE {where} GROUP BY ALL"""
+
+
+FAMILY_REGIONAL_COMPONENTS_SQL = f"""
+WITH {q.CURRENT_LEADS}, {q.DISTINCT_THEMES},
+l AS (
+  SELECT cur.*, rc.region AS region, {q.lead_family_case()} AS family
+  FROM (SELECT * EXCLUDE (Region) FROM cur) cur JOIN roster_countries rc ON rc.country = cur.COMMON_COUNTRY_NAME
+  WHERE {q.BASE} AND {q.crm_ym()} = '2026-06' AND {q.lead_family_case()} IS NOT NULL
+),
+s AS (
+  SELECT {q.spend_family_case()} AS family, CampaignCountry AS place, {q.rounded('Cost')} AS spend,
+         {q.rounded('Valid_Sales_Leads_First_Source')} AS attributed
+  FROM dth WHERE substr(Date, 1, 7) = '2026-06' AND {q.spend_family_case()} IS NOT NULL AND {q.NON_BRAND_THEME}
+    AND Lead_Type = 'All Leads' AND CampaignCountry NOT IN {q.EXCLUDED}
+  GROUP BY ALL
+)
+{_family_lead_part('region_qualified_funnel', q.QUALIFIED)}
+UNION ALL {_family_lead_part('region_all_funnel', 'true')}
+UNION ALL {_family_lead_part('region_paid_conversions', q.PAID_LEAD)}
+UNION ALL SELECT family, 'region_paid_spend', place, NULL, NULL, spend FROM s
+UNION ALL SELECT family, 'region_paid_leads', place, attributed, NULL, NULL FROM s
+"""
+
 REFERENCE_SQL = {
+    "family_regional_components": FAMILY_REGIONAL_COMPONENTS_SQL,
     "region_qualified_funnel": REGION_QUALIFIED_FUNNEL_SQL,
     "region_all_funnel": REGION_ALL_FUNNEL_SQL,
     "region_paid_spend": REGION_PAID_SPEND_SQL,

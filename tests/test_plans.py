@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from leadscope.plans import ads, audits, cohorts, columns, country, scorecards
+from leadscope.plans import ads, audits, cohorts, columns, country, journeys, scorecards
 
 
 def plan_text(df) -> str:
@@ -17,7 +17,7 @@ def optimized_text(df) -> str:
     return df._jdf.queryExecution().sparkPlan().toString()
 
 
-MODULES = (country, ads, cohorts, scorecards, audits, columns)
+MODULES = (country, ads, cohorts, scorecards, audits, columns, journeys)
 NAMES = [(m, n) for m in MODULES for n in getattr(m, "REFERENCE_SQL", {})]
 
 

@@ -3,8 +3,7 @@
 Each merged batch is reduced to its newest row per lead id and written as one
 new partition of an append-only table, ``batch=<id>``. The partition appears
 with a single directory rename when the write commits, so a batch that fails
-half-way leaves nothing behind, and re-merging a batch rewrites the same
-partition with the same rows. Reading takes, per lead id, the row with the
+half-way leaves nothing behind, and a batch merged before is left alone. Reading takes, per lead id, the row with the
 greatest ``Modified_Time`` across all batches (merge on read), so batches may
 arrive in any order and an older export never hides a newer one.
 
@@ -32,31 +31,33 @@ def batch_fingerprint(batch: DataFrame) -> str:
     return f"{row['n']:x}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def upsert_lead_snapshots(batch: DataFrame, target: str, batch_id: str | None = None) -> str:
-    """Merge one batch of lead exports (source columns) into the table at ``target``.
+def newest_exports(batch: DataFrame) -> DataFrame:
+    """One row per lead id of a batch of exports: its newest, in source columns."""
+    check_schema(batch, "leads")
+    return latest_per_key(batch.select(*SOURCE_COLUMNS), "ID", "Modified_Time")
+
 
-    Creates the table if absent. ``batch_id`` names the batch; by default it
-    is a hash of the batch's content, so merging the same batch again changes
-    nothing. Returns the batch id.
+def upsert_lead_snapshots(batch: DataFrame, target: str) -> str:
+    """Merge one batch of lead exports (source columns) into the table at ``target``, created if absent.
+
+    The batch is named by a hash of its content. One that the table already
+    holds is not written again, so a repeated merge touches no stored file and
+    batches of different streams or runs never replace each other. Returns the name.
     """
-    check_schema(batch, "leads")
-    newest = latest_per_key(batch.select(*SOURCE_COLUMNS), "ID", "Modified_Time")
-    if batch_id is None:
-        # The fingerprint and the write both read the reduced batch; keep it for the second pass.
-        newest = newest.persist()
+    newest = newest_exports(batch).persist()
     try:
-        bid = batch_id or batch_fingerprint(newest)
-        (
-            newest.withColumn("batch", F.lit(bid))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(target)
-        )
+        name = batch_fingerprint(newest)
+        if not has_table(batch.sparkSession, f"{target}/batch={name}"):
+            (
+                newest.withColumn("batch", F.lit(name))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch")
+                .parquet(target)
+            )
     finally:
-        if batch_id is None:
-            newest.unpersist()
-    return bid
+        newest.unpersist()
+    return name
 
 
 def read_lead_log(spark: SparkSession, target: str) -> DataFrame:
@@ -65,12 +66,9 @@ def read_lead_log(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
-def read_lead_snapshots(spark: SparkSession, target: str, exclude_batch: str | None = None) -> DataFrame:
+def read_lead_snapshots(spark: SparkSession, target: str) -> DataFrame:
     """The current state: one row per lead id, its newest export, in source columns."""
-    log = read_lead_log(spark, target)
-    if exclude_batch is not None:
-        log = log.where(F.col("batch") != exclude_batch)
-    return latest_per_key(log.select(*SOURCE_COLUMNS), "ID", "Modified_Time")
+    return latest_per_key(read_lead_log(spark, target).select(*SOURCE_COLUMNS), "ID", "Modified_Time")
 
 
 def has_table(spark: SparkSession, path: str) -> bool:
@@ -88,5 +86,4 @@ def compact_lead_snapshots(spark: SparkSession, target: str, out: str) -> str:
     batches merged since. The old table is left in place for its owner to
     retire. Returns the base batch id.
     """
-    current = read_lead_snapshots(spark, target)
-    return upsert_lead_snapshots(current, out, "base-" + batch_fingerprint(current))
+    return upsert_lead_snapshots(read_lead_snapshots(spark, target), out)

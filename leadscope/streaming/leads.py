@@ -4,8 +4,9 @@ Both queries read export files as they arrive and handle each micro-batch in
 ``foreachBatch``:
 
 * the current state merges the batch into the snapshot table
-  (:mod:`leadscope.sinks.snapshots`), keyed by the epoch, so a replayed epoch
-  rewrites its own partition and late, older exports never win;
+  (:mod:`leadscope.sinks.snapshots`), named by its content, so a replayed batch
+  changes nothing, a new checkpoint continues the table it finds, and late,
+  older exports never win;
 * the funnel first finds the months a batch touches, both the months of its
   rows and the months its lead ids sat in before, then recounts only those
   months and replaces their partitions of the result. Only the exports of ids
@@ -18,8 +19,6 @@ Both queries read export files as they arrive and handle each micro-batch in
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,9 +28,17 @@ from leadscope.functions import dates
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sinks.snapshots import SOURCE_COLUMNS, has_table, read_lead_log, upsert_lead_snapshots
-from leadscope.sources.schemas import source_schema, to_canonical
+from leadscope.sinks.snapshots import (
+    SOURCE_COLUMNS,
+    batch_fingerprint,
+    has_table,
+    newest_exports,
+    read_lead_log,
+    upsert_lead_snapshots,
+)
+from leadscope.sources.schemas import to_canonical
 from leadscope.sources.tables import current_leads, latest_per_key
+from leadscope.streaming.files import file_stream, start_batches
 
 FUNNEL_SCHEMA = T.StructType(
     [
@@ -44,23 +51,6 @@ FUNNEL_SCHEMA = T.StructType(
 )
 
 
-def epoch_batch_id(epoch_id: int) -> str:
-    return f"epoch-{int(epoch_id):012d}"
-
-
-def _lead_stream(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(source_schema("leads"))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
-
-
-def _start(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def start_lead_state(
     spark: SparkSession, source_dir: str, target: str, checkpoint: str,
     max_files: int | None = None, available_now: bool = True,
@@ -68,9 +58,9 @@ def start_lead_state(
     """Keep the current state of every lead at ``target`` from export files arriving in ``source_dir``."""
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert_lead_snapshots(batch, target, epoch_batch_id(epoch_id))
+        upsert_lead_snapshots(batch, target)
 
-    return _start(_lead_stream(spark, source_dir, max_files), merge, checkpoint, available_now)
+    return start_batches(file_stream(spark, "leads", source_dir, max_files), merge, checkpoint, available_now)
 
 
 def region_month_funnel(current: DataFrame, roster_countries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -91,14 +81,14 @@ def start_region_funnel(
 
     def update(batch: DataFrame, epoch_id: int) -> None:
         spark_ = batch.sparkSession
-        bid = epoch_batch_id(epoch_id)
-        batch = batch.persist()
+        batch = newest_exports(batch).persist()
         try:
+            own = batch_fingerprint(batch)
             ym = dates.crm_month_key("created_text")
             touched = to_canonical(batch, "leads").select(ym.alias("ym"))
             if has_table(spark_, state):
                 # The newest export is per id, so only the batch's ids need de-duplicating here.
-                log = read_lead_log(spark_, state).where(F.col("batch") != bid)
+                log = read_lead_log(spark_, state).where(F.col("batch") != own)
                 before = latest_per_key(
                     log.join(batch.select("ID").distinct(), "ID", "left_semi").select(*SOURCE_COLUMNS),
                     "ID",
@@ -106,7 +96,7 @@ def start_region_funnel(
                 )
                 touched = touched.unionByName(to_canonical(before, "leads").select(ym.alias("ym")))
             months = touched.distinct().persist()
-            upsert_lead_snapshots(batch, state, bid)
+            upsert_lead_snapshots(batch, state)
             # Ids with any export in a touched month; their newest export decides where they count now.
             log = to_canonical(read_lead_log(spark_, state).select(*SOURCE_COLUMNS), "leads")
             ids = log.join(months, ym.eqNullSafe(months["ym"]), "left_semi").select("lead_id").distinct()
@@ -132,7 +122,7 @@ def start_region_funnel(
         finally:
             batch.unpersist()
 
-    return _start(_lead_stream(spark, source_dir, max_files), update, checkpoint, available_now)
+    return start_batches(file_stream(spark, "leads", source_dir, max_files), update, checkpoint, available_now)
 
 
 def read_region_funnel(spark: SparkSession, result: str) -> DataFrame:

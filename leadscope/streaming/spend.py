@@ -1,94 +1,95 @@
 """Streaming roll-ups of the ad statistics and the spend table, with re-deliveries counted once.
 
-Both queries are Structured Streaming aggregations: a ``dropDuplicates`` over
-every column removes re-delivered rows across micro-batches (its state lives in
-the checkpoint), and an update-mode aggregate keeps running sums per key. Each
-micro-batch emits the keys it changed, with their full totals, to an
-idempotent epoch sink, so a late day or month simply updates its own row.
-
-By default neither query sets a watermark: arbitrarily late rows are accepted,
-so the de-duplication state grows with the distinct rows seen. On a cluster,
-``spark.sql.streaming.stateStore.providerClass`` should name the RocksDB
-provider so that state lives on local disk with incremental checkpoints.
+Each micro-batch adds its rows to a row store partitioned by day or month, then
+totals the distinct rows of the periods it touched and replaces their totals.
+Late rows count however late they are, and the stream itself keeps no state:
+a batch reads only the periods it touches, a repeated batch changes nothing,
+and a stream started over existing totals, with a new checkpoint, continues them.
+
+``<result>/rows`` holds the rows and ``<result>/totals`` the totals.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from leadscope.sources.schemas import source_schema, to_canonical
-from leadscope.streaming.results import epoch_writer, read_latest
-
-DAILY_SPEND_SCHEMA = T.StructType(
-    [
-        T.StructField("date", T.DateType()),
-        T.StructField("campaign_id", T.LongType()),
-        T.StructField("clicks", T.LongType()),
-        T.StructField("impressions", T.LongType()),
-        T.StructField("cost_micros", T.LongType()),
-    ]
-)
-
-MONTHLY_SPEND_SCHEMA = T.StructType(
-    [
-        T.StructField("ym", T.StringType()),
-        T.StructField("country", T.StringType()),
-        T.StructField("spend_usd", T.DecimalType(28, 2)),
-        T.StructField("leads", T.DecimalType(28, 2)),
-    ]
-)
-
-
-def _file_stream(spark: SparkSession, table: str, source_dir: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(source_schema(table))
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
-
-
-def _start(df: DataFrame, result: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = (
-        df.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(epoch_writer(result))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+from leadscope.sources.schemas import to_canonical
+from leadscope.streaming.files import file_stream, start_batches
 
+DAILY_SPEND_SCHEMA = "date date, campaign_id long, clicks long, impressions long, cost_micros long"
+MONTHLY_SPEND_SCHEMA = "ym string, country string, spend_usd decimal(28,2), leads decimal(28,2)"
 
-def daily_spend_updates(stats: DataFrame) -> DataFrame:
-    """Running daily sums per campaign over a stream of (canonical) statistics rows; late days count too."""
-    return stats.dropDuplicates().groupBy("date", "campaign_id").agg(
+
+def daily_totals(stats: DataFrame) -> DataFrame:
+    """Daily sums per campaign of (canonical) statistics rows."""
+    return stats.groupBy("date", "campaign_id").agg(
         F.sum("clicks").alias("clicks"),
         F.sum("impressions").alias("impressions"),
         F.sum("cost_micros").alias("cost_micros"),
     )
 
 
+def monthly_totals(themes: DataFrame) -> DataFrame:
+    """Monthly spend and attributed leads per campaign country of (canonical) spend rows."""
+    return themes.groupBy(F.substring("date_text", 1, 7).alias("ym"), "country").agg(
+        F.sum("cost_usd").cast("decimal(28,2)").alias("spend_usd"),
+        F.sum("attributed_leads").cast("decimal(28,2)").alias("leads"),
+    )
+
+
+def touched_rows(batch: DataFrame, period: Column, store: str) -> DataFrame | None:
+    """Add the batch to the row store; return all distinct rows of its periods, or None for an empty batch.
+
+    The list of periods is bounded by the calendar. It reaches the scan as
+    constants, so that only their folders are listed and read. An empty period
+    and a missing one share a folder.
+    """
+    rows = batch.withColumn("period", period.cast("string"))
+    periods = {row["period"] or None for row in rows.select("period").distinct().collect()}
+    if not periods:
+        return None
+    rows.distinct().hint("rebalance", F.col("period")).write.mode("append").partitionBy("period").parquet(store)
+    known = [p for p in periods if p is not None]
+    touched = F.col("period").isin(*known) if known else F.lit(False)
+    if None in periods:
+        touched = touched | F.col("period").isNull()
+    return batch.sparkSession.read.schema(rows.schema).parquet(store).where(touched).distinct()
+
+
+def _start(
+    stream: DataFrame, table: str, period: Column, totals: Callable[[DataFrame], DataFrame], key: str,
+    result: str, checkpoint: str, available_now: bool,
+) -> StreamingQuery:
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        rows = touched_rows(to_canonical(batch, table), period, f"{result}/rows")
+        if rows is not None:
+            found = totals(rows).withColumn("period", F.col(key).cast("string"))
+            (
+                found.hint("rebalance", F.col("period"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("period")
+                .parquet(f"{result}/totals")
+            )
+
+    return start_batches(stream, update, checkpoint, available_now)
+
+
 def start_daily_spend(
     spark: SparkSession, source_dir: str, result: str, checkpoint: str,
     max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Stream ad statistics files from ``source_dir`` into daily per-campaign totals at ``result``."""
-    stats = to_canonical(_file_stream(spark, "ad_stats", source_dir, max_files), "ad_stats")
-    return _start(daily_spend_updates(stats), result, checkpoint, available_now)
+    stream = file_stream(spark, "ad_stats", source_dir, max_files)
+    return _start(stream, "ad_stats", F.col("date"), daily_totals, "date", result, checkpoint, available_now)
 
 
 def read_daily_spend(spark: SparkSession, result: str) -> DataFrame:
-    return read_latest(spark, result, DAILY_SPEND_SCHEMA, ["date", "campaign_id"])
-
-
-def monthly_spend_updates(themes: DataFrame) -> DataFrame:
-    """Running monthly spend and attributed leads per campaign country over a stream of spend rows."""
-    return themes.dropDuplicates().groupBy(
-        F.substring("date_text", 1, 7).alias("ym"), "country"
-    ).agg(
-        F.sum("cost_usd").cast("decimal(28,2)").alias("spend_usd"),
-        F.sum("attributed_leads").cast("decimal(28,2)").alias("leads"),
-    )
+    return spark.read.schema(DAILY_SPEND_SCHEMA).parquet(f"{result}/totals").drop("period")
 
 
 def start_monthly_spend(
@@ -96,9 +97,10 @@ def start_monthly_spend(
     max_files: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Stream spend files from ``source_dir`` into monthly per-country totals at ``result``."""
-    themes = to_canonical(_file_stream(spark, "themes", source_dir, max_files), "themes")
-    return _start(monthly_spend_updates(themes), result, checkpoint, available_now)
+    stream = file_stream(spark, "themes", source_dir, max_files)
+    month = F.substring("date_text", 1, 7)
+    return _start(stream, "themes", month, monthly_totals, "ym", result, checkpoint, available_now)
 
 
 def read_monthly_spend(spark: SparkSession, result: str) -> DataFrame:
-    return read_latest(spark, result, MONTHLY_SPEND_SCHEMA, ["ym", "country"])
+    return spark.read.schema(MONTHLY_SPEND_SCHEMA).parquet(f"{result}/totals").drop("period")

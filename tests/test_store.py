@@ -77,7 +77,9 @@ def test_snapshot_merge_newest_wins_in_any_order(spark, scratch_dir):
     target = os.path.join(scratch_dir, "snap")
     upsert_lead_snapshots(new, target)
     upsert_lead_snapshots(old, target)
+    before = sorted(spark.read.parquet(target).inputFiles())
     upsert_lead_snapshots(new, target)
+    assert sorted(spark.read.parquet(target).inputFiles()) == before
     rows = {r["ID"]: r["Conversion"] for r in read_lead_snapshots(spark, target).collect()}
     assert rows == {1: "converted", 2: "not converted"}
     assert read_lead_snapshots(spark, target).columns == SOURCE_COLUMNS

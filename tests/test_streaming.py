@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from leadscope.sources.schemas import source_schema
 from leadscope.streaming import leads as lead_streams
@@ -53,3 +54,36 @@ def test_daily_spend_counts_redelivered_rows_once(spark, scratch_dir):
     spend_streams.start_daily_spend(spark, src, result, ckpt).awaitTermination()
     got = {(r["date"], r["campaign_id"]): (r["clicks"], r["impressions"], r["cost_micros"]) for r in spend_streams.read_daily_spend(spark, result).collect()}
     assert got == {(day, 7): (3, 15, 1_500_000), (dt.date(2025, 4, 30), 7): (4, 8, 2_000_000)}
+
+
+def test_a_new_checkpoint_continues_the_tables_it_finds(spark, scratch_dir):
+    first, second, state, result = (os.path.join(scratch_dir, n) for n in ("first", "second", "state", "result"))
+    write_file(spark, [export(1, "05 Mar 2026 10:00:00", 0, "a@example.test")], first)
+    write_file(spark, [export(2, "07 Mar 2026 10:00:00", 5, "b@example.test")], second)
+    stats, more = os.path.join(scratch_dir, "stats"), os.path.join(scratch_dir, "more")
+    write_file(spark, [(dt.date(2025, 5, 1), 7, 70, "SEARCH", 2, 10, 1_000_000)], stats, "ad_stats")
+    write_file(spark, [(dt.date(2025, 5, 1), 7, 71, "SEARCH", 1, 5, 500_000)], more, "ad_stats")
+    for n, (leads, days) in enumerate(((first, stats), (second, more))):
+        lead_streams.start_lead_state(spark, leads, state, os.path.join(scratch_dir, f"leads-{n}")).awaitTermination()
+        spend_streams.start_daily_spend(spark, days, result, os.path.join(scratch_dir, f"days-{n}")).awaitTermination()
+    assert {r["ID"] for r in read_lead_snapshots(spark, state).collect()} == {1, 2}
+    assert [tuple(r)[2:] for r in spend_streams.read_daily_spend(spark, result).collect()] == [(3, 15, 1_500_000)]
+
+
+def test_a_batch_reads_only_the_days_it_touches(spark, scratch_dir):
+    store = os.path.join(scratch_dir, "rows")
+    rows = spark.createDataFrame([(dt.date(2025, 5, d), d) for d in (1, 2, 3)], "date date, clicks long")
+    spend_streams.touched_rows(rows, rows["date"], store)
+    one = spend_streams.touched_rows(rows.where("clicks = 2"), rows["date"], store)
+    assert one.count() == 1
+    assert "PartitionFilters: [isnotnull(period" in one._jdf.queryExecution().sparkPlan().toString()
+    assert spend_streams.touched_rows(rows.limit(0), rows["date"], store) is None
+
+
+def test_missing_and_empty_months_keep_apart(spark, scratch_dir):
+    src, result, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "result", "ckpt"))
+    for date in (None, "", "2025-05-01"):
+        write_file(spark, [(date, "Italy", None, None, "T", "ELA", "All Leads", "c", "g", Decimal(1), Decimal(2))], src, "themes")
+        spend_streams.start_monthly_spend(spark, src, result, ckpt).awaitTermination()
+    found = {r["ym"]: r["spend_usd"] for r in spend_streams.read_monthly_spend(spark, result).collect()}
+    assert found == {None: 1, "": 1, "2025-05": 1}

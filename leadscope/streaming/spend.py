@@ -1,12 +1,13 @@
 """Streaming roll-ups of the ad statistics and the spend table, with re-deliveries counted once.
 
-Each micro-batch adds its rows to a row store partitioned by day or month, then
-totals the distinct rows of the periods it touched and replaces their totals.
+Each micro-batch adds its rows to a row store partitioned by month, then
+totals the distinct rows of the months it touched and replaces their totals.
 Late rows count however late they are, and the stream itself keeps no state:
-a batch reads only the periods it touches, a repeated batch changes nothing,
+a batch reads only the months it touches, a repeated batch changes nothing,
 and a stream started over existing totals, with a new checkpoint, continues them.
 
-``<result>/rows`` holds the rows and ``<result>/totals`` the totals.
+Months rather than days keep the number of files small when one delivery
+restates a long history. ``<result>/rows`` holds the rows and ``<result>/totals`` the totals.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadscope.functions.dates import date_month_key, iso_month_key
 from leadscope.sources.schemas import to_canonical
 from leadscope.streaming.files import file_stream, start_batches
 
@@ -35,7 +37,7 @@ def daily_totals(stats: DataFrame) -> DataFrame:
 
 def monthly_totals(themes: DataFrame) -> DataFrame:
     """Monthly spend and attributed leads per campaign country of (canonical) spend rows."""
-    return themes.groupBy(F.substring("date_text", 1, 7).alias("ym"), "country").agg(
+    return themes.groupBy(iso_month_key("date_text").alias("ym"), "country").agg(
         F.sum("cost_usd").cast("decimal(28,2)").alias("spend_usd"),
         F.sum("attributed_leads").cast("decimal(28,2)").alias("leads"),
     )
@@ -61,13 +63,13 @@ def touched_rows(batch: DataFrame, period: Column, store: str) -> DataFrame | No
 
 
 def _start(
-    stream: DataFrame, table: str, period: Column, totals: Callable[[DataFrame], DataFrame], key: str,
+    stream: DataFrame, table: str, period: Column, totals: Callable[[DataFrame], DataFrame], total_period: Column,
     result: str, checkpoint: str, available_now: bool,
 ) -> StreamingQuery:
     def update(batch: DataFrame, epoch_id: int) -> None:
         rows = touched_rows(to_canonical(batch, table), period, f"{result}/rows")
         if rows is not None:
-            found = totals(rows).withColumn("period", F.col(key).cast("string"))
+            found = totals(rows).withColumn("period", total_period)
             (
                 found.hint("rebalance", F.col("period"))
                 .write.mode("overwrite")
@@ -85,7 +87,8 @@ def start_daily_spend(
 ) -> StreamingQuery:
     """Stream ad statistics files from ``source_dir`` into daily per-campaign totals at ``result``."""
     stream = file_stream(spark, "ad_stats", source_dir, max_files)
-    return _start(stream, "ad_stats", F.col("date"), daily_totals, "date", result, checkpoint, available_now)
+    month = date_month_key("date")
+    return _start(stream, "ad_stats", month, daily_totals, month, result, checkpoint, available_now)
 
 
 def read_daily_spend(spark: SparkSession, result: str) -> DataFrame:
@@ -98,8 +101,8 @@ def start_monthly_spend(
 ) -> StreamingQuery:
     """Stream spend files from ``source_dir`` into monthly per-country totals at ``result``."""
     stream = file_stream(spark, "themes", source_dir, max_files)
-    month = F.substring("date_text", 1, 7)
-    return _start(stream, "themes", month, monthly_totals, "ym", result, checkpoint, available_now)
+    month = iso_month_key("date_text")
+    return _start(stream, "themes", month, monthly_totals, F.col("ym"), result, checkpoint, available_now)
 
 
 def read_monthly_spend(spark: SparkSession, result: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_a_new_checkpoint_continues_the_tables_it_finds(spark, scratch_dir):
     assert [tuple(r)[2:] for r in spend_streams.read_daily_spend(spark, result).collect()] == [(3, 15, 1_500_000)]
 
 
-def test_a_batch_reads_only_the_days_it_touches(spark, scratch_dir):
+def test_a_batch_reads_only_the_periods_it_touches(spark, scratch_dir):
     store = os.path.join(scratch_dir, "rows")
     rows = spark.createDataFrame([(dt.date(2025, 5, d), d) for d in (1, 2, 3)], "date date, clicks long")
     spend_streams.touched_rows(rows, rows["date"], store)

@@ -248,8 +248,6 @@ def late_conversion_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT
     return late_conversions(tables_of(spark, root).lead_exports(), rules)
 
 
-
-
 def brand_variant_audit(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Themes that speak of the brand but aren't on the brand list, with the spend and leads they count as non-brand."""
     t = tables_of(spark, root)

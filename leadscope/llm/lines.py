@@ -1,7 +1,8 @@
 """Remove lines that a site repeats over its pages: menus, notices, licence lines.
 
 A line is boilerplate if the share of the site's pages that hold it is above a ratio. At most (lines per page) / ratio
-lines of a site can be, so the lists joined back to the pages stay short whatever the number of pages.
+lines of a site can be, so the lists joined back to the pages stay short whatever the number of pages. Copies of one text
+count as one page: they repeat a document, not a menu.
 """
 
 from __future__ import annotations
@@ -17,10 +18,15 @@ def _hashes(text: Column) -> Column:
 
 
 def boilerplate(pages: DataFrame, ratio: float, min_pages: int) -> DataFrame:
-    """Columns host and lines: hashes of the lines on over `ratio` of the host's pages, and on `min_pages` at least."""
-    held = pages.select("host", F.explode(F.array_distinct(_hashes(F.col("text")))).alias("line"))
+    """Columns host and lines: hashes of the lines on over `ratio` of the host's pages, and on `min_pages` at least.
+
+    Pages of equal text count once.
+    """
+    page = F.xxhash64("text").alias("page")
+    texts = pages.select("host", page, F.array_distinct(_hashes(F.col("text"))).alias("held"))
+    held = texts.groupBy("host", "page").agg(F.first("held").alias("held")).select("host", F.explode("held").alias("line"))
     counts = held.groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
-    sites = pages.groupBy("host").agg(F.count("*").alias("pages")).withColumnRenamed("host", "site")
+    sites = pages.select(F.col("host").alias("site"), page).distinct().groupBy("site").agg(F.count("*").alias("pages"))
     common = counts.join(sites, F.expr("host <=> site")).where(F.col("n") > ratio * F.col("pages"))
     return common.groupBy("host").agg(F.collect_set("line").alias("lines"))
 
@@ -32,7 +38,7 @@ def drop_boilerplate(
 
     Lines are compared without outer spaces; blank lines are kept. `host` names the site; null is one site. A page
     counts once for a line that it repeats. n_chars, where there is such a column, is that of the text kept. Null texts
-    stay null; a text of boilerplate only becomes empty.
+    stay null. A page that would lose all its lines stays whole, since they may be a text with many near copies.
     """
     site = (F.col(host) if isinstance(host, str) else host).cast("string")
     known = boilerplate(docs.select(site.alias("host"), "text"), ratio, min_pages)
@@ -41,7 +47,8 @@ def drop_boilerplate(
     kept = F.filter(
         F.split(text, "\n", -1), lambda line: (F.trim(line) == "") | ~F.array_contains(F.col("lines"), F.xxhash64(F.trim(line)))
     )
-    return with_text(joined, docs, F.when(F.col("lines").isNull(), text).otherwise(F.array_join(kept, "\n")))
+    some = F.col("lines").isNotNull() & F.exists(kept, lambda line: F.trim(line) != "")
+    return with_text(joined, docs, F.when(some, F.array_join(kept, "\n")).otherwise(text))
 
 
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -160,7 +160,16 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     docs = rows_of(spark, texts)
     kept = lines.drop_boilerplate(docs, ratio=0.5)
     assert kept.columns == docs.columns
-    assert [r["text"] for r in kept.orderBy("doc_id").collect()] == [f"own {k}\n" for k in range(20)] + [None, "", ""]
+    assert [r["text"] for r in kept.orderBy("doc_id").collect()] == [f"own {k}\n" for k in range(20)] + [None, "", "menu"]
+
+
+def test_copies_of_a_page_keep_their_lines(spark):
+    texts = ["first line\nsecond line"] * 20 + [f"menu\nown {k}" for k in range(40)]
+    kept = lines.drop_boilerplate(rows_of(spark, texts), ratio=0.1).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == texts[:20] + [f"own {k}" for k in range(40)]
+    mixed = [f"first line\nsecond line\nthird {k}" for k in range(3)] * 10 + [f"own {k}" for k in range(40)]
+    kept = lines.drop_boilerplate(rows_of(spark, mixed), ratio=0.1).orderBy("doc_id").collect()
+    assert [r["text"] for r in kept] == mixed
 
 
 def test_classifiers_on_held_out_rows(spark):

@@ -101,7 +101,7 @@ def trie_join(sets: list[np.ndarray], sizes: np.ndarray, percent: int) -> list[i
             end = k + 1 + int(np.argmax(common[k:] < depth))
             left = np.minimum(lengths - overlap, lengths[k:end].max() - depth)
             able = (100 + percent) * (overlap + left) >= percent * (sizes + sizes[k:end].min())
-            if able[k:].sum() <= 1:
+            if able[k:end].sum() <= 1 and not able[end:].any():  # `able` is sure only of sets that meet one in the subtree
                 k = end - 1
                 while stack[-1][0] > common[k]:
                     stack.pop()

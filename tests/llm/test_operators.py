@@ -87,6 +87,14 @@ def test_trie_join_matches_all_pairs():
     assert near.trie_join(sets, np.array([len(s) for s in sets]), 60) == [groups.find(k) for k in range(len(sets))]
 
 
+def test_trie_join_links_long_sets_through_a_short_one():
+    draw = np.random.default_rng(11)
+    for _ in range(20):
+        core = draw.permutation(200)  # each set lacks five of them and has elements that no other set has
+        sets = [np.sort(np.delete(core, np.arange(5 * k, 5 * k + 5))) for k in range(3)]
+        assert near.trie_join(sets, np.array([235, 200, 235]), 75) == [0, 0, 0]
+
+
 def test_repeated_windows_are_removed(spark):
     texts = odd_texts()
     found, seen = collected(substrings.remove_repeats(rows_of(spark, texts))), set()

@@ -1,117 +1,115 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are compared by the exact TF-IDF cosine of their word beginnings (4 to 8 bytes, so that inflected forms of a word
-meet). `fit` keeps the beginnings that tell toxic from clean examples apart and puts a bounded number of examples into an inverted index whose postings are cut into blocks,
-each with its largest weight. A search visits an example block only while the block's upper bound beats the k-th best
-example found so far, so the neighbours are exact. Their votes, weighted by closeness, give a score that is calibrated
-on the examples themselves (each left out of its own vote).
+Texts are compared by the TF-IDF cosine of all their terms: words of any length, the beginnings of longer words (so that
+inflected forms meet) and pairs of characters in scripts without spaces. Every term counts in a text's length, also one
+that no example has. Terms that tell toxic from clean examples apart weigh more; none is left out. The neighbours are
+exact: the most common terms are compared as one matrix product, the others through an inverted index. Their votes,
+weighted by closeness, give a score that is calibrated on the examples themselves (each left out of its own vote).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.llm.batches import map_batches, map_texts, slices
 from leadscope.llm.examples import chosen, fold, training_labels
-from leadscope.llm.words import mix, text_bytes
-
-BUCKETS = 1 << 18
-BLOCK = 256
-REST = 100.0  # squared length of what a text holds besides indexed terms
-PREFIXES = range(4, 9)
-_LETTER = np.zeros(256, np.uint64)
-_LETTER[128:] = np.arange(128, 256)
-_LETTER[48:58] = np.arange(48, 58)
-_LETTER[97:123] = np.arange(97, 123)
-_LETTER[65:91] = np.arange(97, 123)
-
-
-def word_beginnings(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text number and hash bucket of the first 4 to 8 bytes of every run of letters and digits, A-Z folded."""
-    data, offsets = text_bytes(column)
-    letters = _LETTER[data]
-    inner = letters > 0
-    starts = inner.copy()
-    starts[1:] &= ~inner[:-1]
-    first = offsets[:-1][offsets[:-1] < len(data)]
-    starts[first] = inner[first]
-    place = np.flatnonzero(starts)
-    text = np.searchsorted(offsets, place, "right") - 1
-    stop = offsets[text + 1]
-    run, texts, buckets = np.zeros(len(place), np.uint64), [], []
-    for k in range(PREFIXES[-1]):
-        alive = place + k < stop
-        place, text, stop, run = place[alive], text[alive], stop[alive], run[alive]
-        letter = letters[place + k]
-        alive = letter > 0
-        place, text, stop, run = place[alive], text[alive], stop[alive], run[alive] << np.uint64(8) | letter[alive]
-        if k + 1 in PREFIXES:
-            texts.append(text)
-            buckets.append((mix(run) % np.uint64(BUCKETS)).astype(np.int64))
-    return np.concatenate(texts), np.concatenate(buckets)
+from leadscope.llm.words import mix, split_words
+
+COMMON = 1024
+TEXTS = 64
+BEGINNING = 5
+TELLING = 10.0  # how much more a term weighs for each step of certainty that toxic and clean examples differ in it
+_HASH_BITS = np.uint64(44)
+_HASH = (np.uint64(1) << _HASH_BITS) - np.uint64(1)
+_BREAK = np.ones(256, bool)
+_BREAK[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
+
+
+def _unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin: Thai, Lao, Burmese, Khmer, kana and Chinese characters."""
+    after = np.append(data[1:], np.uint8(0)) if len(data) else data
+    south = (data == 0xE0) & (after >= 0xB8) & (after <= 0xBB) | (data == 0xE1) & ((after >= 0x80) & (after <= 0x82) | (after >> 1 == 0x4F))
+    east = (data == 0xE3) & (after > 0x80) | (data >= 0xE4) & (data <= 0xE9) | (data == 0xF0) & (after >= 0xA0)
+    return np.flatnonzero(south | east)
+
+
+def text_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and count of every distinct term of the texts, by text; A-Z folded."""
+    words = split_words(column, lower=True, breaks=_BREAK)
+    text, long = words.documents(), words.ends - words.starts > BEGINNING
+    begun = replace(words, starts=words.starts[long], ends=words.starts[long] + BEGINNING)
+    at = _unspaced(words.data)
+    size = np.where(words.data[at] == 0xF0, 4, 3)
+    code = np.zeros(len(at), np.uint64)
+    for k in range(4):
+        code = code << np.uint64(8) | np.where(k < size, words.data[np.minimum(at + k, len(words.data) - 1)], 0).astype(np.uint64)
+    owner = np.searchsorted(words.offsets, at, "right") - 1
+    pair = np.flatnonzero((at[1:] == at[:-1] + size[:-1]) & (owner[1:] == owner[:-1]))
+    texts = np.concatenate([text, text[long], owner[pair]]).astype(np.uint64)
+    hashes = np.concatenate([words.hashes(), begun.hashes(), mix(code[pair] << np.uint64(32) | code[pair + 1])])
+    keys, counts = np.unique(texts << _HASH_BITS | hashes & _HASH, return_counts=True)
+    return (keys >> _HASH_BITS).astype(np.int64), (keys & _HASH).astype(np.int64), counts
 
 
 @dataclass
 class Index:
-    """Labelled examples as postings sorted by term and example; `ends` marks each (term, block) run of postings."""
+    """Labelled examples by term; terms are numbered from the most common one on."""
 
-    terms: np.ndarray  # bucket -> term number, -1 where unused
-    idf: np.ndarray
+    hashes: np.ndarray  # sorted
+    numbers: np.ndarray  # the term of each hash
+    importance: np.ndarray  # by term, and last that of a term no example has
     ids: np.ndarray
     labels: np.ndarray
-    begins: np.ndarray
-    ends: np.ndarray
+    common: np.ndarray  # weights of the first terms: term x example
+    begins: np.ndarray  # where each term's postings begin, and the end
     examples: np.ndarray
     weights: np.ndarray
-    block_max: np.ndarray  # term x block
     curve: tuple[float, float]
     neighbours: int
 
     def vectors(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, term and unit-length TF-IDF weight of every indexed term of the texts."""
-        text, bucket = word_beginnings(column)
-        term = self.terms[bucket]
-        keys, counts = np.unique(text[term >= 0] * len(self.idf) + term[term >= 0], return_counts=True)
-        text, term = keys // max(len(self.idf), 1), keys % max(len(self.idf), 1)
-        weight = (1 + np.log(counts)) * self.idf[term]
-        norm = np.sqrt(np.bincount(text, weight * weight, len(column)) + REST)
-        return text, term, weight / norm[text]
+        """Text number, term and unit-length TF-IDF weight of every term of the texts that an example has."""
+        return self.weigh(*text_terms(column), len(column))
+
+    def weigh(self, text: np.ndarray, found: np.ndarray, counts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """`vectors` from the output of `text_terms` for `n` texts."""
+        term = np.full(len(found), len(self.hashes))
+        if len(self.hashes):
+            place = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
+            term = np.where(self.hashes[place] == found, self.numbers[place], term)
+        weight = (1 + np.log(counts)) * self.importance[term]
+        norm = np.sqrt(np.bincount(text, weight * weight, n))
+        known = term < len(self.hashes)
+        return text[known], term[known], (weight / norm[text])[known]
 
     def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, k: int):
         """The k examples of highest cosine for each of `count` texts: (similarities, example numbers)."""
         best, which = np.zeros((count, k)), np.full((count, k), -1)
-        if not len(text) or not len(self.ids):
+        n, most = len(self.ids), min(k, len(self.ids))
+        if not len(text) or not n:
             return best, which
-        some, starts = np.unique(text, return_index=True)
-        lengths = np.diff(np.append(starts, len(text)))
-        blocks = self.block_max.shape[1]
-        bound = np.add.reduceat(self.block_max[term] * weight[:, None], starts)
-        order = np.argsort(-bound, axis=1, kind="stable")
-        for turn in range(blocks):
-            block = order[:, turn]
-            live = np.flatnonzero(bound[np.arange(len(some)), block] > best[some, -1])
-            if not len(live):
-                break
-            size = lengths[live]
-            at = np.repeat(starts[live] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
-            run = term[at] * blocks + np.repeat(block[live], size)
-            found = self.ends[run] - self.begins[run]
-            entry = np.repeat(self.begins[run] - np.cumsum(found) + found, found) + np.arange(int(found.sum()))
-            row = np.repeat(np.repeat(np.arange(len(live)), size), found)
-            scores = np.bincount(
-                row * BLOCK + self.examples[entry] % BLOCK, self.weights[entry] * np.repeat(weight[at], found), len(live) * BLOCK
-            ).reshape(-1, BLOCK)
-            both = np.hstack([best[some[live]], scores])
-            names = np.hstack([which[some[live]], block[live][:, None] * BLOCK + np.arange(BLOCK)])
-            top = np.argsort(-both, axis=1, kind="stable")[:, :k]
-            best[some[live]] = np.take_along_axis(both, top, 1)
-            which[some[live]] = np.take_along_axis(names, top, 1)
+        for at in range(0, count, TEXTS):
+            rows = min(TEXTS, count - at)
+            own = slice(*np.searchsorted(text, [at, at + rows]))
+            row, terms, weights = text[own] - at, term[own], weight[own]
+            dense = terms < len(self.common)
+            left = np.zeros((rows, len(self.common)), np.float32)
+            left[row[dense], terms[dense]] = weights[dense]
+            row, terms, weights = row[~dense], terms[~dense], weights[~dense]
+            size = self.begins[terms + 1] - self.begins[terms]
+            entry = np.repeat(self.begins[terms] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
+            rare = np.bincount(np.repeat(row * n, size) + self.examples[entry], self.weights[entry] * np.repeat(weights, size), rows * n)
+            scores = left @ self.common + rare.reshape(rows, n)
+            top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), axis=1, kind="stable"), 1)
+            best[at : at + rows, :most], which[at : at + rows, :most] = np.take_along_axis(scores, top, 1), top
         which[best <= 0] = -1
         return best, which
 
@@ -136,90 +134,68 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, max_terms: int = 1024, neighbours: int = 16) -> Index:
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, neighbours: int = 16) -> Index:
     """Index labelled texts: `docs` (doc_id, text) that have a row in `labels` (doc_id, label 0/1).
 
-    At most `max_examples` are used, chosen by a hash of their id; repeated texts count once. The word beginnings kept
-    are the up to `max_terms` whose share of toxic examples differs most surely from their share of clean ones. Without
-    examples every text gets the score 0.5.
+    At most `max_examples` are used, chosen by a hash of their id; repeated texts count once. Their terms, not their
+    texts, reach the driver. Without examples every text gets the score 0.5.
     """
-    examples = chosen(docs, labels, max_examples).dropDuplicates(["text"]).persist()
-
-    def buckets(part: pa.RecordBatch) -> dict:
-        text, bucket = word_beginnings(part.column("text"))
-        keys = np.unique(text * BUCKETS + bucket)
-        toxic = np.asarray(part.column("label"))[keys // BUCKETS] > 0
-        both = keys % BUCKETS * 2 + toxic
-        names, counts = np.unique(both, return_counts=True)
-        return {"bucket": names // 2, "toxic": (names % 2).astype(np.int32), "n": counts}
-
-    totals = {bool(r.label): r["count"] for r in examples.groupBy((F.col("label") > 0).alias("label")).count().collect()}
-    toxic_n, clean_n = totals.get(True, 0), totals.get(False, 0)
-    seen = map_texts(examples.select("label", "text"), buckets, "bucket long, toxic int, n long").groupBy("bucket").agg(
-        F.sum(F.col("n") * F.col("toxic")).alias("a"), F.sum(F.col("n") * (1 - F.col("toxic"))).alias("b")
-    )
-    odds = F.log((F.col("a") + 0.5) / (toxic_n + 1)) - F.log((F.col("b") + 0.5) / (clean_n + 1))
-    sure = F.abs(odds) / F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    kept = (
-        seen.where((sure > 2.5) & (F.abs(odds) > 2))
-        .orderBy((odds > 0).desc(), sure.desc(), "bucket")
-        .limit(max_terms)
-        .toPandas()
-        .sort_values("bucket")
-    )
-    terms = np.full(BUCKETS, -1)
-    terms[kept["bucket"].to_numpy(np.int64)] = np.arange(len(kept))
-    idf = 1 + np.log((toxic_n + clean_n + 1) / (kept["a"].to_numpy(float) + kept["b"].to_numpy(float) + 1))
-    empty = np.zeros(0, np.int64)
-    index = Index(terms, idf, empty, empty, empty, empty, empty, empty, np.zeros((len(idf), 0)), (0.0, 0.0), neighbours)
 
     def rows(part: pa.RecordBatch) -> dict:
-        text, term, weight = index.vectors(part.column("text"))
+        text, found, counts = text_terms(part.column("text"))
         cut = np.searchsorted(text, np.arange(part.num_rows + 1)).astype(np.int32)
         return {
             "id": part.column("id").cast(pa.string()),
             "label": part.column("label"),
-            "term": pa.ListArray.from_arrays(cut, term),
-            "weight": pa.ListArray.from_arrays(cut, weight),
+            "term": pa.ListArray.from_arrays(cut, found),
+            "n": pa.ListArray.from_arrays(cut, counts.astype(np.int32)),
         }
 
-    found = map_texts(examples, rows, "id string, label int, term array<long>, weight array<double>").toPandas()
-    examples.unpersist()
-    if not len(found):
+    examples = chosen(docs, labels, max_examples).dropDuplicates(["text"])
+    held = map_texts(examples, rows, "id string, label int, term array<long>, n array<int>").toArrow().sort_by("id")
+    toxic, ids, none = held["label"].to_numpy() > 0, np.array(held["id"].to_pylist(), str), np.zeros(0, np.int64)
+    example = np.repeat(np.arange(len(ids), dtype=np.int32), pa.compute.list_value_length(held["term"]).to_numpy())
+    found, counts = (pa.compute.list_flatten(held[name]).to_numpy() for name in ("term", "n"))
+    del held
+
+    hashes, code, spread = np.unique(found, return_inverse=True, return_counts=True)
+    numbers = np.empty(len(hashes), np.int64)
+    numbers[np.argsort(-spread, kind="stable")] = np.arange(len(hashes))
+    a = np.bincount(code, toxic[example], len(hashes))
+    b = spread - a
+    odds = np.log((a + 0.5) / (toxic.sum() + 1)) - np.log((b + 0.5) / ((~toxic).sum() + 1))
+    sure = np.abs(odds) / np.sqrt(1 / (a + 0.5) + 1 / (b + 0.5))
+    telling = 1 + TELLING * np.maximum(0, sure - 2.5) * (np.abs(odds) > 2)
+    del code
+    importance = np.full(len(hashes) + 1, 1 + np.log(len(ids) + 1))
+    importance[numbers] = (1 + np.log((len(ids) + 1) / (spread + 1))) * telling
+    index = Index(
+        hashes, numbers, importance, ids, toxic.astype(np.int64), np.zeros((0, 0)), none, none, none, (0.0, 0.0), neighbours
+    )
+    if not len(ids):
         return index
-    found["lead"] = [t[np.argmax(w)] if len(t) else -1 for t, w in zip(found["term"], found["weight"], strict=True)]
-    found = found.sort_values(["lead", "id"], ignore_index=True)  # alike examples share blocks
-    sizes = found["term"].map(len).to_numpy()
-    example = np.repeat(np.arange(len(found)), sizes)
-    term, weight = np.concatenate([*found["term"], empty]).astype(np.int64), np.concatenate([*found["weight"], np.zeros(0)])
-    order = np.lexsort((example, term))
-    blocks = -(-len(found) // BLOCK)
-    run = term[order] * blocks + example[order] // BLOCK
-    slots = np.arange(len(idf) * blocks)
-    top = np.zeros(len(slots))
-    np.maximum.at(top, run, weight[order])
-    index.ids, index.labels = found["id"].to_numpy(str), (found["label"].to_numpy() > 0).astype(np.int64)
-    index.begins, index.ends = np.searchsorted(run, slots), np.searchsorted(run, slots, "right")
-    index.examples, index.weights, index.block_max = example[order], weight[order], top.reshape(len(idf), blocks)
-
-    votes = np.zeros(len(found))
-    for at in range(0, len(found), 1000):
-        part = (example >= at) & (example < at + 1000)
-        count = min(1000, len(found) - at)
-        best, which = index.nearest(example[part] - at, term[part], weight[part], count, neighbours + 1)
-        own = which == np.arange(at, at + count)[:, None]
-        own[~own.any(1), -1] = True
-        votes[at : at + count] = index.votes(best[~own].reshape(count, -1), which[~own].reshape(count, -1))
-    index.curve = calibrate(votes, index.labels)
+
+    text, term, weight = index.weigh(example, found, counts, len(ids))
+    index.common = np.zeros((min(COMMON, len(hashes)), len(ids)), np.float32)
+    dense = term < len(index.common)
+    index.common[term[dense], text[dense]] = weight[dense]
+    order = np.argsort(term, kind="stable")
+    index.begins = np.searchsorted(term[order], np.arange(len(hashes) + 1))
+    index.examples, index.weights = text[order].astype(np.int32), weight[order].astype(np.float32)
+    del example, found, counts, order
+    best, which = index.nearest(text, term, weight, len(ids), neighbours + 1)
+    own = which == np.arange(len(ids))[:, None]
+    own[~own.any(1), -1] = True
+    index.curve = calibrate(index.votes(best[~own].reshape(len(ids), -1), which[~own].reshape(len(ids), -1)), index.labels)
     return index
 
 
 def score(docs: DataFrame, index: Index, evidence: int = 3) -> DataFrame:
     """Score every row of `docs` (columns doc_id, text).
 
-    Returns doc_id, score (0 to 1) and the ids and similarities of the `evidence` closest examples. Null and empty texts
-    and texts without any indexed word beginning have no neighbours and get the score of no evidence. Repeated rows are each
-    scored; other columns of `docs` are ignored.
+    Returns doc_id, score (0 to 1) and the ids and similarities of the `evidence` closest examples. Null and empty
+    texts and texts that share no term with an example have no neighbours and get the score of no evidence. Repeated rows
+    are each scored; other columns of `docs` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 

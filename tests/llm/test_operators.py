@@ -197,6 +197,19 @@ def test_classifiers_on_held_out_rows(spark):
     assert all((found[k]["score"] >= 0.5) == (k % 4 == 0) for k in range(100, 200))
 
 
+def test_toxicity_compares_all_terms(spark):
+    draw = random.Random(6)
+    plain = [" ".join(draw.choices([f"word{chr(97 + k)}" for k in range(20)], k=20)) for _ in range(200)]
+    marks = {0: " zut", 1: "我们都说笨蛋今天"}  # made-up insults: a short word, and one inside a run without spaces
+    texts = [t + marks.get(k % 5, "") for k, t in enumerate(plain)] + ["qa qb qc qd", "qa qb qc qd", "今天有笨蛋来了", "qa other things here"]
+    labels = spark.createDataFrame([(k, int(k % 5 < 2)) for k in range(150)] + [(200, 1)], "doc_id long, label int")
+    docs = rows_of(spark, texts)
+    found = collected(toxicity.score(docs, toxicity.fit(docs, labels)))
+    assert all((found[k]["score"] > 0.5) == (k % 5 < 2) for k in range(150, 200))
+    assert found[201]["nearest"][0] == "200" and found[201]["similarity"][0] == pytest.approx(1)  # a copy of an example
+    assert found[202]["nearest"] and 0 < found[203]["similarity"][0] < 0.6
+
+
 def test_languages_on_held_out_rows(spark):
     draw = random.Random(4)
     kinds = {"x": "abcde ", "y": "vwxyz "}

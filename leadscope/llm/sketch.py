@@ -98,7 +98,7 @@ def repeated_cells(
     )
     out = np.zeros(cells // 8, np.uint8)
     size = (1 << _RANGE_BITS) // 8
-    for row in merged.toLocalIterator():
+    for row in merged.collect():  # at most as many bits as cells, whatever the input
         out[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return out
 

@@ -171,6 +171,24 @@ def test_lines_on_many_pages_of_a_site_go(spark):
     assert [r["text"] for r in kept.orderBy("doc_id").collect()] == [f"own {k}\n" for k in range(20)] + [None, "", "menu"]
 
 
+def test_one_ratio_for_sites_of_every_size(spark):
+    draw, rows = random.Random(8), []
+    for site, pages in (("four", 4), ("fifty", 50), ("large", 5000), (None, 20), ("single", 1)):
+        for page in range(pages):  # line k is on about k% of the pages
+            held = [f"line {k}" for k in (1, 3, 4, 6, 8, 20, 100) if draw.random() < k / 100]
+            rows.append((len(rows), "\n".join([f" own {page}", *held]), site, "x"))
+    rows.append((len(rows), "\n".join([" at the limit"] + ["own 0"]), "fifty", "x"))
+    expected = {}
+    for site in {r[2] for r in rows}:
+        own = [(k, t.split("\n")) for k, t, s, _ in rows if s == site]
+        pages = {tuple(t) for _, t in own}
+        count = Counter(x for t in pages for x in {y.strip() for y in t})
+        for k, t in own:
+            expected[k] = "\n".join(x for x in t if not (count[x.strip()] > 1 and count[x.strip()] > 0.05 * len(pages)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lines string")
+    assert {k: r["text"] for k, r in collected(lines.drop_boilerplate(docs)).items()} == expected
+
+
 def test_copies_of_a_page_keep_their_lines(spark):
     texts = ["first line\nsecond line"] * 20 + [f"menu\nown {k}" for k in range(40)]
     kept = lines.drop_boilerplate(rows_of(spark, texts), ratio=0.1).orderBy("doc_id").collect()

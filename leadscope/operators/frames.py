@@ -237,11 +237,14 @@ def theme_name_pairs(themes: DataFrame, country: str, product: str, channel: str
 def match_theme_ads(
     named_stats: DataFrame, themes: DataFrame, country: str, product: str, channel: str
 ) -> DataFrame:
-    """Keeps named statistics whose (campaign, ad group) key pair the spend table uses for the slice."""
+    """Keeps statistics whose (campaign, ad group) key pair the spend table uses for the slice, without their names.
+
+    A renamed ad matches under several names but counts once: its rows are told apart by all their other columns.
+    """
     pairs = theme_name_pairs(themes, country, product, channel).withColumnsRenamed(
         {"ck": "campaign_key", "gk": "ad_group_key"}
     )
-    return named_stats.join(pairs, ["campaign_key", "ad_group_key"], "left_semi")
+    return named_stats.join(pairs, ["campaign_key", "ad_group_key"], "left_semi").drop("campaign_key", "ad_group_key").distinct()
 
 
 def align_to_roster(

@@ -99,9 +99,7 @@ def test_ad_performance_composed_from_blocks(spark, sf001):
     per_key = frames.preaggregate_ad_stats(frames.search_network_stats(t.ad_stats()))
     named = frames.attach_ad_names(per_key, t.ad_groups(), t.campaigns())
     matched = frames.match_theme_ads(named, t.themes(), "Italy", "ADAP", "google / cpc")
-    # A renamed ad may match through several names; each statistics key counts once.
-    once = matched.select("ym", "campaign_id", "ad_group_id", "clicks", "impressions", "cost_micros").distinct()
-    got = sorted(tuple(r) for r in frames.click_metrics(once, ["ym"]).collect())
+    got = sorted(tuple(r) for r in frames.click_metrics(matched, ["ym"]).collect())
     assert got == sorted(tuple(r) for r in ads.monthly_ad_performance(spark, sf001).collect())
 
 

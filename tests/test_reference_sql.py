@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from leadscope.plans import ads, audits, cohorts, columns, country, history, journeys, scorecards, search
+from leadscope.plans import ads, audits, cohorts, columns, country, history, journeys, naming, scorecards, search, terms
 from tests.compare import assert_same_rows
 
-MODULES = (country, ads, cohorts, scorecards, audits, columns, search, journeys, history)
+MODULES = (country, ads, cohorts, scorecards, audits, columns, search, journeys, history, naming, terms)
 CASES = [(m, name) for m in MODULES for name in getattr(m, "REFERENCE_SQL", {})]
 
 

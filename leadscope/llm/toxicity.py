@@ -3,8 +3,10 @@
 Texts are compared by the TF-IDF cosine of all their terms: words of any length, the beginnings of longer words (so that
 inflected forms meet) and pairs of characters in scripts without spaces. Every term counts in a text's length, also one
 that no example has. Terms that tell toxic from clean examples apart weigh more; none is left out. The neighbours are
-exact: the most common terms are compared as one matrix product, the others through an inverted index. Their votes,
-weighted by closeness, give a score that is calibrated on the examples themselves (each left out of its own vote).
+exact, found through a block-max index: similar examples lie in one block, and each term's list keeps its largest weight
+per block. These bound what a block can reach, so only blocks that may hold one of the nearest examples are scored. The
+neighbours' votes, weighted by closeness, give a score that is calibrated on the examples themselves (each left out of
+its own vote).
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ from leadscope.llm.batches import map_batches, map_texts, slices
 from leadscope.llm.examples import chosen, fold, training_labels
 from leadscope.llm.words import mix, split_words
 
-COMMON = 1024
-TEXTS = 64
+BLOCK = 32
+COMMON = 1024  # so many of the most common terms have a weight, often 0, for every example: no lists, but small matrices
+TEXTS = 512
 BEGINNING = 5
-TELLING = 10.0  # how much more a term weighs for each step of certainty that toxic and clean examples differ in it
+TELLING = 25.0  # how much more a term weighs for each step of certainty that toxic and clean examples differ in it
 _HASH_BITS = np.uint64(44)
 _HASH = (np.uint64(1) << _HASH_BITS) - np.uint64(1)
 _BREAK = np.ones(256, bool)
@@ -58,6 +61,36 @@ def text_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> _HASH_BITS).astype(np.int64), (keys & _HASH).astype(np.int64), counts
 
 
+def _spread(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All places from each begin to its end, and how many each has."""
+    size = end - begin
+    return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(int(size.sum())), size
+
+
+def similar_order(example: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, terms: int) -> np.ndarray:
+    """An order in which similar examples stand together: halves that lie nearer to one of two far examples, again and again."""
+    order = np.argsort(example, kind="stable")
+    term, weight, first = term[order], weight[order], np.searchsorted(example[order], np.arange(n + 1))
+
+    def split(rows: np.ndarray) -> list[np.ndarray]:
+        if len(rows) <= BLOCK:
+            return [rows]
+        entry, size = _spread(first[rows], first[rows + 1])
+        owner = np.repeat(np.arange(len(rows)), size)
+
+        def close(row: int) -> np.ndarray:
+            point, own = np.zeros(terms), slice(first[row], first[row + 1])
+            point[term[own]] = weight[own]
+            return np.bincount(owner, weight[entry] * point[term[entry]], len(rows))
+
+        one = close(rows[int(np.argmin(close(rows[0])))])
+        by = np.argsort(close(rows[int(np.argmin(one))]) - one, kind="stable")
+        half = len(rows) // 2 // BLOCK * BLOCK or BLOCK
+        return split(rows[by[:half]]) + split(rows[by[half:]])
+
+    return np.concatenate(split(np.arange(n)))
+
+
 @dataclass
 class Index:
     """Labelled examples by term; terms are numbered from the most common one on."""
@@ -66,9 +99,14 @@ class Index:
     numbers: np.ndarray  # the term of each hash
     importance: np.ndarray  # by term, and last that of a term no example has
     ids: np.ndarray
+    places: np.ndarray  # of the examples in the order of their ids
     labels: np.ndarray
-    common: np.ndarray  # weights of the first terms: term x example
-    begins: np.ndarray  # where each term's postings begin, and the end
+    common: np.ndarray  # weights of the first terms: block x term x example
+    peaks: np.ndarray  # the largest of them: term x block
+    runs: np.ndarray  # where the blocks of each other term begin, and the end
+    blocks: np.ndarray
+    most: np.ndarray  # the largest weight of a term in a block
+    begins: np.ndarray  # where the postings of a term in a block begin, and the end
     examples: np.ndarray
     weights: np.ndarray
     curve: tuple[float, float]
@@ -89,30 +127,72 @@ class Index:
         known = term < len(self.hashes)
         return text[known], term[known], (weight / norm[text])[known]
 
+    def post(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        """Build the matrices of the common terms and the lists of the others: by term and example, told by block."""
+        blocks, dense = len(self.ids) // BLOCK + 1, min(COMMON, len(self.hashes))
+        often = term < dense
+        self.common = np.zeros((blocks, dense, BLOCK), np.float32)
+        self.common[example[often] // BLOCK, term[often], example[often] % BLOCK] = weight[often]
+        self.peaks = np.ascontiguousarray(self.common.max(2).T)
+        example, term, weight = example[~often], term[~often], weight[~often]
+        order = np.lexsort((example, term))
+        self.examples, self.weights = example[order].astype(np.int32), weight[order]
+        pair = term[order] * blocks + self.examples // BLOCK
+        first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])) if len(pair) else pair
+        self.blocks, self.begins = self.examples[first] // BLOCK, np.append(first, len(pair))
+        self.most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
+        self.runs = np.searchsorted(term[order][first], np.arange(len(self.hashes) + 1))
+
     def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, k: int):
-        """The k examples of highest cosine for each of `count` texts: (similarities, example numbers)."""
+        """The k examples of highest cosine for each of `count` texts: (similarities, example numbers).
+
+        Equally close examples come in the order of their ids.
+        """
         best, which = np.zeros((count, k)), np.full((count, k), -1)
-        n, most = len(self.ids), min(k, len(self.ids))
-        if not len(text) or not n:
-            return best, which
-        for at in range(0, count, TEXTS):
+        for at in range(0, count if len(self.ids) else 0, TEXTS):
             rows = min(TEXTS, count - at)
             own = slice(*np.searchsorted(text, [at, at + rows]))
-            row, terms, weights = text[own] - at, term[own], weight[own]
-            dense = terms < len(self.common)
-            left = np.zeros((rows, len(self.common)), np.float32)
-            left[row[dense], terms[dense]] = weights[dense]
-            row, terms, weights = row[~dense], terms[~dense], weights[~dense]
-            size = self.begins[terms + 1] - self.begins[terms]
-            entry = np.repeat(self.begins[terms] - np.cumsum(size) + size, size) + np.arange(int(size.sum()))
-            rare = np.bincount(np.repeat(row * n, size) + self.examples[entry], self.weights[entry] * np.repeat(weights, size), rows * n)
-            scores = left @ self.common + rare.reshape(rows, n)
-            top = np.argpartition(-scores, most - 1, axis=1)[:, :most]
-            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(scores, top, 1), axis=1, kind="stable"), 1)
-            best[at : at + rows, :most], which[at : at + rows, :most] = np.take_along_axis(scores, top, 1), top
-        which[best <= 0] = -1
+            scores = self._scores(text[own] - at, term[own], weight[own], rows, k)
+            limit = np.partition(scores, -k, 1)[:, -k] if k < len(self.ids) else np.zeros(rows)
+            row, example = np.nonzero((scores >= limit[:, None] - 1e-6) & (scores > 0))
+            close = np.round(scores[row, example].astype(float), 6)  # rounding errors don't decide between equally close examples
+            order = np.lexsort((self.places[example], -close, row))
+            row, example, close = row[order], example[order], close[order]
+            place = np.arange(len(row)) - np.searchsorted(row, row)
+            some = place < k
+            best[at + row[some], place[some]], which[at + row[some], place[some]] = close[some], example[some]
         return best, which
 
+    def _scores(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, k: int) -> np.ndarray:
+        """Cosines of the examples in all blocks that may hold one of the k nearest; 0 elsewhere."""
+        blocks, n = len(self.common), len(self.ids)
+        often = term < self.common.shape[1]
+        dense = np.zeros((rows, self.common.shape[1]), np.float32)
+        dense[row[often], term[often]] = weight[often]
+        row, term, weight = row[~often], term[~often], weight[~often]
+        entry, size = _spread(self.runs[term], self.runs[term + 1])
+        cell, part = np.repeat(row, size) * blocks + self.blocks[entry], np.repeat(weight, size)
+        bound = dense @ self.peaks + np.bincount(cell, part * self.most[entry], rows * blocks).reshape(rows, blocks)
+        bound += 1e-6  # more than rounding can lose
+        scores, tried = np.zeros((rows, blocks * BLOCK), np.float32), np.zeros((rows, blocks), bool)
+        # The most promising blocks first: they hold k examples, whose closeness the others have to reach.
+        first = min(blocks, -(-k // BLOCK) + 1)
+        wanted = np.zeros_like(tried)
+        np.put_along_axis(wanted, np.argpartition(-bound, first - 1, 1)[:, :first], True, 1)
+        for last in (False, True):
+            for block in np.flatnonzero(wanted.any(0)):
+                own = wanted[:, block]
+                scores[own, block * BLOCK : (block + 1) * BLOCK] = dense[own] @ self.common[block]
+            some = wanted.ravel()[cell]
+            post, size = _spread(self.begins[entry[some]], self.begins[entry[some] + 1])
+            at = np.repeat(cell[some] // blocks * scores.shape[1], size) + self.examples[post]
+            scores += np.bincount(at, self.weights[post] * np.repeat(part[some], size), scores.size).reshape(scores.shape)
+            if not last:
+                tried |= wanted
+                least = np.partition(scores, -k, 1)[:, -k] if k < n else np.zeros(rows)
+                wanted = ~tried & (bound >= least[:, None])
+        return scores[:, :n]
+
     def votes(self, best: np.ndarray, which: np.ndarray) -> np.ndarray:
         """Closeness-weighted share of toxic neighbours; far neighbours leave it near 0."""
         toxic = self.labels[which] * (which >= 0) if len(self.labels) else np.zeros_like(best)
@@ -137,8 +217,8 @@ def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, neighbours: int = 16) -> Index:
     """Index labelled texts: `docs` (doc_id, text) that have a row in `labels` (doc_id, label 0/1).
 
-    At most `max_examples` are used, chosen by a hash of their id; repeated texts count once. Their terms, not their
-    texts, reach the driver. Without examples every text gets the score 0.5.
+    At most `max_examples` are used, chosen by a hash of their id; repeated texts count once, as toxic if half of their
+    labels or more say so. Their terms, not their texts, reach the driver. Without examples every text gets the score 0.5.
     """
 
     def rows(part: pa.RecordBatch) -> dict:
@@ -151,7 +231,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, neighbours
             "n": pa.ListArray.from_arrays(cut, counts.astype(np.int32)),
         }
 
-    examples = chosen(docs, labels, max_examples).dropDuplicates(["text"])
+    toxic = (F.avg("label") >= 0.5).cast("int").alias("label")
+    examples = chosen(docs, labels, max_examples).groupBy("text").agg(F.min("id").alias("id"), toxic)
     held = map_texts(examples, rows, "id string, label int, term array<long>, n array<int>").toArrow().sort_by("id")
     toxic, ids, none = held["label"].to_numpy() > 0, np.array(held["id"].to_pylist(), str), np.zeros(0, np.int64)
     example = np.repeat(np.arange(len(ids), dtype=np.int32), pa.compute.list_value_length(held["term"]).to_numpy())
@@ -169,20 +250,18 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, neighbours
     del code
     importance = np.full(len(hashes) + 1, 1 + np.log(len(ids) + 1))
     importance[numbers] = (1 + np.log((len(ids) + 1) / (spread + 1))) * telling
-    index = Index(
-        hashes, numbers, importance, ids, toxic.astype(np.int64), np.zeros((0, 0)), none, none, none, (0.0, 0.0), neighbours
-    )
+    index = Index(hashes, numbers, importance, ids, none, toxic.astype(np.int64), none, none, none, none, none, none, none, none, (0.0, 0.0), neighbours)
     if not len(ids):
         return index
 
     text, term, weight = index.weigh(example, found, counts, len(ids))
-    index.common = np.zeros((min(COMMON, len(hashes)), len(ids)), np.float32)
-    dense = term < len(index.common)
-    index.common[term[dense], text[dense]] = weight[dense]
-    order = np.argsort(term, kind="stable")
-    index.begins = np.searchsorted(term[order], np.arange(len(hashes) + 1))
-    index.examples, index.weights = text[order].astype(np.int32), weight[order].astype(np.float32)
-    del example, found, counts, order
+    order = similar_order(text, term, weight, len(ids), len(hashes))
+    index.places, index.ids, index.labels = order, ids[order], index.labels[order]
+    text = np.argsort(order)[text]
+    order = np.argsort(text, kind="stable")
+    text, term, weight = text[order], term[order], weight[order]
+    index.post(text, term, weight)
+    del example, found, counts
     best, which = index.nearest(text, term, weight, len(ids), neighbours + 1)
     own = which == np.arange(len(ids))[:, None]
     own[~own.any(1), -1] = True

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +248,27 @@ def test_empty_tables(spark):
         language.identify(docs, *language.fit(docs.select("text", F.lit(None).cast("string").alias("lang")))),
     ]
     assert [f.count() for f in frames] == [0] * len(frames)
+
+
+def test_nearest_examples_match_every_comparison(spark):
+    draw = random.Random(12)
+    kinds = [[f"{c}{k}" for k in range(60)] for c in "xyz"]
+    texts = [" ".join(draw.choices(kinds[k % 3], k=draw.randint(1, 40))) for k in range(400)] + [None, "", "nothing known"]
+    docs = rows_of(spark, [*texts, texts[0], texts[0]])
+    labels = spark.createDataFrame([(k, k % 2) for k in [*range(250), 403, 404]], "doc_id long, label int")
+    index = toxicity.fit(docs, labels)
+    examples = {int(i): texts[int(i)] for i in index.ids}
+    assert len(examples) == len(index.ids) == len({texts[k] for k in range(250)})
+    assert index.labels[list(index.ids).index("0")] == 0  # labels 0, 1 and 0 of one text
+    numbers = list(range(len(texts)))
+    text, term, weight = index.vectors(pa.array(texts, pa.string()))
+    held = np.zeros((len(texts), len(index.hashes)))
+    held[text, term] = weight
+    close = np.round(held @ held[[int(i) for i in index.ids]].T, 6)
+    scored = collected(toxicity.score(docs, index, evidence=16))
+    for k in numbers:
+        expected = sorted(((-s, e) for s, e in zip(close[k], index.ids) if s > 0))[:16]
+        assert [-s for s, _ in expected] == pytest.approx(scored[k]["similarity"], abs=2e-6)
+    assert scored[400]["nearest"] == scored[401]["nearest"] == scored[402]["nearest"] == []
+    again = collected(toxicity.score(docs.repartition(5), toxicity.fit(docs.repartition(3), labels), evidence=16))
+    assert again == scored

@@ -30,18 +30,20 @@ def spanning_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The links of one task, told with one link per node: to the smallest node reached. Memory stays at a million links."""
+    """The links of one task, told with one link per node: to the smallest node reached, which links to itself.
+
+    Memory stays at a million links.
+    """
     a = b = np.zeros(0, np.int64)
     for batch in batches:
         a, b = np.append(a, batch.column(0).to_numpy()), np.append(b, batch.column(1).to_numpy())
-        if len(a) >= FEW_LINKS:
+        if len(a) > FEW_LINKS:
             a, b = spanning_roots(a, b)
-            a, b = a[a != b], b[a != b]
             if len(a) >= FEW_LINKS // 2:
                 yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
                 a = b = np.zeros(0, np.int64)
     a, b = spanning_roots(a, b)
-    yield pa.RecordBatch.from_arrays([a[a != b], b[a != b]], ["a", "b"])
+    yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
 
 
 def _star(links: DataFrame, upward: bool) -> DataFrame:
@@ -63,8 +65,10 @@ def components(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
     node to itself is a node on its own; null ends aren't allowed.
     """
     columns = F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b")
-    alone = links.where("a = b").select(F.col("a").cast("long").alias("node"), F.col("a").cast("long").alias("root"))
     edges = links.select(*columns).mapInArrow(_contract, "a long, b long").checkpoint()
+    if edges.count() <= few:
+        return edges.coalesce(1).mapInArrow(_contract, "a long, b long").withColumnsRenamed({"a": "node", "b": "root"})
+    alone, edges = edges.where("a = b"), edges.where("a <> b")
     while edges.count() > few:
         edges = _star(_star(edges, upward=True), upward=False).checkpoint()
         inner = edges.select("a").intersect(edges.select("b"))
@@ -72,5 +76,5 @@ def components(links: DataFrame, few: int = FEW_LINKS) -> DataFrame:
             break
     else:
         edges = edges.coalesce(1).mapInArrow(_contract, "a long, b long")
-    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("root")), F.struct(F.col("b").alias("node"), F.col("b").alias("root")))).alias("end"))
-    return ends.select("end.*").union(alone).groupBy("node").agg(F.min("root").alias("root"))
+    every = edges.union(edges.select("b", "b")).union(alone)
+    return every.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))

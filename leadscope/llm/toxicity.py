@@ -3,8 +3,9 @@
 Texts are compared by the TF-IDF cosine of all their terms: words of any length, the beginnings of longer words (so that
 inflected forms meet) and pairs of characters in scripts without spaces. Every term counts in a text's length, also one
 that no example has. Terms that tell toxic from clean examples apart weigh more; none is left out. The neighbours are
-exact, found through a block-max index: similar examples lie in one block, and each term's list keeps its largest weight
-per block. These bound what a block can reach, so only blocks that may hold one of the nearest examples are scored. The
+exact, found through a block-max index: similar examples lie in one block, and for each common term the index keeps the
+largest weight in every block. With the short lists of the other terms, these bound what a block can reach, so only blocks
+that may hold one of the nearest examples are compared term by term. The
 neighbours' votes, weighted by closeness, give a score that is calibrated on the examples themselves (each left out of
 its own vote).
 """
@@ -26,7 +27,7 @@ from leadscope.llm.words import mix, split_words
 
 BLOCK = 32
 COMMON = 1024  # so many of the most common terms have a weight, often 0, for every example: no lists, but small matrices
-TEXTS = 128
+TEXTS = 256
 BEGINNING = 5
 TELLING = 25.0  # how much more a term weighs for each step of certainty that toxic and clean examples differ in it
 _HASH_BITS = np.uint64(44)
@@ -103,10 +104,7 @@ class Index:
     labels: np.ndarray
     common: np.ndarray  # weights of the first terms: block x term x example
     peaks: np.ndarray  # the largest of them: term x block
-    runs: np.ndarray  # where the blocks of each other term begin, and the end
-    blocks: np.ndarray
-    most: np.ndarray  # the largest weight of a term in a block
-    begins: np.ndarray  # where the postings of a term in a block begin, and the end
+    begins: np.ndarray  # where the list of each other term begins, and the end
     examples: np.ndarray
     weights: np.ndarray
     curve: tuple[float, float]
@@ -128,20 +126,15 @@ class Index:
         return text[known], term[known], (weight / norm[text])[known]
 
     def post(self, example: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
-        """Build the matrices of the common terms and the lists of the others: by term and example, told by block."""
+        """Build the matrices of the common terms and the lists of the others."""
         blocks, dense = len(self.ids) // BLOCK + 1, min(COMMON, len(self.hashes))
         often = term < dense
         self.common = np.zeros((blocks, dense, BLOCK), np.float32)
         self.common[example[often] // BLOCK, term[often], example[often] % BLOCK] = weight[often]
         self.peaks = np.ascontiguousarray(self.common.max(2).T)
-        example, term, weight = example[~often], term[~often], weight[~often]
-        order = np.lexsort((example, term))
-        self.examples, self.weights = example[order].astype(np.int32), weight[order]
-        pair = term[order] * blocks + self.examples // BLOCK
-        first = np.flatnonzero(np.append(True, pair[1:] != pair[:-1])) if len(pair) else pair
-        self.blocks, self.begins = self.examples[first] // BLOCK, np.append(first, len(pair))
-        self.most = np.maximum.reduceat(self.weights, first) if len(first) else self.weights
-        self.runs = np.searchsorted(term[order][first], np.arange(len(self.hashes) + 1))
+        order = np.lexsort((example[~often], term[~often]))
+        self.examples, self.weights = example[~often][order].astype(np.int32), weight[~often][order].astype(np.float32)
+        self.begins = np.searchsorted(term[~often][order], np.arange(len(self.hashes) + 1)).astype(np.int32)
 
     def nearest(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, count: int, k: int):
         """The k examples of highest cosine for each of `count` texts: (similarities, example numbers).
@@ -164,35 +157,35 @@ class Index:
         return best, which
 
     def _scores(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int, k: int) -> np.ndarray:
-        """Cosines of the examples in all blocks that may hold one of the k nearest; 0 elsewhere."""
+        """Cosines of the examples in all blocks that may hold one of the k nearest; elsewhere no more than them."""
         blocks, n = len(self.common), len(self.ids)
         often = term < self.common.shape[1]
         dense = np.zeros((rows, self.common.shape[1]), np.float32)
         dense[row[often], term[often]] = weight[often]
         row, term, weight = row[~often], term[~often], weight[~often]
-        entry, size = _spread(self.runs[term], self.runs[term + 1])
-        cell, part = np.repeat(row, size) * blocks + self.blocks[entry], np.repeat(weight, size)
-        bound = dense @ self.peaks + np.bincount(cell, part * self.most[entry], rows * blocks).reshape(rows, blocks)
-        bound += 1e-6  # more than rounding can lose
-        scores, tried = np.zeros((rows, blocks * BLOCK), np.float32), np.zeros((rows, blocks), bool)
+        entry, size = _spread(self.begins[term], self.begins[term + 1])
+        at = np.repeat(row * (blocks * BLOCK), size) + self.examples[entry]
+        scores = np.bincount(at, self.weights[entry] * np.repeat(weight, size), rows * blocks * BLOCK).astype(np.float32)
+        scores = scores.reshape(rows, blocks * BLOCK)
+        bound = dense @ self.peaks + scores.reshape(rows, blocks, BLOCK).max(2) + 1e-6  # more than rounding can lose
         # The most promising blocks first: they hold k examples, whose closeness the others have to reach.
         first = min(blocks, -(-k // BLOCK) + 1)
-        wanted = np.zeros_like(tried)
+        wanted = np.zeros((rows, blocks), bool)
         np.put_along_axis(wanted, np.argpartition(-bound, first - 1, 1)[:, :first], True, 1)
-        for last in (False, True):
-            for block in np.flatnonzero(wanted.any(0)):
-                own = wanted[:, block]
-                scores[own, block * BLOCK : (block + 1) * BLOCK] = dense[own] @ self.common[block]
-            some = wanted.ravel()[cell]
-            post, size = _spread(self.begins[entry[some]], self.begins[entry[some] + 1])
-            at = np.repeat(cell[some] // blocks * scores.shape[1], size) + self.examples[post]
-            scores += np.bincount(at, self.weights[post] * np.repeat(part[some], size), scores.size).reshape(scores.shape)
-            if not last:
-                tried |= wanted
-                least = np.partition(scores, -k, 1)[:, -k] if k < n else np.zeros(rows)
-                wanted = ~tried & (bound >= least[:, None])
+        self._compare(dense, wanted, scores)
+        if k < n:
+            least = np.partition(scores, -k, 1)[:, -k]  # what is known of the others is no more than they reach
+            self._compare(dense, ~wanted & (bound >= least[:, None]), scores)
+        else:
+            self._compare(dense, ~wanted, scores)
         return scores[:, :n]
 
+    def _compare(self, dense: np.ndarray, wanted: np.ndarray, scores: np.ndarray) -> None:
+        """Add what the common terms contribute in the wanted blocks of each text."""
+        for block in np.flatnonzero(wanted.any(0)):
+            own = np.flatnonzero(wanted[:, block])
+            scores[own, block * BLOCK : (block + 1) * BLOCK] += dense[own] @ self.common[block]
+
     def votes(self, best: np.ndarray, which: np.ndarray) -> np.ndarray:
         """Closeness-weighted share of toxic neighbours; far neighbours leave it near 0."""
         toxic = self.labels[which] * (which >= 0) if len(self.labels) else np.zeros_like(best)
@@ -250,7 +243,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, neighbours
     del code
     importance = np.full(len(hashes) + 1, 1 + np.log(len(ids) + 1))
     importance[numbers] = (1 + np.log((len(ids) + 1) / (spread + 1))) * telling
-    index = Index(hashes, numbers, importance, ids, none, toxic.astype(np.int64), none, none, none, none, none, none, none, none, (0.0, 0.0), neighbours)
+    index = Index(hashes, numbers, importance, ids, none, toxic.astype(np.int64), none, none, none, none, none, (0.0, 0.0), neighbours)
     if not len(ids):
         return index
 

@@ -30,13 +30,17 @@ def text_size(docs: DataFrame) -> int:
 
 
 def _short(cells: np.ndarray) -> bytes:
-    """Sorted cells of one range in two bytes each, after how many have each value of their upper bits."""
-    return np.bincount(cells >> 16, minlength=1 << _RANGE_BITS - 16).astype("<u4").tobytes() + (cells & 0xFFFF).astype("<u2").tobytes()
+    """Sorted cells of one range as the steps between them: a byte each, after a 255 for every 255 cells left out."""
+    steps = np.diff(cells, prepend=0)
+    ends = np.cumsum(steps // 255 + 1)
+    out = np.full(ends[-1], 255, np.uint8)
+    out[ends - 1] = steps % 255
+    return out.tobytes()
 
 
 def _long(held: pa.Buffer) -> np.ndarray:
-    upper = 1 << _RANGE_BITS - 16
-    return np.repeat(np.arange(upper) << 16, np.frombuffer(held, "<u4", upper)) + np.frombuffer(held, "<u2", offset=4 * upper)
+    steps = np.frombuffer(held, np.uint8)
+    return np.cumsum(steps, dtype=np.int64)[steps < 255]
 
 
 def _cells(values: np.ndarray, cells: int, rows: int) -> list[np.ndarray]:
@@ -57,7 +61,7 @@ def repeated_cells(
         found = np.sort(np.concatenate(pending))
         cuts = np.searchsorted(found, np.arange(0, cells + 1, 1 << _RANGE_BITS))
         some = np.flatnonzero(np.diff(cuts))
-        short = [_short(found[cuts[k] : cuts[k + 1]] - np.uint32(k << _RANGE_BITS)) for k in some]
+        short = [_short(found[cuts[k] : cuts[k + 1]].astype(np.int64) - (int(k) << _RANGE_BITS)) for k in some]
         return pa.RecordBatch.from_pydict({"part": pa.array(some, pa.int64()), "cells": pa.array(short, pa.binary())})
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +69,7 @@ def repeated_cells(
         for batch in batches:
             for part in slices(batch):
                 pending.append(np.concatenate(_cells(values(part), cells, rows)).astype(np.uint32))
-                if sum(map(len, pending)) >= 1 << 20:
+                if sum(map(len, pending)) >= 1 << 22:
                     yield held(pending)
                     pending = []
         if pending:

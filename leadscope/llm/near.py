@@ -153,15 +153,13 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame
     ).checkpoint()
     classes = rows.where("a IS NOT NULL").groupBy("a", "b", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("runs").alias("runs"))
 
-    # the rarest runs first; those of one class only count in its size
+    # The rarest runs first; those of one class only count in its size. A run's number starts with how common it is (the
+    # logarithm, in a byte) and goes on with 56 bits of its hash, so that numbers alone give the order.
     held = classes.select("node", "n_shingles", F.explode("runs").alias("run"))
     spread = held.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    sets = (
-        held.join(spread, "run")
-        .groupBy("node", "n_shingles")
-        .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs"))
-        .withColumn("runs", F.col("runs.run"))
-    )
+    common = F.least(F.floor(4 * F.log2("n")), F.lit(127))
+    number = F.shiftleft(common, 56).bitwiseOR(F.shiftrightunsigned("run", 8))
+    sets = held.join(spread, "run").groupBy("node", "n_shingles").agg(F.sort_array(F.collect_list(number)).alias("runs"))
     least = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
     sets = sets.withColumn("prefix", F.size("runs") - least + 1).where("prefix > 0").checkpoint()
     starts = sets.select("node", F.explode(F.slice("runs", F.lit(1), F.col("prefix"))).alias("run"))

@@ -42,34 +42,36 @@ def share_out(sizes: dict[str | None, int], weights: tuple[float, ...], most: fl
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Words and quality weight (1 for text without markup symbols, 0.05 at least) of each row, with id and source."""
+    """Words and quality weight (1 for text without markup symbols, 0.05 at least) of each row, with id, source and text hash."""
 
     def work(part: pa.RecordBatch) -> dict:
         words = split_words(part.column("text"))
         symbols = per_text(_SYMBOL[words.data], words.offsets)
         weight = np.maximum(0.05, 1 - symbols / np.maximum(words.counts, 1))
-        return {"doc_id": part.column("doc_id"), "source": part.column("source"), "size": words.counts, "quality": weight}
+        same = {name: part.column(name) for name in ("doc_id", "source", "text_key")}
+        return same | {"size": words.counts, "quality": weight}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return map_texts(
-        docs.select("doc_id", F.col("source").cast("string").alias("source"), "text"),
+        docs.select("doc_id", F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_key"), "text"),
         work,
-        f"doc_id {kind}, source string, size long, quality double",
+        f"doc_id {kind}, source string, text_key long, size long, quality double",
     )
 
 
 def _key(seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")), 11) + 0.5) / 2.0**53
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string"), "text_key"), 11) + 0.5) / 2.0**53
     return -F.log(uniform) / F.col("quality")
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3, seed: int = 0) -> DataFrame:
     """How many words the mix takes of every row of `docs` (columns doc_id, source, text).
 
-    Returns doc_id, source, size (words), source_size, target (words of its source in the mix) and taken. A source
+    Returns doc_id, source, text_key (a hash of the text), size (words), source_size, target (words of its source in the
+    mix) and taken. A source
     whose target is above its size is first taken whole as often as it fits; the rest comes from the sample, whose last
-    document is cut where the budget ends. Rows alike in id and size share one place in the sample order. Null texts
-    have no words, a null source is a source. One row per source reaches the driver.
+    document is cut where the budget ends. Rows alike in id, source and text share one place in the sample order; ids may be
+    null or repeated. Null texts have no words, a null source is a source. One row per source reaches the driver.
     """
     spark = docs.sparkSession
     sized = measure(docs).checkpoint()
@@ -96,35 +98,38 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3
         .where("rest > before AND rest <= before + words")
         .select("s.source", "slice", "before", "rest")
     )
-    places = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    places = Window.partitionBy("source", "slice").orderBy("key", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     end = (
         keyed.alias("k")
         .join(per_source(last.alias("l")), F.expr("k.source <=> l.source AND k.slice = l.slice"))
         .select("k.*", "before", "rest")
         .withColumn("before", F.col("before") + F.coalesce(F.sum("size").over(places), F.lit(0)))
         .where("rest > before AND rest <= before + size")
-        .select("source", F.struct("key", "doc_id", "size").alias("end"), (F.col("rest") - F.col("before")).alias("cut"))
+        .select("source", F.struct("key", "doc_id", "text_key").alias("end"), (F.col("rest") - F.col("before")).alias("cut"))
     )
     ends = plan.alias("p").join(end.alias("e"), F.expr("p.source <=> e.source"), "left").select("p.*", "end", "cut")
-    place = F.struct("key", "doc_id", "size")
+    place = F.struct("key", "doc_id", "text_key")
     part = F.when(place < F.col("end"), F.col("size")).when(place == F.col("end"), F.col("cut")).otherwise(0)
     return (
         keyed.alias("k")
         .join(per_source(ends.alias("p")), F.expr("k.source <=> p.source"))
-        .select("doc_id", "k.source", "size", "source_size", "target", (F.col("passes") * F.col("size") + part).alias("taken"))
+        .select("doc_id", "k.source", "text_key", "size", "source_size", "target", (F.col("passes") * F.col("size") + part).alias("taken"))
     )
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mix itself: each row of `docs` as often as it is taken, with the same columns.
 
-    The copy on which a source's budget ends keeps only its first words. Rows of one doc_id count as one document.
-    n_chars, where there is such a column, is that of the text kept. Other columns stay as they are.
+    The copy on which a source's budget ends keeps only its first words. Rows are told apart by id, source and text, so
+    those with a null or repeated id are each taken by their own count. n_chars, where there is such a column, is that of
+    the text kept. Other columns stay as they are.
     """
-    taken = mix(docs, **settings).where("taken > 0").dropDuplicates(["doc_id"]).select("doc_id", "size", "taken")
+    same = ("doc_id", "source", "text_key")
+    taken = mix(docs, **settings).where("taken > 0").dropDuplicates(same).select(*same, "size", "taken")
+    own = F.struct(F.col("doc_id"), F.col("source").cast("string").alias("source"), F.xxhash64("text").alias("text_key"))
     copies = (
-        docs.select(whole_row(docs), F.col("doc_id").alias("id"))
-        .join(taken, F.col("id") == F.col("doc_id"))
+        docs.select(whole_row(docs), own.alias("own"))
+        .join(taken, [F.col(f"own.{name}").eqNullSafe(taken[name]) for name in same])
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")))))
     )
     words = F.regexp_extract_all("row.text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
@@ -135,4 +140,4 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a 5 : 2 : 1 mix of the sources takes of every document."""
-    return mix(spark.read.parquet(f"{root}/documents.parquet"))
+    return mix(spark.read.parquet(f"{root}/documents.parquet")).drop("text_key")

@@ -137,6 +137,17 @@ def test_mix_meets_targets(spark):
     assert sum(len(WORD.findall(r["text"])) for r in mixed.collect()) == taken.taken.sum()
 
 
+def test_mix_counts_rows_with_null_and_repeated_ids(spark):
+    rows = [(None if k % 3 == 0 else k // 7, f"w{k} " * (k % 9 + 1), "ab"[k % 2]) for k in range(400)] + [(5, "same " * 4, "a")] * 3
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("own", F.lit(1))
+    sizes = {s: sum(len(t.split()) for _, t, x in rows if x == s) for s in "ab"}
+    targets = mixing.share_out(sizes, (5, 2, 1), 3)
+    mixed = mixing.mixed_documents(docs).collect()
+    for source, target in targets.items():
+        assert abs(sum(len(r["text"].split()) for r in mixed if r["source"] == source) - target) <= 12  # at most three rows alike are cut
+    assert any(r["doc_id"] is None for r in mixed)
+
+
 def test_shares_stop_at_the_cap():
     assert mixing.share_out({"a": 10, "b": 100, None: 90}, (5, 2, 1), 3) == {"a": 30.0, "b": pytest.approx(340 / 3), None: pytest.approx(170 / 3)}
 

@@ -27,7 +27,7 @@ from leadscope.llm.words import mix, split_words
 
 BLOCK = 32
 COMMON = 1024  # so many of the most common terms have a weight, often 0, for every example: no lists, but small matrices
-TEXTS = 256
+TEXTS = 64
 BEGINNING = 5
 TELLING = 25.0  # how much more a term weighs for each step of certainty that toxic and clean examples differ in it
 _HASH_BITS = np.uint64(44)

@@ -99,10 +99,11 @@ def repeated_cells(
         .repartition("part")
         .sortWithinPartitions("part")
         .mapInArrow(merge, "part long, bits binary")
+        .checkpoint()
     )
     out = np.zeros(cells // 8, np.uint8)
     size = (1 << _RANGE_BITS) // 8
-    for row in merged.collect():  # at most as many bits as cells, whatever the input
+    for row in merged.coalesce(4).toLocalIterator():  # a quarter at a time; in all as many bits as cells, whatever the input
         out[row["part"] * size : (row["part"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
     return out
 

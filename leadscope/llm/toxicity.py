@@ -68,28 +68,22 @@ def _spread(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(begin - np.cumsum(size) + size, size) + np.arange(int(size.sum())), size
 
 
-def similar_order(example: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, terms: int) -> np.ndarray:
-    """An order in which similar examples stand together: halves that lie nearer to one of two far examples, again and again."""
-    order = np.argsort(example, kind="stable")
-    term, weight, first = term[order], weight[order], np.searchsorted(example[order], np.arange(n + 1))
+def similar_order(weights: np.ndarray) -> np.ndarray:
+    """An order in which similar rows stand together: halves that lie nearer to one of two far rows, again and again."""
 
     def split(rows: np.ndarray) -> list[np.ndarray]:
         if len(rows) <= BLOCK:
             return [rows]
-        entry, size = _spread(first[rows], first[rows + 1])
-        owner = np.repeat(np.arange(len(rows)), size)
 
         def close(row: int) -> np.ndarray:
-            point, own = np.zeros(terms), slice(first[row], first[row + 1])
-            point[term[own]] = weight[own]
-            return np.bincount(owner, weight[entry] * point[term[entry]], len(rows))
+            return (weights @ weights[row])[rows]
 
         one = close(rows[int(np.argmin(close(rows[0])))])
         by = np.argsort(close(rows[int(np.argmin(one))]) - one, kind="stable")
         half = len(rows) // 2 // BLOCK * BLOCK or BLOCK
         return split(rows[by[:half]]) + split(rows[by[half:]])
 
-    return np.concatenate(split(np.arange(n)))
+    return np.concatenate(split(np.arange(len(weights))))
 
 
 @dataclass
@@ -247,15 +241,30 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 6000, neighbours
     if not len(ids):
         return index
 
-    text, term, weight = index.weigh(example, found, counts, len(ids))
-    order = similar_order(text, term, weight, len(ids), len(hashes))
+    parts = []
+    for at in range(0, len(ids), TEXTS):  # in small parts, since the driver also holds the rest
+        own = slice(*np.searchsorted(example, [at, at + TEXTS]))
+        text, term, weight = index.weigh(example[own] - at, found[own], counts[own], min(TEXTS, len(ids) - at))
+        parts.append(((text + at).astype(np.int32), term.astype(np.int32), weight.astype(np.float32)))
+    del example, found, counts
+    text, term, weight = (np.concatenate(column) for column in zip(*parts, strict=True))
+    del parts
+    often = np.zeros((len(ids), min(COMMON, len(hashes))), np.float32)
+    some = term < often.shape[1]
+    often[text[some], term[some]] = weight[some]
+    order = similar_order(often)
+    del often, some
     index.places, index.ids, index.labels = order, ids[order], index.labels[order]
-    text = np.argsort(order)[text]
+    text = np.argsort(order).astype(np.int32)[text]
     order = np.argsort(text, kind="stable")
     text, term, weight = text[order], term[order], weight[order]
+    del order
     index.post(text, term, weight)
-    del example, found, counts
-    best, which = index.nearest(text, term, weight, len(ids), neighbours + 1)
+    best, which = np.zeros((len(ids), neighbours + 1)), np.zeros((len(ids), neighbours + 1), int)
+    for at in range(0, len(ids), 16):
+        own = slice(*np.searchsorted(text, [at, at + 16]))
+        few = min(16, len(ids) - at)
+        best[at : at + few], which[at : at + few] = index.nearest(text[own] - at, term[own], weight[own], few, neighbours + 1)
     own = which == np.arange(len(ids))[:, None]
     own[~own.any(1), -1] = True
     index.curve = calibrate(index.votes(best[~own].reshape(len(ids), -1), which[~own].reshape(len(ids), -1)), index.labels)

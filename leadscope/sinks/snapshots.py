@@ -1,34 +1,25 @@
-"""A current-state lead table kept from batches of lead exports.
-
-Each merged batch is reduced to its newest row per lead id and written as one
-new partition of an append-only table, ``batch=<id>``. The partition appears
-with a single directory rename when the write commits, so a batch that fails
-half-way leaves nothing behind, and a batch merged before is left alone. Reading takes, per lead id, the row with the
-greatest ``Modified_Time`` across all batches (merge on read), so batches may
-arrive in any order and an older export never hides a newer one.
-
-Without a transactional table format on the cluster this is the cheapest
-layout that is atomic per batch and idempotent; with one, the same merge is a
-``MERGE INTO`` keyed on the id.
+"""A current-state lead table kept from batches of lead exports: one stored row per lead id, its newest export.
+
+Leads are dealt into buckets by their id. A merge rewrites only the buckets in which the batch brings a new lead or a
+newer export, as one new folder ``merge=<number>``; the newest finished folder of each bucket is the current state.
+Spark marks a folder as finished in a single step, so a merge that fails half-way changes nothing, and a reader that
+started before a merge keeps its files. A batch merged again brings nothing newer and writes nothing, and batches may
+come in any order.
+
+Folders that later merges replaced stay until their owner removes them (:func:`replaced_folders` lists them). One merge
+at a time may write to a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadscope.sources.schemas import LEADS_COLUMNS, check_schema, source_schema
 from leadscope.sources.tables import latest_per_key
 
 SOURCE_COLUMNS = [src for src, _, _ in LEADS_COLUMNS]
-
-
-def batch_fingerprint(batch: DataFrame) -> str:
-    """A content hash of a reduced batch (one row per id), independent of row order."""
-    row = batch.agg(
-        F.count("*").alias("n"), F.bit_xor(F.xxhash64(*SOURCE_COLUMNS)).alias("h")
-    ).first()
-    return f"{row['n']:x}-{(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+BUCKETS = 64
 
 
 def newest_exports(batch: DataFrame) -> DataFrame:
@@ -37,53 +28,106 @@ def newest_exports(batch: DataFrame) -> DataFrame:
     return latest_per_key(batch.select(*SOURCE_COLUMNS), "ID", "Modified_Time")
 
 
-def upsert_lead_snapshots(batch: DataFrame, target: str) -> str:
-    """Merge one batch of lead exports (source columns) into the table at ``target``, created if absent.
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none where it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory()] if fs.exists(hadoop_path) else []
+
+
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def _stored_buckets(spark: SparkSession, target: str) -> tuple[int | None, dict[int, str]]:
+    """How many buckets the table has, and the current folder of each bucket with rows."""
+    counts = [int(name.partition("=")[2]) for name in _folders(spark, target) if name.startswith("buckets=")]
+    if not counts:
+        return None, {}
+    found: dict[int, str] = {}
+    base = f"{target}/buckets={counts[0]}"
+    for merge in sorted(_folders(spark, base), reverse=True):
+        if len(found) == counts[0]:
+            break
+        if has_table(spark, f"{base}/{merge}/_SUCCESS"):
+            for name in _folders(spark, f"{base}/{merge}"):
+                found.setdefault(int(name.partition("=")[2]), f"{base}/{merge}/{name}")
+    return counts[0], found
 
-    The batch is named by a hash of its content. One that the table already
-    holds is not written again, so a repeated merge touches no stored file and
-    batches of different streams or runs never replace each other. Returns the name.
-    """
-    newest = newest_exports(batch).persist()
-    try:
-        name = batch_fingerprint(newest)
-        if not has_table(batch.sparkSession, f"{target}/batch={name}"):
-            (
-                newest.withColumn("batch", F.lit(name))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch")
-                .parquet(target)
-            )
-    finally:
-        newest.unpersist()
-    return name
 
+def replaced_folders(spark: SparkSession, target: str) -> list[str]:
+    """Bucket folders that no reader starting now uses: replaced by a later merge, or left by an interrupted one."""
+    count, current = _stored_buckets(spark, target)
+    base = f"{target}/buckets={count}"
+    stored = [f"{base}/{merge}/{name}" for merge in _folders(spark, base) for name in _folders(spark, f"{base}/{merge}")]
+    return sorted(set(stored) - set(current.values()))
 
-def read_lead_log(spark: SparkSession, target: str) -> DataFrame:
-    """Every merged row with its batch id."""
-    schema = source_schema("leads").add("batch", "string")
-    return spark.read.schema(schema).parquet(target)
+
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    schema = source_schema("leads")
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def read_lead_snapshots(spark: SparkSession, target: str) -> DataFrame:
-    """The current state: one row per lead id, its newest export, in source columns."""
-    return latest_per_key(read_lead_log(spark, target).select(*SOURCE_COLUMNS), "ID", "Modified_Time")
+    """The current state as stored: one row per lead id, in source columns; no rows where nothing was merged yet."""
+    return _read(spark, list(_stored_buckets(spark, target)[1].values())).select(*SOURCE_COLUMNS)
 
 
-def has_table(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a written table (a directory with a success marker or data files)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _bucket(count: int) -> Column:
+    return F.pmod(F.xxhash64("ID"), F.lit(count)).cast("int")
 
 
-def compact_lead_snapshots(spark: SparkSession, target: str, out: str) -> str:
-    """Write the current state of ``target`` as one base partition of a new table at ``out``.
+def _among(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Rows whose id is (``left_semi``) or isn't (``left_anti``) among ``others``; a missing id equals a missing id."""
+    ids = others.select(F.col("ID").alias("_id"))
+    return rows.join(ids, F.col("ID").eqNullSafe(F.col("_id")), how)
 
-    Later batches merge into ``out``; reads then touch one row per id plus the
-    batches merged since. The old table is left in place for its owner to
-    retire. Returns the base batch id.
+
+def changes(newest: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """What merging ``newest`` (one row per id) would do: the rows that win, and the stored rows of the same ids.
+
+    Only the buckets of the batch's ids are read.
     """
-    return upsert_lead_snapshots(read_lead_snapshots(spark, target), out)
+    spark = newest.sparkSession
+    count, folders = _stored_buckets(spark, target)
+    touched = {r["b"] for r in newest.select(_bucket(count).alias("b")).distinct().collect()} if count else set()  # one per bucket
+    stored = _read(spark, [path for b, path in folders.items() if b in touched])
+    known = stored.select(F.col("ID").alias("_id"), F.col("Modified_Time").alias("_at"), F.lit(True).alias("_known"))
+    newer = F.col("_known").isNull() | (F.col("Modified_Time") > F.col("_at")) | (F.col("_at").isNull() & F.col("Modified_Time").isNotNull())
+    won = newest.join(known, F.col("ID").eqNullSafe(F.col("_id")), "left").where(newer).select(*SOURCE_COLUMNS)
+    return won, _among(stored, newest, "left_semi")
+
+
+def replace_rows(stored: DataFrame, won: DataFrame) -> DataFrame:
+    """Stored rows with the winning rows in place of those of the same ids."""
+    return _among(stored, won, "left_anti").unionByName(won)
+
+
+def upsert_lead_snapshots(batch: DataFrame, target: str, buckets: int = BUCKETS) -> int:
+    """Merge one batch of lead exports (source columns) into the table at ``target``, created if absent.
+
+    ``buckets`` counts only when the table is created: choose it so that rewriting one bucket for a small batch is
+    cheap. Returns how many buckets were rewritten; 0 if the batch held nothing new.
+    """
+    spark = batch.sparkSession
+    count, folders = _stored_buckets(spark, target)
+    count = count or buckets
+    newest = newest_exports(batch).persist()
+    won = changes(newest, target)[0].persist()
+    try:
+        changed = {r["b"] for r in won.select(_bucket(count).alias("b")).distinct().collect()}  # one per bucket
+        if changed:
+            base = f"{target}/buckets={count}"
+            number = max([int(name.partition("=")[2]) for name in _folders(spark, base)], default=0) + 1
+            rows = replace_rows(_read(spark, [path for b, path in folders.items() if b in changed]), won)
+            # Rebalancing gives files of even size, however large a bucket is or however small its changes.
+            rows.withColumn("bucket", _bucket(count)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(
+                f"{base}/merge={number:09d}"
+            )
+    finally:
+        won.unpersist()
+        newest.unpersist()
+    return len(changed)

@@ -4,14 +4,14 @@ Both queries read export files as they arrive and handle each micro-batch in
 ``foreachBatch``:
 
 * the current state merges the batch into the snapshot table
-  (:mod:`leadscope.sinks.snapshots`), named by its content, so a replayed batch
+  (:mod:`leadscope.sinks.snapshots`); a replayed batch brings nothing newer and
   changes nothing, a new checkpoint continues the table it finds, and late,
   older exports never win;
-* the funnel first finds the months a batch touches, both the months of its
-  rows and the months its lead ids sat in before, then recounts only those
-  months and replaces their partitions of the result. Only the exports of ids
-  that appear in a touched month are de-duplicated for the recount, so a
-  micro-batch shuffles the affected part of the snapshot log, not all of it.
+* the funnel finds the months a batch touches, both the months of its rows and
+  the months its lead ids sat in before, recounts only those months from the
+  stored state (one row per lead, the few columns it needs) and replaces their
+  partitions of the result. The state is merged last: a batch that stopped
+  half-way finds the old state again and repeats the same work.
   A person whose newer export moves them to another month or region is thereby
   retracted from the old group. A month left without rows gets a marker row,
   because a dynamic overwrite with no rows would keep the stale partition.
@@ -28,16 +28,8 @@ from leadscope.functions import dates
 from leadscope.operators import filters as flt
 from leadscope.operators.measures import count_identities
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sinks.snapshots import (
-    SOURCE_COLUMNS,
-    batch_fingerprint,
-    has_table,
-    newest_exports,
-    read_lead_log,
-    upsert_lead_snapshots,
-)
+from leadscope.sinks.snapshots import changes, newest_exports, read_lead_snapshots, replace_rows, upsert_lead_snapshots
 from leadscope.sources.schemas import to_canonical
-from leadscope.sources.tables import current_leads, latest_per_key
 from leadscope.streaming.files import file_stream, start_batches
 
 FUNNEL_SCHEMA = T.StructType(
@@ -83,24 +75,11 @@ def start_region_funnel(
         spark_ = batch.sparkSession
         batch = newest_exports(batch).persist()
         try:
-            own = batch_fingerprint(batch)
+            won, before = changes(batch, state)
             ym = dates.crm_month_key("created_text")
-            touched = to_canonical(batch, "leads").select(ym.alias("ym"))
-            if has_table(spark_, state):
-                # The newest export is per id, so only the batch's ids need de-duplicating here.
-                log = read_lead_log(spark_, state).where(F.col("batch") != own)
-                before = latest_per_key(
-                    log.join(batch.select("ID").distinct(), "ID", "left_semi").select(*SOURCE_COLUMNS),
-                    "ID",
-                    "Modified_Time",
-                )
-                touched = touched.unionByName(to_canonical(before, "leads").select(ym.alias("ym")))
+            touched = to_canonical(batch.unionByName(before), "leads").select(ym.alias("ym"))
             months = touched.distinct().persist()
-            upsert_lead_snapshots(batch, state)
-            # Ids with any export in a touched month; their newest export decides where they count now.
-            log = to_canonical(read_lead_log(spark_, state).select(*SOURCE_COLUMNS), "leads")
-            ids = log.join(months, ym.eqNullSafe(months["ym"]), "left_semi").select("lead_id").distinct()
-            current = current_leads(log.join(ids, "lead_id", "left_semi"))
+            current = to_canonical(replace_rows(read_lead_snapshots(spark_, state), won), "leads")
             current = current.join(months, ym.eqNullSafe(months["ym"]), "left_semi")
             counts = region_month_funnel(current, regions, rules)
             empty_months = months.join(counts.select("ym").distinct(), months["ym"].eqNullSafe(counts["ym"]), "left_anti")
@@ -119,6 +98,7 @@ def start_region_funnel(
                 .parquet(result)
             )
             months.unpersist()
+            upsert_lead_snapshots(batch, state)
         finally:
             batch.unpersist()
 

@@ -6,10 +6,9 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadscope.sinks.reports import EmptyReportError, read_reports, to_long, write_reports
-from leadscope.sinks.snapshots import SOURCE_COLUMNS, read_lead_snapshots, upsert_lead_snapshots
+from leadscope.sinks.snapshots import SOURCE_COLUMNS, read_lead_snapshots, replaced_folders, upsert_lead_snapshots
 from leadscope.sources.schemas import source_schema
 
 
@@ -77,30 +76,43 @@ def test_snapshot_merge_newest_wins_in_any_order(spark, scratch_dir):
     target = os.path.join(scratch_dir, "snap")
     upsert_lead_snapshots(new, target)
     upsert_lead_snapshots(old, target)
-    before = sorted(spark.read.parquet(target).inputFiles())
-    upsert_lead_snapshots(new, target)
-    assert sorted(spark.read.parquet(target).inputFiles()) == before
-    rows = {r["ID"]: r["Conversion"] for r in read_lead_snapshots(spark, target).collect()}
-    assert rows == {1: "converted", 2: "not converted"}
+    before = sorted(read_lead_snapshots(spark, target).inputFiles())
+    assert upsert_lead_snapshots(new, target) == upsert_lead_snapshots(old, target) == 0
+    assert sorted(read_lead_snapshots(spark, target).inputFiles()) == before
+    rows = [(r["ID"], r["Conversion"]) for r in read_lead_snapshots(spark, target).collect()]
+    assert sorted(rows) == [(1, "converted"), (2, "not converted")]
     assert read_lead_snapshots(spark, target).columns == SOURCE_COLUMNS
-    log = spark.read.parquet(target)
-    assert log.select("batch").distinct().count() == 2
-    assert log.where(F.col("ID") == 1).count() == 2
-
 
-def test_compaction_keeps_the_current_state(spark, scratch_dir):
-    from leadscope.sinks.snapshots import compact_lead_snapshots
 
+def test_every_merge_leaves_one_stored_row_per_lead(spark, scratch_dir):
+    schema = source_schema("leads")
+    target = os.path.join(scratch_dir, "snap")
+    assert read_lead_snapshots(spark, target).count() == 0
+    first = [lead(i, 0, "state 0") for i in range(40)] + [lead(None, 0, "state 0")]
+    assert upsert_lead_snapshots(spark.createDataFrame(first, schema), target, buckets=8) == 8
+    expected = {i: "state 0" for i in [None, *range(40)]}
+    for minute, ids in ((10, [3, None]), (5, [3, 4]), (20, [50])):
+        batch = spark.createDataFrame([lead(i, minute, f"state {minute}") for i in ids], schema)
+        assert upsert_lead_snapshots(batch, target) <= len(ids)
+        expected |= {i: f"state {minute}" for i in ids if not (minute == 5 and i == 3)}
+        stored = spark.read.schema(schema).parquet(*{os.path.dirname(f) for f in read_lead_snapshots(spark, target).inputFiles()})
+        rows = [(r["ID"], r["Conversion"]) for r in stored.collect()]
+        assert len(rows) == len(expected) and dict(rows) == expected
+    assert replaced_folders(spark, target)
+
+
+def test_an_interrupted_merge_changes_nothing(spark, scratch_dir):
     schema = source_schema("leads")
     target = os.path.join(scratch_dir, "snap")
-    for minute in (0, 10, 5):
-        upsert_lead_snapshots(spark.createDataFrame([lead(1, minute, f"state {minute}")], schema), target)
-    out = os.path.join(scratch_dir, "compacted")
-    compact_lead_snapshots(spark, target, out)
-    assert spark.read.parquet(out).count() == 1
-    upsert_lead_snapshots(spark.createDataFrame([lead(1, 7, "older")], schema), out)
-    rows = [(r["ID"], r["Conversion"]) for r in read_lead_snapshots(spark, out).collect()]
-    assert rows == [(1, "state 10")]
+    upsert_lead_snapshots(spark.createDataFrame([lead(1, 0, "old")], schema), target, buckets=1)
+    new = spark.createDataFrame([lead(1, 9, "new")], schema)
+    # What a merge leaves behind when it stops before its end: files without the mark of a finished write.
+    half = f"{target}/buckets=1/merge=000000002"
+    new.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{half}/bucket=0")
+    assert [r["Conversion"] for r in read_lead_snapshots(spark, target).collect()] == ["old"]
+    assert upsert_lead_snapshots(new, target) == 1
+    assert [r["Conversion"] for r in read_lead_snapshots(spark, target).collect()] == ["new"]
+    assert f"{half}/bucket=0" in replaced_folders(spark, target)
 
 
 def test_write_reports_names_the_partitions_it_wrote(spark, scratch_dir):

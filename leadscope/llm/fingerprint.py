@@ -1,7 +1,8 @@
 """Short digests of documents that stay close when the text changes a little.
 
 Triplets of bytes taken from eight neighbouring places are hashed into 256 buckets. The digest holds, in two bits per
-bucket, the quartile its count falls in, and a logarithmic code of the length.
+bucket, the quartile its count falls in, and a logarithmic code of the length. Texts too short for a triplet are read as
+if zero bytes followed them.
 """
 
 from __future__ import annotations
@@ -20,12 +21,17 @@ PLACES = (3, 7)
 def digests(column: pa.Array) -> np.ndarray:
     """One row of 65 bytes per text: the length code, then the quartiles of the buckets."""
     data, offsets = text_bytes(column)
-    n, wide = len(offsets) - 1, data.astype(np.uint64)
-    text = np.repeat(np.arange(n), np.diff(offsets))
+    n, sizes = len(offsets) - 1, np.diff(offsets)
     a, b = PLACES
-    many = max(len(wide) - b, 0)
-    whole = text[:many] == text[b:]
-    triplets = mix(wide[:many] | wide[a : many + a] << np.uint64(8) | wide[b:] << np.uint64(16) | np.uint64(1 << 24))
+    text = np.repeat(np.arange(n + 1), np.append(sizes, b))  # the last is no text, so that each place has others after it
+    wide = np.append(data, np.zeros(b, np.uint8)).astype(np.uint64)
+    many = len(data)
+
+    def after(step: int) -> np.ndarray:
+        return np.where(text[step : many + step] == text[:many], wide[step : many + step], np.uint64(0))
+
+    whole = (text[b:] == text[:many]) | (sizes <= b)[text[:many]]
+    triplets = mix(wide[:many] | after(a) << np.uint64(8) | after(b) << np.uint64(16) | np.uint64(1 << 24))
     keys = text[:many] * BUCKETS + (triplets % np.uint64(BUCKETS)).astype(np.int64)
     counts = np.bincount(keys[whole], minlength=n * BUCKETS).reshape(n, BUCKETS)
     edges = np.sort(counts, 1)[:, [BUCKETS // 4 - 1, BUCKETS // 2 - 1, 3 * BUCKETS // 4 - 1]]
@@ -38,12 +44,17 @@ def digests(column: pa.Array) -> np.ndarray:
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """1 for equal digests, falling with the quartile steps and the ratio of lengths between them, 0 at least.
 
-    Digests of unrelated texts differ by 1.25 steps a bucket on average, which counts as the full distance.
+    The full distance is the number of steps to expect between the two if their buckets were dealt at random, as in
+    unrelated texts: 1.25 a bucket for long texts, fewer for short ones, which leave most buckets empty.
     """
     shifts = np.array([6, 4, 2, 0], np.uint8)
-    steps = np.abs((a[:, 1:, None] >> shifts & 3).astype(int) - (b[:, 1:, None] >> shifts & 3)).sum((1, 2))
+    left, right = ((x[:, 1:, None] >> shifts & 3).reshape(len(x), BUCKETS).astype(int) for x in (a, b))
+    steps = np.abs(left - right).sum(1)
+    # steps between two levels are the borders that lie between them
+    over_left, over_right = (np.stack([(x > level).mean(1) for level in range(3)]) for x in (left, right))
+    chance = BUCKETS * (over_left * (1 - over_right) + over_right * (1 - over_left)).sum(0)
     lengths = np.abs(a[:, 0].astype(int) - b[:, 0])
-    return np.maximum(0, 1 - steps / (1.25 * BUCKETS) - lengths / 100)
+    return np.maximum(0, 1 - steps / np.maximum(chance, 1) - lengths / 100)
 
 
 def _hex(found: np.ndarray) -> pa.Array:

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadscope.llm import fingerprint, language, lines, mixing, near, packing, quality, repetition, substrings, toxicity
+from leadscope.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, source string, n_chars long, row string, size string"
@@ -175,6 +176,27 @@ def test_fingerprints_stay_close_to_edits(spark):
     assert found[20]["fingerprint"] == found[21]["fingerprint"]
 
 
+def test_fingerprints_tell_short_texts_apart(spark):
+    pairs = [("cat", "dog"), ("cat", "cat"), ("", "a"), ("", None), ("seven c", "eight ch"), ("a short text", "other words!"), ("a b c d e f g", "a b c d e f h")]
+    docs = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "doc_id long, text string, other string")
+    near = [r["near_other"] for r in fingerprint.fingerprints(docs, {"other": "other"}).orderBy("doc_id").collect()]
+    assert near[1] == near[3] == 1 and max(near[0], near[2], near[4], near[5]) < 0.4 < near[6] < 1
+
+
+def test_digests_equal_a_plain_count(spark):
+    texts = [t or "" for t in odd_texts()]
+    whole = fingerprint.digests(pa.array(texts))
+    for text, found in zip(texts, whole, strict=True):
+        data, counts = text.encode(), [0] * fingerprint.BUCKETS
+        padded = data + bytes(7)
+        for k in range(len(data) if len(data) < 8 else len(data) - 7):
+            triplet = padded[k] | padded[k + 3] << 8 | padded[k + 7] << 16 | 1 << 24
+            counts[int(mix(np.array([triplet], np.uint64))[0]) % fingerprint.BUCKETS] += 1
+        edges = [sorted(counts)[fingerprint.BUCKETS * q // 4 - 1] for q in (1, 2, 3)]
+        levels = [sum(c > e for e in edges) for c in counts]
+        assert [int(b) >> s & 3 for b in found[1:] for s in (6, 4, 2, 0)] == levels
+
+
 def test_lines_on_many_pages_of_a_site_go(spark):
     texts = [f"menu\nown {k}\n\nnotice" for k in range(20)] + [None, "", "menu"]
     docs = rows_of(spark, texts)

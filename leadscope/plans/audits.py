@@ -13,7 +13,7 @@ from leadscope.operators.measures import count_identities, ratio, round_whole
 from leadscope.plans import sqlparts as q
 from leadscope.plans.cohorts import conversion_lag
 from leadscope.rules import DEFAULT_RULES, Rules
-from leadscope.sources.tables import current_leads, tables_of
+from leadscope.sources.tables import flag, tables_of
 
 
 def source_column_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -131,61 +131,43 @@ def cost_per_conversion(spark: SparkSession, root, rules: Rules = DEFAULT_RULES)
     return spend_per_conversion(t.leads(), t.themes(), rules)
 
 
-def _one_row(*parts: DataFrame) -> DataFrame:
-    """Fold single-row results with distinct column names into one row (a union of name-value pairs)."""
-    longs = []
-    for part in parts:
-        cells = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value")) for c in part.columns]
-        longs.append(part.select(F.explode(F.array(*cells)).alias("m")).select("m.metric", "m.value"))
-    long = longs[0]
-    for other in longs[1:]:
-        long = long.unionByName(other)
-    names = [c for part in parts for c in part.columns]
-    return long.groupBy().agg(*[F.max(F.when(F.col("metric") == c, F.col("value"))).alias(c) for c in names])
+PROFILE_FLAGS = ("no_email", "bad_created", "converted_no_date", "negative_lag", "qualified")
 
 
 def quality_profile(exports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: repeats, superseded states, missing identities, bad dates and hygiene outcomes.
 
-    Three reductions of the export log, each partial before its shuffle so a
-    lead id exported a great many times never lands whole in one task: the
-    distinct rows with their copy counts, the distinct (id, export time)
-    pairs, and the newest export per id (a window group limit). Each scan
-    reads only the columns its reduction needs; the three one-row results are
-    folded into the profile.
+    The export log is read once. Each row's outcomes become bits of a number, so all three groupings (copies of an
+    export, exports of a lead, leads) stay numeric and are combined before each shuffle. Rows with one lead id and
+    export time are copies of each other.
     """
-    copies = exports.groupBy(*exports.columns).agg(F.count("*").alias("_copies")).agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count("*").cast("bigint").alias("distinct_rows"),
-    )
-    pairs = exports.select("lead_id", "modified_at").distinct().agg(F.count("*").cast("bigint").alias("pairs"))
-    current = current_leads(exports)
     created = dates.parse_crm_date("created_text")
-    converted_on = dates.parse_crm_date("conversion_text")
     conv = flt.converted(rules)
-    lag = conversion_lag(rules)
+    found = dict(zip(PROFILE_FLAGS, (
+        F.col("email").isNull(),
+        created.isNull(),
+        conv & dates.parse_crm_date("conversion_text").isNull(),
+        conversion_lag(rules) < 0,
+        flt.qualified_lead(rules),
+    ), strict=True))
+    bits = sum((F.when(cond, 1 << i).otherwise(0) for i, cond in enumerate(found.values())), F.lit(0))
+    at = F.coalesce("modified_at", F.lit("0001-01-01").cast("timestamp"))
+    states = exports.select("lead_id", at.alias("at"), bits.alias("bits")).groupBy("lead_id", "at").agg(
+        F.count("*").alias("copies"), F.max("bits").alias("bits")
+    )
+    leads = states.groupBy("lead_id").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("states"), F.max_by("bits", "at").alias("bits")
+    )
 
-    def n(cond):
-        return F.count(F.when(cond, 1)).cast("bigint")
+    def total(name: str):
+        return F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
 
-    state = current.agg(
+    return leads.agg(
+        total("copies").alias("rows"),
+        (total("copies") - total("states")).alias("exact_repeats"),
         F.count("*").cast("bigint").alias("ids"),
-        n(F.col("email").isNull()).alias("no_email"),
-        n(created.isNull()).alias("bad_created"),
-        n(conv & converted_on.isNull()).alias("converted_no_date"),
-        n(lag < 0).alias("negative_lag"),
-        n(flt.qualified_lead(rules)).alias("qualified"),
-    )
-    return _one_row(copies, pairs, state).select(
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("exact_repeats"),
-        "ids",
-        (F.col("pairs") - F.col("ids")).alias("superseded"),
-        "no_email",
-        "bad_created",
-        "converted_no_date",
-        "negative_lag",
-        "qualified",
+        (total("states") - F.count("*")).cast("bigint").alias("superseded"),
+        *[F.count(F.when(F.col("bits").bitwiseAND(1 << i) != 0, 1)).alias(name) for i, name in enumerate(found)],
     )
 
 
@@ -194,32 +176,39 @@ def lead_quality_profile(spark: SparkSession, root: str, rules: Rules = DEFAULT_
     return quality_profile(tables_of(spark, root).lead_exports(), rules)
 
 
-IDENTITY_KEYS = ("id", "email", "clean_email", "email_folded")
+IDENTITY_KEYS = ("email", "clean_email", "email_folded")
 
 
 def identity_comparison(leads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Qualified lead counts per country under each identity key, in one shuffle.
 
-    Every row emits one (key kind, key) pair per identity; the pairs are
-    counted together and spread back into columns.
+    Every row emits a (key kind, key) pair per personal identity and one for its lead id. Leads have one row per id, so
+    that last pair carries no key: it is only counted, and each task sends one row per country for it.
     """
     df = leads.where(flt.qualified_lead(rules) & flt.lead_years(rules))
     keys = F.array(
-        F.struct(F.lit("id").alias("kind"), F.col("lead_id").cast("string").alias("key")),
+        F.struct(F.lit("id").alias("kind"), F.lit(None).cast("string").alias("key")),
         F.struct(F.lit("email").alias("kind"), F.col("email").alias("key")),
         F.struct(F.lit("clean_email").alias("kind"), F.col("clean_email").alias("key")),
         F.struct(F.lit("email_folded").alias("kind"), F.lower(F.trim(F.col("email"))).alias("key")),
     )
-    pairs = df.select(
-        F.lower(F.col("country")).alias("country"), flt.converted(rules).alias("conv"), F.explode(keys).alias("k")
-    ).select("country", "conv", "k.kind", "k.key")
-    counted = count_identities(pairs, ["country", "kind"], "key", {"n": F.lit(True), "c": F.col("conv")})
-    aggs = []
-    for k in IDENTITY_KEYS:
-        aggs.append(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("n"))), F.lit(0)).cast("bigint").alias(f"by_{k}"))
-    for k in IDENTITY_KEYS:
-        aggs.append(F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("c"))), F.lit(0)).cast("bigint").alias(f"conv_by_{k}"))
-    return counted.groupBy("country").agg(*aggs)
+    counted = df.select(
+        F.lower(F.col("country")).alias("country"), flag(flt.converted(rules)).alias("conv"), F.explode(keys).alias("k")
+    ).groupBy("country", "k.kind", "k.key").agg(F.count("*").alias("n"), F.sum("conv").alias("convs"))
+    by_id, known = F.col("kind") == "id", F.col("key").isNotNull()
+
+    def total(value):
+        return F.coalesce(F.sum(value), F.lit(0)).cast("bigint")
+
+    def people(kind: str, cond=F.lit(True)):
+        return F.count(F.when((F.col("kind") == kind) & known & cond, 1))
+
+    return counted.groupBy("country").agg(
+        total(F.when(by_id, F.col("n"))).alias("by_id"),
+        *[people(k).alias(f"by_{k}") for k in IDENTITY_KEYS],
+        total(F.when(by_id, F.col("convs"))).alias("conv_by_id"),
+        *[people(k, F.col("convs") > 0).alias(f"conv_by_{k}") for k in IDENTITY_KEYS],
+    )
 
 
 def identity_key_comparison(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from leadscope.llm import fingerprint, language, lines, mixing, near, packing, quality, repetition, substrings, toxicity
+from leadscope.llm import fingerprint, language, lines, mixing, near, packing, quality, repetition, sketch, substrings, toxicity
 from leadscope.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -97,6 +97,26 @@ def test_trie_join_links_long_sets_through_a_short_one():
         assert near.trie_join(sets, np.array([235, 200, 235]), 75) == [0, 0, 0]
 
 
+def test_only_sets_with_shared_values_are_kept(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    sets = [draw.integers(0, 2**62, 40) for _ in range(600)]  # made-up hashes; every tenth set shares some with the one before
+    for k in range(10, 600, 10):
+        sets[k][: k % 40] = sets[k - 1][: k % 40]
+    monkeypatch.setattr(sketch, "_PENDING", 2000)  # several batches in each task
+
+    def values(part):
+        held = part.column("values")
+        return part.column("key").to_numpy(), np.full(len(held), 10), np.repeat(np.arange(len(held)), 40), held.flatten().to_numpy().view(np.uint64)
+
+    rows = spark.createDataFrame([(k, s.tolist()) for k, s in enumerate(sets)], "key long, values array<long>").repartition(3)
+    found = {r["key"] for r in sketch.mostly_repeated(rows, values, 24_000).collect()}
+    shared = {k - d for k in range(10, 600, 10) if k % 40 >= 30 for d in (0, 1)}
+    assert shared <= found and len(found) < len(shared) + 6
+    bits = sketch.marked(spark.createDataFrame([(int(s[0]),) for s in sets[:300]], "key long"))
+    hit = sketch.maybe_repeated(bits, np.array([s[0] for s in sets]).view(np.uint64))
+    assert hit[:300].all() and hit[300:].mean() < 0.2
+
+
 def test_repeated_windows_are_removed(spark):
     texts = odd_texts()
     found, seen = collected(substrings.remove_repeats(rows_of(spark, texts))), set()

@@ -40,6 +40,16 @@ def test_misspellings_match_all_pairs(spark):
     assert max(map(len, expected)) > terms.SHORT_TERM + 2 > min(map(len, expected))
 
 
+def test_keys_of_other_terms_are_never_gathered(spark, monkeypatch):
+    rows = spark.createDataFrame([("ela", 3), ("elan", 1), ("audit tool", 2)], "term string, clicks long").checkpoint()
+    for most, joined in ((1000, "BroadcastHashJoin [key"), (0, "SortMergeJoin [key")):
+        monkeypatch.setattr(terms, "_BROADCAST_KEYS", most)
+        found = terms.misspellings(rows)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+        assert joined in plan and "BuildLeft" not in plan
+        assert [tuple(r) for r in found.collect()] == [("elan", "ela", 1)]
+
+
 def test_word_sets_match_all_subsets(spark):
     draw = random.Random(4)
     names = [f"w{k}" for k in range(9)]

@@ -9,7 +9,7 @@ from decimal import Decimal
 from leadscope.sources.schemas import source_schema
 from leadscope.streaming import leads as lead_streams
 from leadscope.streaming import spend as spend_streams
-from leadscope.sinks.snapshots import read_lead_snapshots
+from leadscope.sinks.snapshots import read_lead_snapshots, upsert_lead_snapshots
 
 
 def export(i, created, minute, email, conversion="not converted"):
@@ -42,6 +42,18 @@ def test_region_funnel_retracts_moved_people_across_restart(spark, sf001, scratc
     assert current == {1: "02 Apr 2026 10:00:00", 2: "07 Mar 2026 10:00:00"}
 
 
+def test_region_funnel_is_right_after_a_stop_between_merge_and_count(spark, sf001, scratch_dir):
+    src, state, result, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "state", "result", "ckpt"))
+    regions = spark.read.parquet(os.path.join(sf001, "roster_countries.parquet"))
+    write_file(spark, [export(1, "05 Mar 2026 10:00:00", 0, "a@example.test")], src)
+    lead_streams.start_region_funnel(spark, src, regions, state, result, ckpt).awaitTermination()
+    moved = [export(1, "02 Apr 2026 10:00:00", 30, "a@example.test")]
+    upsert_lead_snapshots(spark.createDataFrame(moved, source_schema("leads")), state)  # as far as the stopped batch came
+    write_file(spark, moved, src)
+    lead_streams.start_region_funnel(spark, src, regions, state, result, ckpt).awaitTermination()
+    assert [(r["ym"], r["leads"]) for r in lead_streams.read_region_funnel(spark, result).collect()] == [("2026-04", 1)]
+
+
 def test_daily_spend_counts_redelivered_rows_once(spark, scratch_dir):
     src, result, ckpt = (os.path.join(scratch_dir, n) for n in ("src", "result", "ckpt"))
     day = dt.date(2025, 5, 1)

@@ -8,8 +8,10 @@ import os
 import pytest
 
 from leadscope.sinks.reports import EmptyReportError, read_reports, to_long, write_reports
+from leadscope.sinks import snapshots
 from leadscope.sinks.snapshots import SOURCE_COLUMNS, read_lead_snapshots, replaced_folders, upsert_lead_snapshots
 from leadscope.sources.schemas import source_schema
+from leadscope.sources.tables import latest_per_key
 
 
 def report(spark, value: int):
@@ -101,6 +103,24 @@ def test_every_merge_leaves_one_stored_row_per_lead(spark, scratch_dir):
     assert replaced_folders(spark, target)
 
 
+def test_whole_rows_move_once_into_files_of_even_size(spark, scratch_dir, monkeypatch):
+    schema = source_schema("leads")
+    target = os.path.join(scratch_dir, "snap")
+    monkeypatch.setattr(snapshots, "FILE_ROWS", 20)
+    monkeypatch.setattr(snapshots, "latest_per_key", lambda *given: plans.append(latest_per_key(*given)) or plans[-1])
+    for minute in (0, 10):
+        plans = []
+        batch = spark.createDataFrame([lead(i, minute, f"state {minute}") for i in range(minute, 200)], schema)
+        upsert_lead_snapshots(batch, target, buckets=1)
+        assert [p._jdf.queryExecution().executedPlan().toString().count("Exchange ") for p in plans] == [1]
+    assert read_lead_snapshots(spark, target).groupBy("Conversion").count().count() == 2
+    assert read_lead_snapshots(spark, target).count() == 200
+    # A lead exported more often than a file has rows is cut down first.
+    often = spark.createDataFrame([lead(7, 20 + k % 30, f"state {20 + k % 30}") for k in range(60)], schema)
+    upsert_lead_snapshots(often, target)
+    assert [r["Conversion"] for r in read_lead_snapshots(spark, target).where("ID = 7").collect()] == ["state 49"]
+
+
 def test_an_interrupted_merge_changes_nothing(spark, scratch_dir):
     schema = source_schema("leads")
     target = os.path.join(scratch_dir, "snap")

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from leadscope.sinks.reports import EmptyReportError, read_reports, to_long, write_reports
 from leadscope.sinks import snapshots
@@ -121,6 +122,18 @@ def test_whole_rows_move_once_into_files_of_even_size(spark, scratch_dir, monkey
     assert [r["Conversion"] for r in read_lead_snapshots(spark, target).where("ID = 7").collect()] == ["state 49"]
 
 
+def test_every_file_of_a_merge_has_its_own_task(spark, scratch_dir, monkeypatch):
+    schema = source_schema("leads")
+    monkeypatch.setattr(snapshots, "FILE_ROWS", 50)
+    merged = []
+    monkeypatch.setattr(snapshots, "latest_per_key", lambda *given: merged.append(latest_per_key(*given)) or merged[-1])
+    batch = spark.createDataFrame([lead(i, 0, "state 0") for i in range(1600)], schema)
+    upsert_lead_snapshots(batch, os.path.join(scratch_dir, "snap"), buckets=8)
+    tasks = merged[0].groupBy(F.spark_partition_id()).count().collect()
+    # 8 buckets of about 200 leads, each in 4 files or more: no task gets the leads of two files.
+    assert len(tasks) >= 32 and max(r["count"] for r in tasks) < 100
+
+
 def test_an_interrupted_merge_changes_nothing(spark, scratch_dir):
     schema = source_schema("leads")
     target = os.path.join(scratch_dir, "snap")
